@@ -10,8 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventcast.operators import calibration as cal
 from eventcast.operators import forecasts as fc
-from eventcast.plans.sqlparts import LATEST_PAIRS_CTE, USABLE_PAIRS_CTE, brier_select
+from eventcast.operators import slices as sl
+from eventcast.operators import trades as tr
+from eventcast.plans.sqlparts import (LATEST_PAIRS_CTE, USABLE_PAIRS_CTE, brier_select,
+                                      latest_pairs_cte, probes_cte)
 from eventcast.sources.tables import Tables
 
 
@@ -51,3 +55,120 @@ FROM pairs"""
 FORECASTS_AT_HORIZONS_SQL = "WITH " + LATEST_PAIRS_CTE + _FORECAST_COLUMNS
 
 FORECASTS_AT_HORIZONS_USABLE_SQL = "WITH " + USABLE_PAIRS_CTE + _FORECAST_COLUMNS
+
+
+# --- slices ---------------------------------------------------------------------------
+
+MIN_VOLUME = 1000          # contracts traded; roughly the median market
+MIN_OPEN_INTEREST = 300    # contracts open; roughly the median market
+VOLUME_BUCKETS = 4         # volume quartiles
+
+
+def brier_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Brier score per category of the market's event series and per horizon."""
+    t = Tables(spark, tables_dir)
+    return sl.brier_by_category(t.markets, t.candlesticks, t.market_events, t.series)
+
+
+def brier_by_volume_threshold(spark: SparkSession, tables_dir: str,
+                              min_volume: int = MIN_VOLUME) -> DataFrame:
+    """Brier score per horizon over markets with at least ``min_volume`` traded."""
+    t = Tables(spark, tables_dir)
+    return sl.brier_by_threshold(t.markets, t.candlesticks, "volume", min_volume)
+
+
+def brier_by_open_interest_threshold(spark: SparkSession, tables_dir: str,
+                                     min_open_interest: int = MIN_OPEN_INTEREST) -> DataFrame:
+    """Brier score per horizon over markets with at least ``min_open_interest`` open."""
+    t = Tables(spark, tables_dir)
+    return sl.brier_by_threshold(t.markets, t.candlesticks, "open_interest", min_open_interest)
+
+
+def brier_by_volume_bucket(spark: SparkSession, tables_dir: str, k: int = VOLUME_BUCKETS) -> DataFrame:
+    """Brier score per horizon and exact volume-rank bucket."""
+    t = Tables(spark, tables_dir)
+    return sl.brier_by_volume_bucket(t.markets, t.candlesticks, k)
+
+
+def brier_by_volume_bucket_approx(spark: SparkSession, tables_dir: str,
+                                  k: int = VOLUME_BUCKETS) -> DataFrame:
+    """Brier score per horizon and volume bucket cut at approximate quantiles."""
+    t = Tables(spark, tables_dir)
+    return sl.brier_by_volume_bucket_approx(t.markets, t.candlesticks, k)
+
+
+def calibration_by_horizon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reliability table per horizon and price decile."""
+    t = Tables(spark, tables_dir)
+    return sl.calibration_by_horizon(t.markets, t.candlesticks)
+
+
+def isotonic_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Isotonic recalibration of forecasts per horizon."""
+    t = Tables(spark, tables_dir)
+    return cal.isotonic_calibration(t.markets, t.candlesticks)
+
+
+def logistic_recalibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two-parameter logistic recalibration per horizon."""
+    t = Tables(spark, tables_dir)
+    return cal.logistic_recalibration(t.markets, t.candlesticks)
+
+
+def brier_from_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Brier score per horizon from the last traded price before the cutoff."""
+    t = Tables(spark, tables_dir)
+    return tr.brier_from_trades(t.markets, t.trades)
+
+
+_CATEGORY_CTE = """,
+links AS (SELECT DISTINCT event_ticker, series_ticker FROM market_events),
+cats AS (SELECT l.event_ticker, s.category FROM links l LEFT JOIN series s USING (series_ticker)),
+cat_pairs AS (SELECT p.*, c.category FROM pairs p LEFT JOIN cats c USING (event_ticker))"""
+
+BRIER_BY_CATEGORY_SQL = ("WITH " + LATEST_PAIRS_CTE + _CATEGORY_CTE
+                         + brier_select("category", "cat_pairs", "category NULLS LAST, "))
+
+BRIER_BY_VOLUME_THRESHOLD_SQL = (
+    "WITH " + latest_pairs_cte(f"m.candles_synced_at IS NOT NULL AND m.volume >= {MIN_VOLUME}")
+    + brier_select())
+
+BRIER_BY_OPEN_INTEREST_THRESHOLD_SQL = (
+    "WITH " + latest_pairs_cte(
+        f"m.candles_synced_at IS NOT NULL AND m.open_interest >= {MIN_OPEN_INTEREST}")
+    + brier_select())
+
+BRIER_BY_VOLUME_BUCKET_SQL = "WITH " + LATEST_PAIRS_CTE + f""",
+elig AS (
+  SELECT ticker, volume, row_number() OVER (ORDER BY volume NULLS FIRST, ticker) AS r,
+         count(*) OVER () AS n
+  FROM markets
+  WHERE result IS NOT NULL AND close_time IS NOT NULL AND candles_synced_at IS NOT NULL
+),
+buckets AS (SELECT ticker, volume, CAST(floor((r - 1) * {VOLUME_BUCKETS} / n) AS INTEGER) + 1 AS bucket
+            FROM elig),
+ranges AS (SELECT bucket, min(volume) AS min_volume, max(volume) AS max_volume
+           FROM buckets GROUP BY bucket),
+bucket_pairs AS (SELECT p.*, b.bucket FROM pairs p JOIN buckets b USING (ticker)),
+scores AS ({brier_select("bucket", "bucket_pairs")})
+SELECT s.bucket, s.interval, s.brier_score, s.n_markets, r.min_volume, r.max_volume
+FROM scores s JOIN ranges r USING (bucket)
+ORDER BY s.bucket, (SELECT h FROM horizons WHERE horizons.interval = s.interval)"""
+
+CALIBRATION_BY_HORIZON_SQL = "WITH " + LATEST_PAIRS_CTE + """
+SELECT interval, CAST(least(greatest(floor(price_close / 10), 0), 9) AS INTEGER) AS bucket,
+       count(*) AS n_markets,
+       sum(price_close) / (100.0 * count(*)) AS mean_forecast,
+       avg(outcome) AS yes_rate
+FROM pairs
+GROUP BY interval, h, 2
+ORDER BY h, 2"""
+
+BRIER_FROM_TRADES_SQL = "WITH " + probes_cte("") + """,
+ranked AS (
+  SELECT p.*, t.price AS price_close,
+         row_number() OVER (PARTITION BY p.ticker, p.h ORDER BY t.ts DESC, t.trade_id DESC) AS rn
+  FROM probes p JOIN trades t
+    ON t.ticker = p.ticker AND t.ts <= p.cutoff AND t.price IS NOT NULL
+),
+pairs AS (SELECT * FROM ranked WHERE rn = 1)""" + brier_select()

@@ -8,8 +8,11 @@ HORIZONS_VALUES = ", ".join(
     f"('{name}', {minutes}, {period}, {i})" for i, (name, minutes, period) in enumerate(HORIZONS)
 )
 
-# Eligible markets crossed with the horizons, one row per probe.
-PROBES_CTE = f"""
+
+def probes_cte(where: str = "m.candles_synced_at IS NOT NULL") -> str:
+    """Eligible markets crossed with the horizons, one row per probe."""
+    extra = f" AND {where}" if where else ""
+    return f"""
 horizons(interval, minutes, period, h) AS (VALUES {HORIZONS_VALUES}),
 probes AS (
   SELECT m.ticker, m.volume, m.open_interest, m.event_ticker,
@@ -17,11 +20,16 @@ probes AS (
          h.interval, h.minutes, h.period, h.h,
          m.close_time - to_minutes(h.minutes) AS cutoff
   FROM markets m, horizons h
-  WHERE m.result IS NOT NULL AND m.close_time IS NOT NULL AND m.candles_synced_at IS NOT NULL
+  WHERE m.result IS NOT NULL AND m.close_time IS NOT NULL{extra}
 )"""
 
-# Pairs as the flagship report counts them: the latest candle of any period wins.
-LATEST_PAIRS_CTE = PROBES_CTE + """,
+
+PROBES_CTE = probes_cte()
+
+
+def latest_pairs_cte(where: str = "m.candles_synced_at IS NOT NULL") -> str:
+    """Pairs as the flagship report counts them: the latest candle of any period wins."""
+    return probes_cte(where) + """,
 ranked AS (
   SELECT p.*, c.period_interval, c.price_close, c.end_period_ts AS candle_end,
          row_number() OVER (PARTITION BY p.ticker, p.h
@@ -35,6 +43,9 @@ pairs AS (
   WHERE rn = 1 AND period_interval = period AND price_close IS NOT NULL
 )"""
 
+
+LATEST_PAIRS_CTE = latest_pairs_cte()
+
 # Pairs matched to the latest priced candle of the horizon's own period.
 USABLE_PAIRS_CTE = PROBES_CTE + """,
 ranked AS (
@@ -47,14 +58,15 @@ ranked AS (
 pairs AS (SELECT * FROM ranked WHERE rn = 1)"""
 
 
-def brier_select(group: str = "") -> str:
-    """Brier score per horizon (and optional extra group columns) over ``pairs``."""
+def brier_select(group: str = "", source: str = "pairs", order: str = "") -> str:
+    """Brier score per horizon (and optional extra group columns) over ``source``."""
     g = f"{group}, " if group else ""
+    o = order or g
     return f"""
 SELECT {g}interval,
        CAST(sum(CAST((price_close - 100 * outcome) AS BIGINT) * (price_close - 100 * outcome)) AS DOUBLE)
          / (10000.0 * count(*)) AS brier_score,
        count(*) AS n_markets
-FROM pairs
+FROM {source}
 GROUP BY {g}interval, h
-ORDER BY {g}h"""
+ORDER BY {o}h"""
