@@ -1,8 +1,8 @@
 """Trade-based operators: de-duplication, OHLC bars, volume reconciliation, as-of prices.
 
 Landed trades repeat (exact copies and late re-landings), so every operator
-counts a trade once per ``trade_id``. Copies carry the same content; the kept
-row takes the values of the earliest-landed copy and its ``landed_at``.
+counts a trade once per ``trade_id``. The kept row is one whole copy: the
+earliest landed, remaining ties broken by the row's values (NULLs first).
 """
 
 from __future__ import annotations
@@ -18,11 +18,9 @@ from eventcast.schemas import PERIODS, TRADE_COLUMNS
 
 def distinct_trades(trades: DataFrame) -> DataFrame:
     """One row per ``trade_id``; aggregated, so repeats are combined map-side."""
-    payload = F.struct("ticker", "ts", "price", "quantity", "taker_side")
-    return (trades.groupBy("trade_id")
-            .agg(F.min_by(payload, F.col("landed_at")).alias("_t"),
-                 F.min("landed_at").alias("landed_at"))
-            .select("trade_id", "_t.*", "landed_at").select(*TRADE_COLUMNS))
+    first = F.min(F.struct("landed_at", "ticker", "ts", "price", "quantity", "taker_side"))
+    return (trades.groupBy("trade_id").agg(first.alias("_t"))
+            .select("trade_id", "_t.*").select(*TRADE_COLUMNS))
 
 
 def trade_ohlc_bars(trades: DataFrame, periods=PERIODS) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventcast.operators import candles as cd
 from eventcast.operators import trades as tr
+from eventcast.plans.sqlparts import DISTINCT_TRADES_CTE
 from eventcast.sources.tables import Tables
 
 UTC = dt.timezone.utc
@@ -69,14 +70,6 @@ SELECT * EXCLUDE (rn), true AS before_start FROM (
   WHERE period_interval = {RANGE_PERIOD} AND end_period_ts < {_ts(RANGE_START)}
 ) WHERE rn = 1"""
 
-DISTINCT_TRADES_CTE = """
-trades1 AS (
-  SELECT trade_id, arg_min(ticker, landed_at) AS ticker, arg_min(ts, landed_at) AS ts,
-         arg_min(price, landed_at) AS price, arg_min(quantity, landed_at) AS quantity,
-         arg_min(taker_side, landed_at) AS taker_side, min(landed_at) AS landed_at
-  FROM trades GROUP BY trade_id
-)"""
-
 TRADE_OHLC_BARS_SQL = "WITH " + DISTINCT_TRADES_CTE + """,
 periods(period) AS (VALUES (1), (60), (1440)),
 b AS (

@@ -17,6 +17,7 @@ from eventcast.operators.trades import distinct_trades
 from eventcast.schemas import LANDED_MARKET_COLUMNS, MARKET_COLUMNS
 from eventcast.sources import market_pages as mp
 from eventcast.sources.tables import Tables
+from eventcast.plans.sqlparts import DISTINCT_TRADES_CTE, LANDED_OBJECTS_CTE, NEWEST_LANDED_CTE
 
 UTC = dt.timezone.utc
 # Representative requests used when a caller passes no filters.
@@ -57,13 +58,20 @@ def search_landed_markets(spark: SparkSession, tables_dir: str, **filters) -> Da
         *LANDED_MARKET_COLUMNS, "is_mve")
 
 
+def _distinct_matching(trades: DataFrame, cond) -> DataFrame:
+    """Distinct trades matching ``cond``, judged on the kept copy of each trade.
+
+    Only trade ids with some matching copy are de-duplicated (a pruned scan and a
+    semi-join), so a narrow search never shuffles the whole trade table.
+    """
+    candidates = trades.where(cond).select("trade_id").distinct()
+    return distinct_trades(trades.join(candidates, "trade_id", "left_semi")).where(cond)
+
+
 def search_trades(spark: SparkSession, tables_dir: str, ticker: str | None = None,
                   min_ts: dt.datetime | None = None, max_ts: dt.datetime | None = None,
                   defaults: bool = True) -> DataFrame:
-    """Distinct trades of a ticker within an inclusive time range.
-
-    Filters are applied before de-duplication (copies share ticker and time).
-    """
+    """Distinct trades of a ticker within an inclusive time range."""
     if defaults and ticker is None and min_ts is None and max_ts is None:
         ticker, min_ts, max_ts = (DEFAULT_TRADE_SEARCH[k] for k in ("ticker", "min_ts", "max_ts"))
     trades = Tables(spark, tables_dir).trades
@@ -74,7 +82,7 @@ def search_trades(spark: SparkSession, tables_dir: str, ticker: str | None = Non
         conds = conds & (F.col("ts") >= mk.as_column(min_ts))
     if max_ts is not None:
         conds = conds & (F.col("ts") <= mk.as_column(max_ts))
-    return distinct_trades(trades.where(conds))
+    return _distinct_matching(trades, conds)
 
 
 def search_events(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
@@ -136,13 +144,13 @@ def page_trades_after(spark: SparkSession, tables_dir: str, cursor: int | None =
                       limit: int = TRADE_PAGE_SIZE, ticker: str | None = None) -> DataFrame:
     """The next page of distinct trades after a cursor trade id, optionally of one ticker.
 
-    The cursor and ticker filters run before de-duplication."""
+    The cursor bounds the key itself, so it prunes rows before de-duplication."""
     trades = Tables(spark, tables_dir).trades
     if cursor is not None:
         trades = trades.where(F.col("trade_id") > F.lit(cursor))
-    if ticker is not None:
-        trades = trades.where(F.col("ticker") == ticker)
-    return se.page_after(distinct_trades(trades), "trade_id", None, limit)
+    rows = (_distinct_matching(trades, F.col("ticker") == ticker) if ticker is not None
+            else distinct_trades(trades))
+    return se.page_after(rows, "trade_id", None, limit)
 
 
 def _ts(v: dt.datetime) -> str:
@@ -155,57 +163,7 @@ WHERE status = '{DEFAULT_MARKET_SEARCH["status"]}'
   AND close_time >= {_ts(DEFAULT_MARKET_SEARCH["min_close"])}
   AND close_time <= {_ts(DEFAULT_MARKET_SEARCH["max_close"])}"""
 
-_LANDED_CTE = """
-pages_ok AS (
-  SELECT page_id, run_id, page_no, fetched_at, body::JSON AS j
-  FROM market_pages WHERE json_valid(body) AND json_type(body::JSON) = 'OBJECT'
-),
-objs AS (
-  SELECT p.page_id, p.run_id, p.page_no, p.fetched_at, CAST(u.pos - 1 AS INTEGER) AS position, u.m
-  FROM pages_ok p,
-       LATERAL (SELECT unnest(CAST(p.j->'markets' AS JSON[])) AS m,
-                       generate_subscripts(CAST(p.j->'markets' AS JSON[]), 1) AS pos) u
-),
-raw AS (
-  SELECT page_id, run_id, page_no, fetched_at, position,
-         m->>'ticker' AS ticker, m->>'event_ticker' AS event_ticker,
-         m->>'market_type' AS market_type, m->>'status' AS status, m->>'result' AS result,
-         m->>'created_time' AS created_time, m->>'updated_time' AS updated_time,
-         m->>'open_time' AS open_time, m->>'close_time' AS close_time,
-         m->>'latest_expiration_time' AS latest_expiration_time,
-         m->>'settlement_ts' AS settlement_ts,
-         TRY_CAST(m->>'volume' AS BIGINT) AS volume, m->>'volume_fp' AS volume_fp,
-         TRY_CAST(m->>'open_interest' AS BIGINT) AS open_interest,
-         m->>'open_interest_fp' AS open_interest_fp,
-         TRY_CAST(m->>'is_mve' AS BOOLEAN) AS is_mve
-  FROM objs
-),
-typed AS (
-  SELECT page_id, run_id, page_no, fetched_at, position, ticker, event_ticker, market_type,
-         TRY_CAST(NULLIF(created_time, '') AS TIMESTAMPTZ) AS created_time,
-         TRY_CAST(NULLIF(updated_time, '') AS TIMESTAMPTZ) AS updated_time,
-         TRY_CAST(NULLIF(open_time, '') AS TIMESTAMPTZ) AS open_time,
-         TRY_CAST(NULLIF(close_time, '') AS TIMESTAMPTZ) AS close_time,
-         TRY_CAST(NULLIF(latest_expiration_time, '') AS TIMESTAMPTZ) AS latest_expiration_time,
-         status, volume, volume_fp, result, open_interest, open_interest_fp,
-         TRY_CAST(NULLIF(settlement_ts, '') AS TIMESTAMPTZ) AS settlement_ts, is_mve
-  FROM raw
-),
-accepted AS (
-  SELECT * FROM typed
-  WHERE ticker IS NOT NULL AND event_ticker IS NOT NULL AND market_type IS NOT NULL
-    AND created_time IS NOT NULL AND open_time IS NOT NULL AND status IS NOT NULL
-    AND volume IS NOT NULL AND volume_fp IS NOT NULL AND open_interest IS NOT NULL
-    AND open_interest_fp IS NOT NULL
-),
-newest AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY updated_time DESC NULLS LAST,
-                                 fetched_at DESC, page_no DESC, position DESC, page_id DESC) AS rn
-    FROM accepted) WHERE rn = 1
-)"""
-
-SEARCH_LANDED_MARKETS_SQL = "WITH " + _LANDED_CTE + f"""
+SEARCH_LANDED_MARKETS_SQL = "WITH " + LANDED_OBJECTS_CTE + ",\n" + NEWEST_LANDED_CTE + f"""
 SELECT ticker, event_ticker, market_type, created_time, updated_time, open_time, close_time,
        latest_expiration_time, status, volume, volume_fp, result, open_interest,
        open_interest_fp, settlement_ts, is_mve
@@ -213,14 +171,10 @@ FROM newest
 WHERE NOT coalesce(is_mve, false)
   AND settlement_ts >= {_ts(DEFAULT_LANDED_SEARCH["min_settled"])}"""
 
-SEARCH_TRADES_SQL = f"""
-SELECT trade_id, arg_min(ticker, landed_at) AS ticker, arg_min(ts, landed_at) AS ts,
-       arg_min(price, landed_at) AS price, arg_min(quantity, landed_at) AS quantity,
-       arg_min(taker_side, landed_at) AS taker_side, min(landed_at) AS landed_at
-FROM trades
+SEARCH_TRADES_SQL = "WITH " + DISTINCT_TRADES_CTE + f"""
+SELECT * FROM trades1
 WHERE ticker = '{DEFAULT_TRADE_SEARCH["ticker"]}'
-  AND ts BETWEEN {_ts(DEFAULT_TRADE_SEARCH["min_ts"])} AND {_ts(DEFAULT_TRADE_SEARCH["max_ts"])}
-GROUP BY trade_id"""
+  AND ts BETWEEN {_ts(DEFAULT_TRADE_SEARCH["min_ts"])} AND {_ts(DEFAULT_TRADE_SEARCH["max_ts"])}"""
 
 _EVENTS_CTE = f"""
 ev AS (SELECT DISTINCT * FROM market_events),
@@ -268,8 +222,5 @@ SELECT * FROM series WHERE series_ticker IN (SELECT series_ticker FROM market_ev
 
 PAGE_MARKETS_AFTER_SQL = f"SELECT * FROM markets ORDER BY ticker LIMIT {PAGE_SIZE}"
 
-PAGE_TRADES_AFTER_SQL = f"""
-SELECT trade_id, arg_min(ticker, landed_at) AS ticker, arg_min(ts, landed_at) AS ts,
-       arg_min(price, landed_at) AS price, arg_min(quantity, landed_at) AS quantity,
-       arg_min(taker_side, landed_at) AS taker_side, min(landed_at) AS landed_at
-FROM trades GROUP BY trade_id ORDER BY trade_id LIMIT {TRADE_PAGE_SIZE}"""
+PAGE_TRADES_AFTER_SQL = "WITH " + DISTINCT_TRADES_CTE + f"""
+SELECT * FROM trades1 ORDER BY trade_id LIMIT {TRADE_PAGE_SIZE}"""

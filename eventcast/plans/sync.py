@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 from eventcast.operators import candle_load as cl
 from eventcast.operators import markets as mk
 from eventcast.operators.search import fill_series_and_category
+from eventcast.plans.sqlparts import (FLAT_BARS_CTE, LANDED_OBJECTS_CTE, MARKET_COLUMNS_SQL,
+                                      MERGED_MARKETS_SELECT, SETTLED_WHERE, SYNC_BOUND_SELECT,
+                                      newest_cte)
 from eventcast.schemas import CANDLE_COLUMNS, MARKET_COLUMNS
 from eventcast.session import new_run_dir
 from eventcast.sources import candle_responses as cr
@@ -247,3 +250,142 @@ def sync_candles(spark: SparkSession, tables_dir: str, now: dt.datetime | None =
     out = run_candle_load(spark, t.candlesticks, t.markets, responses, stamp, run)
     appended = spark.read.schema(t.candlesticks.schema).parquet(out["candlesticks"])
     return t.candlesticks.unionByName(appended).select(*CANDLE_COLUMNS)
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------------
+
+_RAW_COLUMNS = """page_id, run_id, page_no, fetched_at, position, ticker, event_ticker, market_type,
+       status, result, created_time, updated_time, open_time, close_time, latest_expiration_time,
+       settlement_ts, volume, volume_fp, open_interest, open_interest_fp, is_mve"""
+
+PARSE_MARKET_PAGES_SQL = "WITH " + LANDED_OBJECTS_CTE + f"\nSELECT {_RAW_COLUMNS} FROM raw"
+
+NORMALIZE_MARKETS_SQL = "WITH " + LANDED_OBJECTS_CTE + """
+SELECT page_id, position, ticker, event_ticker, market_type, created_time, updated_time, open_time,
+       close_time, latest_expiration_time, status, volume, volume_fp, result, open_interest,
+       open_interest_fp, settlement_ts, is_mve
+FROM accepted"""
+
+SYNC_LOWER_BOUND_SQL = SYNC_BOUND_SELECT
+
+SETTLED_MARKETS_SQL = ("WITH bound AS (" + SYNC_BOUND_SELECT + "), " + LANDED_OBJECTS_CTE
+                       + f"\nSELECT {_RAW_COLUMNS} FROM raw WHERE {SETTLED_WHERE}")
+
+UPSERT_MARKETS_SQL = "WITH " + LANDED_OBJECTS_CTE + ",\n" + newest_cte() + MERGED_MARKETS_SELECT
+
+SYNC_MARKETS_SQL = ("WITH bound AS (" + SYNC_BOUND_SELECT + "), " + LANDED_OBJECTS_CTE + """,
+selected AS (
+  SELECT a.* FROM accepted a JOIN raw r USING (page_id, position)
+  WHERE """ + SETTLED_WHERE.replace("status", "r.status").replace("is_mve", "r.is_mve")
+                       .replace("volume", "r.volume").replace("settlement_ts", "r.settlement_ts")
+                       + "\n),\n" + newest_cte("selected") + MERGED_MARKETS_SELECT)
+
+MARKET_STATUS_SUMMARY_SQL = """
+SELECT status, count(*) AS n FROM markets GROUP BY status ORDER BY n DESC, status"""
+
+FILL_MARKET_SERIES_CATEGORY_SQL = """
+WITH links AS (SELECT DISTINCT event_ticker, series_ticker FROM market_events)
+SELECT m.ticker, m.event_ticker, m.market_type, m.created_time, m.updated_time, m.open_time,
+       m.close_time, m.latest_expiration_time, m.status, m.volume, m.volume_fp, m.result,
+       m.open_interest, m.open_interest_fp, m.settlement_ts,
+       coalesce(l.series_ticker, m.series_ticker) AS series_ticker,
+       coalesce(s.category, m.category) AS category, m.candles_synced_at
+FROM markets m LEFT JOIN links l USING (event_ticker) LEFT JOIN series s ON s.series_ticker = l.series_ticker"""
+
+PENDING_MARKETS_SQL = """
+SELECT ticker, close_time FROM markets
+WHERE status = 'finalized' AND candles_synced_at IS NULL
+ORDER BY close_time DESC NULLS LAST, ticker"""
+
+PLAN_CANDLE_BACKFILL_SQL = """
+WITH p AS (
+  SELECT ticker, close_time, row_number() OVER (ORDER BY close_time DESC, ticker) AS r
+  FROM markets
+  WHERE status = 'finalized' AND candles_synced_at IS NULL AND close_time IS NOT NULL
+),
+g AS (
+  SELECT CAST((r - 1) // 26 + 1 AS INTEGER) AS batch, min(close_time) AS first_close,
+         max(close_time) AS last_close, string_agg(ticker, ',' ORDER BY r) AS tickers,
+         CAST(count(*) AS INTEGER) AS n_markets
+  FROM p GROUP BY 1
+),
+lb(period, secs) AS (VALUES (1, 9000), (60, 432000), (1440, 2592000))
+SELECT batch, CAST(period AS INTEGER) AS period_interval,
+       CAST(floor(epoch(first_close)) AS BIGINT) - secs AS start_ts,
+       CAST(floor(epoch(last_close)) AS BIGINT) AS end_ts, tickers, n_markets
+FROM g, lb"""
+
+FLATTEN_CANDLE_RESPONSES_SQL = "WITH " + FLAT_BARS_CTE + """
+SELECT response_id, ticker, period_interval, end_period_ts, price_open, price_high, price_low,
+       price_close, volume, open_interest FROM flat"""
+
+CANDLE_REQUEST_OVERFLOW_SQL = "WITH " + FLAT_BARS_CTE + """,
+cnt AS (SELECT response_id, sum(coalesce(json_array_length(m->'candlesticks'), 0)) AS n
+        FROM mkts GROUP BY response_id),
+o AS (
+  SELECT ok.response_id, ok.period_interval,
+         CAST(CASE WHEN market_tickers = '' THEN 0 ELSE len(string_split(market_tickers, ',')) END
+              AS INTEGER) AS n_tickers,
+         CAST(coalesce(cnt.n, 0) AS BIGINT) AS n_candles
+  FROM ok LEFT JOIN cnt USING (response_id)
+)
+SELECT *, n_tickers > 100 OR n_candles > 10000 AS over_cap FROM o"""
+
+CHECK_CANDLE_CONSTRAINTS_SQL = "WITH " + FLAT_BARS_CTE + """,
+per_key AS (
+  SELECT ticker, period_interval, end_period_ts, sum(CAST(orphan AS BIGINT)) AS orphan,
+         sum(CAST(null_required AS BIGINT)) AS null_required, count(*) AS n
+  FROM flagged GROUP BY ticker, period_interval, end_period_ts
+)
+SELECT ticker, period_interval, end_period_ts, 'orphan' AS violation, orphan AS n_rows
+FROM per_key WHERE orphan > 0
+UNION ALL
+SELECT ticker, period_interval, end_period_ts, 'null_required', null_required
+FROM per_key WHERE null_required > 0
+UNION ALL
+SELECT ticker, period_interval, end_period_ts, 'duplicate_key', n FROM per_key WHERE n > 1"""
+
+_REQUIRED = ["ticker", "event_ticker", "market_type", "created_time", "open_time", "status",
+             "volume", "volume_fp", "open_interest", "open_interest_fp"]
+
+CHECK_MARKET_CONSTRAINTS_SQL = (
+    "WITH per AS (SELECT ticker, count(*) AS n, "
+    + ", ".join(f"sum(CAST({c} IS NULL AS BIGINT)) AS null_{c}" for c in _REQUIRED)
+    + " FROM markets GROUP BY ticker)\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT ticker, 'null_{c}' AS violation, null_{c} AS n_rows FROM per WHERE null_{c} > 0"
+        for c in _REQUIRED)
+    + "\nUNION ALL\nSELECT ticker, 'duplicate_key', n FROM per WHERE n > 1")
+
+INSERT_NEW_CANDLES_SQL = "WITH " + FLAT_BARS_CTE + "\nSELECT * FROM new_bars"
+
+MARK_SYNCED_SQL = "WITH " + FLAT_BARS_CTE + f"""
+SELECT {MARKET_COLUMNS_SQL},
+       CASE WHEN ticker IN (SELECT ticker FROM complete)
+            THEN (SELECT max(requested_at) FROM candle_responses)
+            ELSE candles_synced_at END AS candles_synced_at
+FROM markets"""
+
+CANDLE_SYNC_SUMMARY_SQL = "WITH " + FLAT_BARS_CTE + """,
+groups AS (SELECT DISTINCT market_tickers FROM ok),
+new_keys AS (
+  SELECT DISTINCT v.market_tickers, v.ticker, v.period_interval, v.end_period_ts FROM valid v
+  WHERE NOT EXISTS (SELECT 1 FROM candlesticks s WHERE s.ticker = v.ticker
+                    AND s.period_interval = v.period_interval AND s.end_period_ts = v.end_period_ts)
+)
+SELECT g.market_tickers,
+       CAST(len(list_distinct(CASE WHEN g.market_tickers = '' THEN [] ELSE string_split(g.market_tickers, ',') END)) AS BIGINT) AS n_markets,
+       (SELECT count(*) FROM valid v WHERE v.market_tickers = g.market_tickers) AS n_input,
+       (SELECT count(*) FROM new_keys k WHERE k.market_tickers = g.market_tickers) AS n_inserted,
+       CAST(NULL AS BIGINT) AS n_remaining
+FROM groups g
+UNION ALL
+SELECT NULL, (SELECT count(*) FROM complete), (SELECT count(*) FROM valid),
+       (SELECT count(*) FROM (SELECT DISTINCT ticker, period_interval, end_period_ts FROM new_keys)),
+       (SELECT count(*) FROM markets WHERE status = 'finalized' AND candles_synced_at IS NULL
+          AND ticker NOT IN (SELECT ticker FROM complete))"""
+
+SYNC_CANDLES_SQL = "WITH " + FLAT_BARS_CTE + """
+SELECT * FROM candlesticks
+UNION ALL
+SELECT * FROM new_bars"""
