@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventcast.operators import calibration as cal
 from eventcast.operators import forecasts as fc
+from eventcast.operators import liquidity as lq
 from eventcast.operators import slices as sl
 from eventcast.operators import trades as tr
 from eventcast.plans.sqlparts import (LATEST_PAIRS_CTE, USABLE_PAIRS_CTE, brier_select,
@@ -172,3 +173,15 @@ ranked AS (
     ON t.ticker = p.ticker AND t.ts <= p.cutoff AND t.price IS NOT NULL
 ),
 pairs AS (SELECT * FROM ranked WHERE rn = 1)""" + brier_select()
+
+
+def brier_by_liquidity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Brier score per horizon and quoted-spread bucket from the ticker channel."""
+    t = Tables(spark, tables_dir)
+    return lq.brier_by_liquidity(t.markets, t.candlesticks, t.ticker_messages)
+
+
+def orderbook_snapshot_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-of-book features at close beside each market's outcome."""
+    t = Tables(spark, tables_dir)
+    return lq.orderbook_snapshot_features(t.markets, t.ticker_messages)
