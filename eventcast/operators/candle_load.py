@@ -67,6 +67,11 @@ def backfill_quarantine(markets: DataFrame) -> DataFrame:
 # --- bar validation ---------------------------------------------------------------------
 
 
+def flag_bars(bars: DataFrame, markets: DataFrame) -> DataFrame:
+    """Bars with ``_orphan`` (no such stored market) and ``_null_required`` flags."""
+    return _bar_flags(bars, markets)
+
+
 def _bar_flags(bars: DataFrame, markets: DataFrame) -> DataFrame:
     known = markets.select("ticker").distinct().withColumn("_known", F.lit(True))
     return (bars.join(known, "ticker", "left")
@@ -145,8 +150,13 @@ def insert_new_candles(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 def complete_tickers(responses: DataFrame) -> DataFrame:
     """Tickers listed in a ``market_tickers`` value whose successful responses cover
     every candle period; one row per distinct ticker."""
-    groups = (ok_responses(responses)
-              .where(F.col("period_interval").isin(*PERIODS))
+    return complete_tickers_of(ok_responses(responses))
+
+
+def complete_tickers_of(ok: DataFrame) -> DataFrame:
+    """:func:`complete_tickers` over already-checked successful responses
+    (``market_tickers``, ``period_interval``)."""
+    groups = (ok.where(F.col("period_interval").isin(*PERIODS))
               .groupBy("market_tickers")
               .agg(F.count_distinct("period_interval").alias("_np"))
               .where(F.col("_np") == len(PERIODS)))
@@ -168,9 +178,16 @@ def candle_sync_summary(responses: DataFrame, stored: DataFrame, markets: DataFr
     listed, valid bars received, new keys inserted; the total row also counts the
     finalized markets still pending after the load."""
     bars = valid_bars(responses, markets, keep=("market_tickers",))
+    return load_summary(bars, ok_responses(responses).select("market_tickers", "period_interval"),
+                        stored, markets)
+
+
+def load_summary(bars: DataFrame, ok: DataFrame, stored: DataFrame, markets: DataFrame) -> DataFrame:
+    """:func:`candle_sync_summary` from valid bars carrying ``market_tickers`` and the
+    successful responses' ``(market_tickers, period_interval)``."""
     new_keys = (bars.select("market_tickers", *CANDLE_KEY).distinct()
                 .join(stored.select(*CANDLE_KEY), CANDLE_KEY, "left_anti"))
-    groups = ok_responses(responses).select("market_tickers").distinct().select(
+    groups = ok.select("market_tickers").distinct().select(
         "market_tickers",
         F.size(F.array_distinct(ticker_list(F.col("market_tickers")))).cast("long").alias("n_markets"))
     n_input = bars.groupBy("market_tickers").agg(F.count(F.lit(1)).alias("n_input"))
@@ -180,7 +197,7 @@ def candle_sync_summary(responses: DataFrame, stored: DataFrame, markets: DataFr
                          F.coalesce("n_input", F.lit(0)).alias("n_input"),
                          F.coalesce("n_inserted", F.lit(0)).alias("n_inserted"),
                          F.lit(None).cast("long").alias("n_remaining")))
-    complete = complete_tickers(responses)
+    complete = complete_tickers_of(ok)
     n_complete = complete.agg(F.count(F.lit(1)).alias("v")).select("v").scalar()
     total_input = bars.agg(F.count(F.lit(1)).alias("v")).select("v").scalar()
     total_new = new_keys.select(*CANDLE_KEY).distinct().agg(F.count(F.lit(1)).alias("v")).select("v").scalar()

@@ -223,18 +223,29 @@ def run_candle_load(spark: SparkSession, stored: DataFrame, markets: DataFrame,
                     candles_path: str | None = None) -> dict:
     """Load landed responses: quarantine, append new bars, then stamp markets.
 
-    New bars are appended to ``candles_path`` (default ``<run_dir>/candlesticks.parquet``)
-    before the markets snapshot is written, so replaying after a crash between the
-    two inserts nothing twice.
+    Bodies are parsed once: the response status and the flagged bars are written
+    to the run folder and every later step reads those files, which also cuts the
+    lineage. New bars are appended to ``candles_path`` (default
+    ``<run_dir>/candlesticks.parquet``) before the markets snapshot is written, so
+    replaying after a crash between the two inserts nothing twice.
     """
     candles_path = candles_path or f"{run_dir}/candlesticks.parquet"
-    write_snapshot(cr.response_quarantine(responses), f"{run_dir}/quarantine/responses.parquet")
-    write_snapshot(cl.bad_bars(responses, markets), f"{run_dir}/quarantine/bars.parquet")
-    write_snapshot(cl.candle_sync_summary(responses, stored, markets).coalesce(1),
+    status = cr.parsed_responses(responses).select(
+        "response_id", "requested_at", "period_interval", "market_tickers", "http_status", "ok")
+    write_snapshot(status, f"{run_dir}/responses.parquet")
+    status = spark.read.parquet(f"{run_dir}/responses.parquet")
+    flat = cr.flatten_candle_responses(responses, keep=("market_tickers",))
+    write_snapshot(cl.flag_bars(flat, markets), f"{run_dir}/bars.parquet")
+    bars = spark.read.parquet(f"{run_dir}/bars.parquet")
+    write_snapshot(status.where(~F.col("ok")), f"{run_dir}/quarantine/responses.parquet")
+    bad = F.col("_orphan") | F.col("_null_required")
+    write_snapshot(bars.where(bad), f"{run_dir}/quarantine/bars.parquet")
+    valid = bars.where(~bad).drop("_orphan", "_null_required")
+    ok = status.where("ok").select("market_tickers", "period_interval")
+    write_snapshot(cl.load_summary(valid, ok, stored, markets).coalesce(1),
                    f"{run_dir}/summary.parquet")
-    new = cl.insert_new_candles(stored, cl.valid_bars(responses, markets))
-    append_rows(new, candles_path)
-    write_snapshot(cl.mark_synced(markets, cl.complete_tickers(responses), now),
+    append_rows(cl.insert_new_candles(stored, valid.select(*CANDLE_COLUMNS)), candles_path)
+    write_snapshot(cl.mark_synced(markets, cl.complete_tickers_of(ok), now),
                    f"{run_dir}/markets.parquet")
     return {"candlesticks": candles_path, "markets": f"{run_dir}/markets.parquet",
             "summary": f"{run_dir}/summary.parquet"}
