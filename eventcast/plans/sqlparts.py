@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference SQL of the report plans (DuckDB dialect)."""
+"""SQL fragments shared by the SQL statements of the plans' results (DuckDB dialect)."""
 
 from __future__ import annotations
 

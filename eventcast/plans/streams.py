@@ -69,7 +69,7 @@ def sync_candles_stream(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return sync.read_candles(spark, out, t.candlesticks)
 
 
-# --- reference SQL (DuckDB) of the final tables -----------------------------------------
+# --- SQL statements of the final tables (DuckDB) ----------------------------------------
 
 INGEST_TICKER_STREAM_SQL = """
 WITH m AS (SELECT received_at, conn_id, value::JSON AS j FROM ticker_messages

@@ -263,7 +263,7 @@ def sync_candles(spark: SparkSession, tables_dir: str, now: dt.datetime | None =
     return t.candlesticks.unionByName(appended).select(*CANDLE_COLUMNS)
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------------
+# --- SQL statements of the results (DuckDB) ---------------------------------------------
 
 _RAW_COLUMNS = """page_id, run_id, page_no, fetched_at, position, ticker, event_ticker, market_type,
        status, result, created_time, updated_time, open_time, close_time, latest_expiration_time,

@@ -1,4 +1,4 @@
-"""Every plan with reference SQL gives the same rows as DuckDB over the same tables."""
+"""Every plan with an SQL statement of its result gives the same rows in DuckDB."""
 
 from __future__ import annotations
 
