@@ -42,7 +42,9 @@ def _keep_keys(df: DataFrame, col: str, keys: KeySet) -> DataFrame:
     if keys is None:
         return df
     if isinstance(keys, DataFrame):
-        k = keys.select(F.col(keys.columns[0]).alias(col))
+        # Distinct first: repeated keys collapse map-side before the shuffle, and a
+        # small key set can then be broadcast by adaptive execution.
+        k = keys.select(F.col(keys.columns[0]).alias(col)).distinct()
         return df.join(k, col, "left_semi")
     return df.where(F.col(col).isin(list(dict.fromkeys(keys))))
 
