@@ -91,7 +91,9 @@ def links(distinct: DataFrame, max_bits: int = 3) -> DataFrame:
     posting = F.explode(F.array(*[F.struct(F.lit(n).alias("positions"),
                                            F.col("fingerprint").bitwiseAND(F.lit(mask)).alias("bytes"))
                                   for n, mask in signed]))
-    lists = (distinct.select("fingerprint", posting.alias("at"))
+    # Each row becomes dozens: deal them out anew, or the few tasks that read them do all the work.
+    partitions = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lists = (distinct.select("fingerprint").repartition(partitions).select("fingerprint", posting.alias("at"))
              .groupBy("at.positions", "at.bytes").agg(F.collect_list("fingerprint").alias("members"))
              .where(F.size("members") > 1).select("members"))
 
