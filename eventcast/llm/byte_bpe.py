@@ -95,7 +95,7 @@ class Vocabulary:
                 and (at := max(rank, a_born, b_born)) < a_gone and at <= b_gone
                 for a, a_born, a_gone in self.edges(left)[1]
                 for b, b_born, b_gone in self.edges(right)[0])
-            if len(self._follows) > 1_000_000:
+            if len(self._follows) > 200_000:
                 self._follows.clear()
         return known
 
@@ -155,7 +155,7 @@ class PrefixTable:
 class _Pieces(dict):
     """Encodings of the pieces met so far in this process; it forgets them when it is full."""
 
-    SIZE = 400_000
+    SIZE = 150_000
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()

@@ -178,7 +178,7 @@ class Searcher:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, known_share: float = 0.15,
-               cosine: float = 0.5, in_order: float = 0.8, in_order_with_answer: float = 0.6,
+               cosine: float = 0.3, in_order: float = 0.8, in_order_with_answer: float = 0.6,
                block: int = 50_000) -> DataFrame:
     """Find the benchmark items whose passages stand in documents, whole or reworded.
 

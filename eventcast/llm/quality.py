@@ -78,15 +78,16 @@ def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float | None = None, st
         rate: float = 0.05, decay: float = 0.01) -> Scorer:
     """Minimise the non-negative unbiased risk of an additive model by gradient descent.
 
-    Without a ``prior``, a first model tells good from unlabelled texts, and the prior is
-    estimated from its scores.
+    Without a ``prior``, two models learn to tell good from unlabelled texts, each on one half,
+    and the prior is estimated from their scores of the other half.
     """
     rows = np.concatenate([good, unlabelled])
     edges = np.quantile(rows, np.linspace(0, 1, BINS + 1)[1:-1], axis=0).T
     model = Scorer(edges, np.zeros((rows.shape[1], BINS)), 0.0)
     if prior is None:
-        first = fit(good, unlabelled, 0.0, steps, rate, decay)
-        prior = estimate_prior(first.score(good), first.score(unlabelled))
+        halves = [fit(good[i::2], unlabelled[i::2], 0.0, steps, rate, decay) for i in (0, 1)]
+        prior = estimate_prior(*(np.concatenate([halves[1 - i].score(part[i::2]) for i in (0, 1)])
+                                 for part in (good, unlabelled)))
     offsets = np.arange(rows.shape[1]) * BINS
     known, other = (np.zeros((len(part), rows.shape[1] * BINS + 1), np.float32) for part in (good, unlabelled))
     for matrix, part in ((known, good), (other, unlabelled)):
@@ -104,6 +105,8 @@ def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float | None = None, st
         mean = 0.9 * mean + 0.1 * slope
         spread = 0.999 * spread + 0.001 * slope ** 2
         weights -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.999 ** step)) + 1e-8)
+    if prior:  # as many unlabelled texts pass as good ones are expected among them
+        weights[-1] -= np.quantile(other @ weights, 1 - prior)
     return Scorer(edges, weights[:-1].reshape(-1, BINS).astype(float), float(weights[-1]))
 
 
