@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MICROS_PER_MINUTE = 60_000_000
@@ -11,10 +11,21 @@ MICROS_PER_MINUTE = 60_000_000
 def parse_instant(col: Column | str) -> Column:
     """ISO-8601 text (``Z``, ``+00:00`` or fractional seconds) to a timestamp.
 
-    Empty or unparseable text gives NULL instead of failing the job.
+    Empty or unparseable text gives NULL instead of failing the job, and so does a time of
+    day without a date, which Spark would place on the current one.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return c.try_cast("timestamp")
+    return F.when(c.rlike(r"^\s*\d{4}"), c.try_cast("timestamp"))
+
+
+def latest_instant(df: DataFrame, column: str) -> Column | None:
+    """The greatest ``column`` of ``df`` as a constant, or None without any.
+
+    It travels as a number: a Python datetime would pass through the time zone of the machine
+    that starts the job.
+    """
+    latest = df.agg(F.unix_micros(F.max(column))).first()[0]
+    return None if latest is None else F.timestamp_micros(F.lit(latest))
 
 
 def minutes_before(ts: Column, minutes: Column | int) -> Column:

@@ -91,23 +91,27 @@ def fit_logistic(x: np.ndarray, n: np.ndarray, n_yes: np.ndarray):
     # In one dimension the maximum exists exactly when the outcomes overlap.
     if x[yes].min() >= x[no].max() or x[no].min() >= x[yes].max():
         return None
-    a, b = 0.0, 1.0
-    for _ in range(100):
-        z = a + b * x
-        p = 1.0 / (1.0 + np.exp(-z))
-        wgt = n * p * (1.0 - p)
-        g = np.array([np.sum(n_yes - n * p), np.sum((n_yes - n * p) * x)])
-        h = np.array([[np.sum(wgt), np.sum(wgt * x)], [np.sum(wgt * x), np.sum(wgt * x * x)]])
-        try:
-            step = np.linalg.solve(h, g)
-        except np.linalg.LinAlgError:
-            return None
-        a, b = a + step[0], b + step[1]
-        if np.max(np.abs(step)) < 1e-12:
-            break
-    if not (math.isfinite(a) and math.isfinite(b)):
-        return None
-    return a, b
+    design = np.stack([np.ones_like(x), x], 1)
+
+    def loss(at: np.ndarray) -> float:
+        z = design @ at
+        return float(np.sum(n * np.logaddexp(0.0, z) - n_yes * z))
+
+    # The loss is convex: Newton steps, halved until they lower it, reach its minimum from anywhere.
+    fit = np.zeros(2)
+    for _ in range(200):
+        p = 1.0 / (1.0 + np.exp(-design @ fit))
+        slope = design.T @ (n_yes - n * p)
+        if np.max(np.abs(slope)) < 1e-9 * n.sum():
+            return float(fit[0]), float(fit[1])
+        step = np.linalg.lstsq(design.T @ (design * (n * p * (1.0 - p))[:, None]), slope, rcond=None)[0]
+        before = loss(fit)
+        while loss(fit + step) > before and np.max(np.abs(step)) > 1e-12:
+            step = step / 2
+        if np.max(np.abs(step)) <= 1e-12:
+            return float(fit[0]), float(fit[1])
+        fit = fit + step
+    return None
 
 
 def _logistic_group(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -43,7 +43,7 @@ def candle_coverage(markets: DataFrame, candles: DataFrame) -> DataFrame:
     many lie outside, and the first and last end inside."""
     mp = (markets.where(F.col("candles_synced_at").isNotNull() & F.col("close_time").isNotNull())
           .select("ticker", "close_time", F.inline(lookback_array()))
-          .withColumn("_lo", F.timestamp_seconds(F.unix_seconds("close_time") - F.col("lookback")))
+          .withColumn("_lo", F.timestamp_micros(F.unix_micros("close_time") - F.col("lookback").cast("long") * 1_000_000))
           .select("ticker", F.col("period_interval").cast("int").alias("period_interval"),
                   "_lo", F.col("close_time").alias("_hi")))
     bars = candles.select("ticker", "period_interval", "end_period_ts", "price_close")

@@ -28,7 +28,10 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
                 .sortWithinPartitions(*order)
                 .withColumn("_pid", F.spark_partition_id())
                 .withColumn("_pos", F.monotonically_increasing_id()
-                            - F.col("_pid").cast("long") * F.lit(1 << _ID_BITS)))
+                            - F.col("_pid").cast("long") * F.lit(1 << _ID_BITS))
+                # Range bounds are sampled anew each time the plan runs. Counts and positions must
+                # come from the same run, so it is written to the shared folder once.
+                .checkpoint())
     counts = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: bounded by the partition count, safe to broadcast.
     offsets = counts.select(

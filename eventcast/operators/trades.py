@@ -63,11 +63,10 @@ def trade_forecast_pairs(markets: DataFrame, trades: DataFrame, bucket_seconds:
     """Per market with a result and close time and per horizon, the last traded
     price at or before the cutoff (ties by the greatest ``trade_id``).
 
-    Copies of a trade share ticker, time and price, so they need no
-    de-duplication here: whichever copy wins carries the same price.
+    A trade counts by its earliest landed copy, like everywhere else: later copies may differ.
     """
     probes = fc.horizon_probes(markets, require_sync=False)
-    priced = trades.where(F.col("price").isNotNull()).select("ticker", "ts", "trade_id", "price")
+    priced = distinct_trades(trades).where(F.col("price").isNotNull()).select("ticker", "ts", "trade_id", "price")
     matched = asof_latest(probes, priced, "ticker", F.col("cutoff"), F.col("ts"),
                           {"_price": (F.col("price"), None)}, fact_order=[F.col("trade_id")],
                           bucket_seconds=bucket_seconds)

@@ -1,7 +1,6 @@
 """Listing searches, key lookups and keyset paging over stored and landed tables.
 
-The defaults of each function are one representative request; every filter is
-an optional keyword. Key sets for lookups may be DataFrames of any size.
+Every filter is an optional keyword, and one left out does nothing. Key sets for lookups may be DataFrames of any size.
 """
 
 from __future__ import annotations
@@ -20,16 +19,16 @@ from eventcast.sources.tables import Tables
 from eventcast.plans.sqlparts import DISTINCT_TRADES_CTE, LANDED_OBJECTS_CTE, NEWEST_LANDED_CTE
 
 UTC = dt.timezone.utc
-# Representative requests used when a caller passes no filters.
-DEFAULT_MARKET_SEARCH = {"status": "finalized",
+# The requests whose results the SQL statements below give.
+MARKET_REQUEST = {"status": "finalized",
                          "min_close": dt.datetime(2024, 3, 1, tzinfo=UTC),
                          "max_close": dt.datetime(2024, 5, 31, 23, 59, 59, tzinfo=UTC)}
-DEFAULT_LANDED_SEARCH = {"mve": "exclude", "min_settled": dt.datetime(2024, 5, 31, 17, tzinfo=UTC)}
-DEFAULT_TRADE_SEARCH = {"ticker": "ZQRATE-24MAY29-T5.25",
+LANDED_REQUEST = {"mve": "exclude", "min_settled": dt.datetime(2024, 5, 31, 17, tzinfo=UTC)}
+TRADE_REQUEST = {"ticker": "ZQRATE-24MAY29-T5.25",
                         "min_ts": dt.datetime(2024, 3, 1, tzinfo=UTC),
                         "max_ts": dt.datetime(2024, 4, 30, 23, 59, 59, tzinfo=UTC)}
-DEFAULT_EVENT_SEARCH = {"status": "settled", "min_close": dt.datetime(2024, 3, 1, tzinfo=UTC)}
-DEFAULT_SERIES_SEARCH = {"category": "Economics", "tags": ["rates", "inflation", "jobs"]}
+EVENT_REQUEST = {"status": "settled", "min_close": dt.datetime(2024, 3, 1, tzinfo=UTC)}
+SERIES_REQUEST = {"category": "Economics", "tags": ["rates", "inflation", "jobs"]}
 PAGE_SIZE = 100
 TRADE_PAGE_SIZE = 1000
 
@@ -37,7 +36,7 @@ TRADE_PAGE_SIZE = 1000
 def search_markets(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
     """Stored markets matching the filters (event, series, tickers, status, time bounds)."""
     t = Tables(spark, tables_dir)
-    return se.search_markets(t.markets, t.market_events, **(filters or DEFAULT_MARKET_SEARCH))
+    return se.search_markets(t.markets, t.market_events, **filters)
 
 
 def landed_market_versions(pages: DataFrame) -> DataFrame:
@@ -54,7 +53,7 @@ def search_landed_markets(spark: SparkSession, tables_dir: str, **filters) -> Da
     """Newest landed version per ticker matching the exchange's filters, combo filter included."""
     t = Tables(spark, tables_dir)
     rows = landed_market_versions(t.market_pages)
-    return se.filter_markets(rows, t.market_events, **(filters or DEFAULT_LANDED_SEARCH)).select(
+    return se.filter_markets(rows, t.market_events, **filters).select(
         *LANDED_MARKET_COLUMNS, "is_mve")
 
 
@@ -69,11 +68,8 @@ def _distinct_matching(trades: DataFrame, cond) -> DataFrame:
 
 
 def search_trades(spark: SparkSession, tables_dir: str, ticker: str | None = None,
-                  min_ts: dt.datetime | None = None, max_ts: dt.datetime | None = None,
-                  defaults: bool = True) -> DataFrame:
+                  min_ts: dt.datetime | None = None, max_ts: dt.datetime | None = None) -> DataFrame:
     """Distinct trades of a ticker within an inclusive time range."""
-    if defaults and ticker is None and min_ts is None and max_ts is None:
-        ticker, min_ts, max_ts = (DEFAULT_TRADE_SEARCH[k] for k in ("ticker", "min_ts", "max_ts"))
     trades = Tables(spark, tables_dir).trades
     conds = F.lit(True)
     if ticker is not None:
@@ -88,25 +84,25 @@ def search_trades(spark: SparkSession, tables_dir: str, ticker: str | None = Non
 def search_events(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
     """Events by status, series and the close time of any of their markets."""
     t = Tables(spark, tables_dir)
-    return se.search_events(t.market_events, t.markets, **(filters or DEFAULT_EVENT_SEARCH))
+    return se.search_events(t.market_events, t.markets, **filters)
 
 
 def events_with_markets(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
     """Matching events with their stored markets nested."""
     t = Tables(spark, tables_dir)
-    return se.events_with_markets(t.market_events, t.markets, **(filters or DEFAULT_EVENT_SEARCH))
+    return se.events_with_markets(t.market_events, t.markets, **filters)
 
 
 def search_series(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
     """Series by category and tags (any tag matching)."""
-    return se.search_series(Tables(spark, tables_dir).series, **(filters or DEFAULT_SERIES_SEARCH))
+    return se.search_series(Tables(spark, tables_dir).series, **filters)
 
 
 def series_with_volume(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
     """Matching series with the total stored volume of their markets."""
     t = Tables(spark, tables_dir)
     return se.series_with_volume(t.series, t.market_events, t.markets,
-                                 **(filters or DEFAULT_SERIES_SEARCH))
+                                 **filters)
 
 
 def lookup_markets(spark: SparkSession, tables_dir: str, keys: DataFrame | None = None) -> DataFrame:
@@ -159,9 +155,9 @@ def _ts(v: dt.datetime) -> str:
 
 SEARCH_MARKETS_SQL = f"""
 SELECT * FROM markets
-WHERE status = '{DEFAULT_MARKET_SEARCH["status"]}'
-  AND close_time >= {_ts(DEFAULT_MARKET_SEARCH["min_close"])}
-  AND close_time <= {_ts(DEFAULT_MARKET_SEARCH["max_close"])}"""
+WHERE status = '{MARKET_REQUEST["status"]}'
+  AND close_time >= {_ts(MARKET_REQUEST["min_close"])}
+  AND close_time <= {_ts(MARKET_REQUEST["max_close"])}"""
 
 SEARCH_LANDED_MARKETS_SQL = "WITH " + LANDED_OBJECTS_CTE + ",\n" + NEWEST_LANDED_CTE + f"""
 SELECT ticker, event_ticker, market_type, created_time, updated_time, open_time, close_time,
@@ -169,20 +165,20 @@ SELECT ticker, event_ticker, market_type, created_time, updated_time, open_time,
        open_interest_fp, settlement_ts, is_mve
 FROM newest
 WHERE NOT coalesce(is_mve, false)
-  AND settlement_ts >= {_ts(DEFAULT_LANDED_SEARCH["min_settled"])}"""
+  AND settlement_ts >= {_ts(LANDED_REQUEST["min_settled"])}"""
 
 SEARCH_TRADES_SQL = "WITH " + DISTINCT_TRADES_CTE + f"""
 SELECT * FROM trades1
-WHERE ticker = '{DEFAULT_TRADE_SEARCH["ticker"]}'
-  AND ts BETWEEN {_ts(DEFAULT_TRADE_SEARCH["min_ts"])} AND {_ts(DEFAULT_TRADE_SEARCH["max_ts"])}"""
+WHERE ticker = '{TRADE_REQUEST["ticker"]}'
+  AND ts BETWEEN {_ts(TRADE_REQUEST["min_ts"])} AND {_ts(TRADE_REQUEST["max_ts"])}"""
 
 _EVENTS_CTE = f"""
 ev AS (SELECT DISTINCT * FROM market_events),
 matched AS (
   SELECT * FROM ev
-  WHERE status = '{DEFAULT_EVENT_SEARCH["status"]}'
+  WHERE status = '{EVENT_REQUEST["status"]}'
     AND event_ticker IN (SELECT event_ticker FROM markets
-                         WHERE close_time >= {_ts(DEFAULT_EVENT_SEARCH["min_close"])})
+                         WHERE close_time >= {_ts(EVENT_REQUEST["min_close"])})
 )"""
 
 SEARCH_EVENTS_SQL = "WITH " + _EVENTS_CTE + "\nSELECT * FROM matched"
@@ -197,9 +193,9 @@ nested AS (
 SELECT e.*, coalesce(n.markets, []) AS markets
 FROM matched e LEFT JOIN nested n USING (event_ticker)"""
 
-_SERIES_WHERE = (f"category = '{DEFAULT_SERIES_SEARCH['category']}' AND "
+_SERIES_WHERE = (f"category = '{SERIES_REQUEST['category']}' AND "
                  "coalesce(list_has_any(tags, ["
-                 + ", ".join(f"'{t}'" for t in DEFAULT_SERIES_SEARCH["tags"]) + "]), false)")
+                 + ", ".join(f"'{t}'" for t in SERIES_REQUEST["tags"]) + "]), false)")
 
 SEARCH_SERIES_SQL = f"SELECT * FROM series WHERE {_SERIES_WHERE}"
 

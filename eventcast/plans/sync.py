@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventcast.functions.times import latest_instant
 from eventcast.operators import candle_load as cl
 from eventcast.operators import markets as mk
 from eventcast.operators.search import fill_series_and_category
@@ -119,7 +120,9 @@ def sync_markets(spark: SparkSession, tables_dir: str, now: dt.datetime | None =
     t = Tables(spark, tables_dir)
     pages = t.market_pages
     if now is None:
-        now = pages.agg(F.max("fetched_at")).first()[0]
+        now = latest_instant(pages, "fetched_at")
+    if now is None:
+        return t.markets
     run = new_run_dir(spark, "sync_markets")
     out = run_market_sync(spark, t.markets, pages, t.sync_state, now, run)
     return Tables(spark, run).markets if out["markets"] else t.markets
@@ -256,7 +259,9 @@ def sync_candles(spark: SparkSession, tables_dir: str, now: dt.datetime | None =
     (stored bars plus the appended ones)."""
     t = Tables(spark, tables_dir)
     responses = t.candle_responses
-    stamp = now if now is not None else responses.agg(F.max("requested_at")).first()[0]
+    stamp = now if now is not None else latest_instant(responses, "requested_at")
+    if stamp is None:
+        return t.candlesticks
     run = new_run_dir(spark, "sync_candles")
     out = run_candle_load(spark, t.candlesticks, t.markets, responses, stamp, run)
     appended = spark.read.schema(t.candlesticks.schema).parquet(out["candlesticks"])

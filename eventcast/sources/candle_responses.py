@@ -18,11 +18,12 @@ from pyspark.sql import types as T
 from eventcast.schemas import REQUEST_CANDLE_CAP, REQUEST_TICKER_CAP
 
 CORRUPT = "_corrupt_record"
-_PRICE = T.StructType([T.StructField(n, T.IntegerType()) for n in ("open", "high", "low", "close")])
+# Values are read as text and cast one by one, so a badly typed one costs only itself.
+_PRICE = T.StructType([T.StructField(n, T.StringType()) for n in ("open", "high", "low", "close")])
 _CANDLE = T.StructType([
-    T.StructField("end_period_ts", T.LongType()),
-    T.StructField("volume", T.LongType()),
-    T.StructField("open_interest", T.LongType()),
+    T.StructField("end_period_ts", T.StringType()),
+    T.StructField("volume", T.StringType()),
+    T.StructField("open_interest", T.StringType()),
     T.StructField("price", _PRICE),
 ])
 _MARKET = T.StructType([
@@ -65,7 +66,7 @@ def flatten_candle_responses(responses: DataFrame, keep: tuple[str, ...] = ()) -
 
     ``ticker`` is the market entry's ``market_ticker`` as sent, ``period_interval``
     comes from the response row and prices from ``price.open/high/low/close``
-    (absent keys or an empty price object give NULL). ``keep`` names extra
+    (absent keys, an empty price object and values of the wrong type give NULL). ``keep`` names extra
     response columns to carry along.
     """
     return (ok_responses(responses)
@@ -73,10 +74,10 @@ def flatten_candle_responses(responses: DataFrame, keep: tuple[str, ...] = ()) -
             .select("response_id", "period_interval", *keep,
                     F.col("market_ticker").alias("ticker"), F.inline("candlesticks"))
             .select("response_id", "ticker", "period_interval",
-                    F.timestamp_seconds("end_period_ts").alias("end_period_ts"),
-                    F.col("price.open").alias("price_open"), F.col("price.high").alias("price_high"),
-                    F.col("price.low").alias("price_low"), F.col("price.close").alias("price_close"),
-                    "volume", "open_interest", *keep))
+                    F.timestamp_seconds(F.col("end_period_ts").try_cast("long")).alias("end_period_ts"),
+                    *[F.col(f"price.{n}").try_cast("int").alias(f"price_{n}")
+                      for n in _PRICE.fieldNames()],
+                    *[F.col(n).try_cast("long").alias(n) for n in ("volume", "open_interest")], *keep))
 
 
 def ticker_list(col: Column) -> Column:

@@ -17,13 +17,18 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Does the error say that a path does not exist, rather than that its data is wrong?"""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan table ``name`` under ``root`` with its declared schema."""
     schema = TABLES[name]
     try:
         return spark.read.schema(schema).parquet(table_path(root, name))
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+        if is_missing(exc):
             return spark.createDataFrame([], schema)
         raise
 

@@ -7,18 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CORRUPT = "_corrupt_record"
+# Values are read as text and cast one by one, so a badly typed one costs only itself.
+VALUE_TYPES = {"market_ticker": "string", "price": "int", "yes_bid": "int", "yes_ask": "int",
+               "volume": "long", "open_interest": "long", "ts": "long"}
 MESSAGE = T.StructType([
     T.StructField("type", T.StringType()),
-    T.StructField("seq", T.LongType()),
-    T.StructField("msg", T.StructType([
-        T.StructField("market_ticker", T.StringType()),
-        T.StructField("price", T.IntegerType()),
-        T.StructField("yes_bid", T.IntegerType()),
-        T.StructField("yes_ask", T.IntegerType()),
-        T.StructField("volume", T.LongType()),
-        T.StructField("open_interest", T.LongType()),
-        T.StructField("ts", T.LongType()),
-    ])),
+    T.StructField("seq", T.StringType()),
+    T.StructField("msg", T.StructType([T.StructField(n, T.StringType()) for n in VALUE_TYPES])),
     T.StructField(CORRUPT, T.StringType()),
 ])
 QUOTE_COLUMNS = ["received_at", "conn_id", "seq", "market_ticker", "price", "yes_bid", "yes_ask",
@@ -35,12 +30,14 @@ def _ok():
 
 
 def ticker_quotes(messages: DataFrame) -> DataFrame:
-    """One row per landed message of type ``ticker``; replays stay separate rows."""
+    """One row per landed message of type ``ticker``; replays stay separate rows.
+
+    A value of the wrong type is NULL; the rest of its message stays.
+    """
     return (_parsed(messages).where(_ok() & (F.col("_j.type") == F.lit("ticker")))
-            .select("received_at", "conn_id", F.col("_j.seq").alias("seq"),
-                    *[F.col(f"_j.msg.{c}").alias(c) for c in
-                      ("market_ticker", "price", "yes_bid", "yes_ask", "volume", "open_interest")],
-                    F.timestamp_seconds(F.col("_j.msg.ts")).alias("ts")))
+            .select("received_at", "conn_id", F.col("_j.seq").try_cast("long").alias("seq"),
+                    *[F.col(f"_j.msg.{c}").try_cast(kind).alias(c) for c, kind in VALUE_TYPES.items()])
+            .withColumn("ts", F.timestamp_seconds("ts")))
 
 
 def message_quarantine(messages: DataFrame) -> DataFrame:

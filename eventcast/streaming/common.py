@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventcast.schemas import TABLES
-from eventcast.sources.tables import table_path
+from eventcast.sources.tables import is_missing, table_path
 
 
 def landed_stream(spark: SparkSession, tables_dir: str, name: str,
@@ -39,7 +39,9 @@ def read_update_log(spark: SparkSession, table_dir: str, key: Sequence[str],
     """The keyed table: per key the row from the newest micro-batch that wrote it."""
     try:
         log = spark.read.parquet(f"{table_dir}/updates")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return spark.createDataFrame([], schema)
     cols = [f.name for f in schema.fields]
     return (log.groupBy(*key)

@@ -3,9 +3,8 @@
 Both jobs process micro-batches with ``foreachBatch``. Every unit of work (a
 sync run of market pages, or a micro-batch of candle responses) writes its
 snapshots into a fresh attempt folder and then appends one row to the commit
-log ``<out>/log``. Work already in the log is skipped on replay, and the next
-unit always starts from the newest committed snapshots, so a crash between two
-writes leaves only an orphaned attempt folder that nothing reads.
+log ``<out>/log``. The next unit starts from the snapshots committed before it, so a crash
+between two writes leaves only an orphaned attempt folder that nothing reads.
 """
 
 from __future__ import annotations
@@ -13,14 +12,16 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventcast.functions.times import latest_instant
 from eventcast.operators import candle_load as cl
 from eventcast.plans.sync import run_market_sync
 from eventcast.schemas import CANDLE_COLUMNS, CANDLE_KEY, CANDLESTICKS, MARKETS, SYNC_STATE
-from eventcast.sources.candle_responses import ok_responses
+from eventcast.sources.candle_responses import ok_responses, response_quarantine
+from eventcast.sources.tables import is_missing
 from eventcast.streaming.common import run_available
 
 LOG = T.StructType([
@@ -34,16 +35,19 @@ def read_log(spark: SparkSession, out_dir: str) -> list:
     """Committed units in order (one small row each)."""
     try:
         rows = spark.read.schema(LOG).parquet(f"{out_dir}/log").collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return []
     return sorted(rows, key=lambda r: r.seq)
 
 
 def _commit(spark: SparkSession, out_dir: str, seq: int, unit: str, markets=None,
-            sync_state=None, candles=None) -> None:
+            sync_state=None, candles=None) -> Row:
     row = [(seq, unit, markets, sync_state, candles)]
-    spark.createDataFrame(row, LOG).coalesce(1).write.mode("overwrite").parquet(
-        f"{out_dir}/log/seq={seq:012d}")
+    path = f"{out_dir}/log/seq={seq:012d}"
+    spark.createDataFrame(row, LOG).coalesce(1).write.mode("overwrite").parquet(path)
+    return Row(*LOG.fieldNames())(*row[0])
 
 
 def _latest(log: list, field: str):
@@ -61,32 +65,40 @@ def current_markets(spark: SparkSession, out_dir: str, base: DataFrame) -> DataF
 # --- markets ---------------------------------------------------------------------------
 
 
-def apply_page_batch(batch: DataFrame, out_dir: str, base_markets: DataFrame,
+def apply_page_batch(batch: DataFrame, batch_id: int, out_dir: str, base_markets: DataFrame,
                      base_state: DataFrame) -> None:
-    """Apply each sync run in the micro-batch once, in order of its first page."""
+    """Apply the sync runs whose pages are in the micro-batch, in order of their first page.
+
+    All landed pages are kept. If a page belongs to a run that was applied before, or to one
+    that came before such a run, the tables go back to their state before it, and it and all
+    later runs are applied again with every page landed so far. The result is that of one pass
+    over all pages, however they arrive; a replayed micro-batch repeats its own work.
+    """
     spark = batch.sparkSession
-    runs = (batch.groupBy("run_id")
-            .agg(F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
-            .orderBy("first", "run_id").collect())
-    for run in runs:
-        log = read_log(spark, out_dir)
-        unit = f"run={run.run_id}"
-        if any(r.unit == unit for r in log):
-            continue
+    batch.write.mode("overwrite").parquet(f"{out_dir}/pages/batch={batch_id}")
+    touched = {r.run_id for r in batch.select("run_id").distinct().collect()}
+    pages = spark.read.schema(batch.schema).parquet(f"{out_dir}/pages")
+    runs = [r.run_id for r in pages.groupBy("run_id").agg(F.min("fetched_at").alias("first"))
+            .orderBy("first", "run_id").collect()]
+    if not touched:
+        return
+    start = min(map(runs.index, touched))
+    log = read_log(spark, out_dir)[:start]
+    for seq, run in enumerate(runs[start:], start):
         markets_path, state_path = _latest(log, "markets"), _latest(log, "sync_state")
         markets = spark.read.schema(MARKETS).parquet(markets_path) if markets_path else base_markets
         state = spark.read.schema(SYNC_STATE).parquet(state_path) if state_path else base_state
-        attempt = f"{out_dir}/runs/{unit}/attempt={uuid.uuid4().hex}"
-        res = run_market_sync(spark, markets, batch.where(F.col("run_id") == run.run_id), state,
-                              run["last"], attempt)
-        _commit(spark, out_dir, len(log), unit, res["markets"], res["sync_state"])
+        attempt = f"{out_dir}/runs/run={run}/attempt={uuid.uuid4().hex}"
+        of_run = pages.where(F.col("run_id") == run)
+        res = run_market_sync(spark, markets, of_run, state, latest_instant(of_run, "fetched_at"), attempt)
+        log.append(_commit(spark, out_dir, seq, f"run={run}", res["markets"], res["sync_state"]))
 
 
 def sync_markets_stream(pages: DataFrame, out_dir: str, checkpoint_dir: str,
                         base_markets: DataFrame, base_state: DataFrame) -> None:
     """Read landed pages as a stream and apply every sync run as one market sync."""
     run_available(pages.writeStream
-                  .foreachBatch(lambda df, bid: apply_page_batch(df, out_dir, base_markets, base_state))
+                  .foreachBatch(lambda df, bid: apply_page_batch(df, bid, out_dir, base_markets, base_state))
                   .option("checkpointLocation", checkpoint_dir))
 
 
@@ -111,6 +123,8 @@ def apply_response_batch(batch: DataFrame, batch_id: int, out_dir: str, base_can
     markets = current_markets(spark, out_dir, base_markets)
     appended = _appended(spark, log)
     stored = base_candles if appended is None else base_candles.unionByName(appended)
+    response_quarantine(batch).write.parquet(f"{attempt}/quarantine/responses")
+    cl.bad_bars(batch, markets).write.parquet(f"{attempt}/quarantine/bars")
     bars = cl.valid_bars(batch, markets, keep=("requested_at",))
     first = (bars.groupBy(*CANDLE_KEY)
              .agg(F.min_by(F.struct(*[F.col(c) for c in CANDLE_COLUMNS[3:]]),
@@ -126,7 +140,7 @@ def apply_response_batch(batch: DataFrame, batch_id: int, out_dir: str, base_can
     complete = (seen.where(F.col("period_interval").isin(1, 60, 1440)).groupBy("market_tickers")
                 .agg(F.count_distinct("period_interval").alias("n")).where("n = 3")
                 .select(F.explode(F.split("market_tickers", ",")).alias("ticker")).distinct())
-    now = batch.agg(F.max("requested_at")).first()[0]
+    now = latest_instant(batch, "requested_at")
     cl.mark_synced(markets, complete, now).write.parquet(f"{attempt}/markets")
     _commit(spark, out_dir, len(log), unit, markets=f"{attempt}/markets",
             candles=f"{attempt}/candlesticks")

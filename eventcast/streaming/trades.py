@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from eventcast.functions.times import bar_end
 from eventcast.operators.trades import distinct_trades
 from eventcast.schemas import PERIODS, TRADES
+from eventcast.sources.tables import is_missing
 from eventcast.streaming.common import read_update_log, run_available, write_update_batch
 
 BAR_KEY = ["ticker", "period_interval", "end_period_ts"]
@@ -18,7 +19,9 @@ BAR_KEY = ["ticker", "period_interval", "end_period_ts"]
 def _stored_ids(spark: SparkSession, table_dir: str, before_batch: int) -> DataFrame:
     try:
         stored = spark.read.parquet(table_dir)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return spark.createDataFrame([], "trade_id long")
     return stored.where(F.col("batch") < before_batch).select("trade_id")
 
@@ -42,7 +45,9 @@ def ingest_trades_stream(trades: DataFrame, table_dir: str, checkpoint_dir: str)
 def read_trade_table(spark: SparkSession, table_dir: str) -> DataFrame:
     try:
         return spark.read.parquet(table_dir).select(*TRADES.fieldNames())
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return spark.createDataFrame([], TRADES)
 
 

@@ -9,19 +9,14 @@ import os
 
 import duckdb
 
-TABLES = ["markets", "candlesticks", "sync_state", "series", "market_events", "market_pages",
-          "candle_responses", "trades", "ticker_messages"]
-
-
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = os.path.join(tables_dir, f"{name}.parquet")
+    for path in glob.glob(os.path.join(tables_dir, "*.parquet")):
+        name = os.path.basename(path).removesuffix(".parquet")
         if os.path.isdir(path):
             path = os.path.join(path, "**", "*.parquet")
-        if glob.glob(path, recursive=True):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 

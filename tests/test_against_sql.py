@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import partial, wraps
 
 import pytest
 
@@ -10,6 +11,13 @@ from eventcast.plans import market_data, reports, search, sync
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
+
+
+def request(plan, filters: dict):
+    """``plan`` with the filters that its SQL states."""
+    return wraps(plan)(partial(plan, **filters))
+
+
 PAIRS = [
     (reports.brier_by_horizon, reports.BRIER_BY_HORIZON_SQL, True),
     (reports.brier_by_horizon_usable, reports.BRIER_BY_HORIZON_USABLE_SQL, True),
@@ -26,13 +34,13 @@ PAIRS = [
     (market_data.trade_ohlc_bars, market_data.TRADE_OHLC_BARS_SQL, False),
     (market_data.candle_coverage, market_data.CANDLE_COVERAGE_SQL, False),
     (market_data.market_volume_vs_trades, market_data.MARKET_VOLUME_VS_TRADES_SQL, False),
-    (search.search_markets, search.SEARCH_MARKETS_SQL, False),
-    (search.search_landed_markets, search.SEARCH_LANDED_MARKETS_SQL, False),
-    (search.search_trades, search.SEARCH_TRADES_SQL, False),
-    (search.search_events, search.SEARCH_EVENTS_SQL, False),
-    (search.events_with_markets, search.EVENTS_WITH_MARKETS_SQL, False),
-    (search.search_series, search.SEARCH_SERIES_SQL, False),
-    (search.series_with_volume, search.SERIES_WITH_VOLUME_SQL, False),
+    (request(search.search_markets, search.MARKET_REQUEST), search.SEARCH_MARKETS_SQL, False),
+    (request(search.search_landed_markets, search.LANDED_REQUEST), search.SEARCH_LANDED_MARKETS_SQL, False),
+    (request(search.search_trades, search.TRADE_REQUEST), search.SEARCH_TRADES_SQL, False),
+    (request(search.search_events, search.EVENT_REQUEST), search.SEARCH_EVENTS_SQL, False),
+    (request(search.events_with_markets, search.EVENT_REQUEST), search.EVENTS_WITH_MARKETS_SQL, False),
+    (request(search.search_series, search.SERIES_REQUEST), search.SEARCH_SERIES_SQL, False),
+    (request(search.series_with_volume, search.SERIES_REQUEST), search.SERIES_WITH_VOLUME_SQL, False),
     (search.lookup_markets, search.LOOKUP_MARKETS_SQL, False),
     (search.lookup_events, search.LOOKUP_EVENTS_SQL, False),
     (search.lookup_series, search.LOOKUP_SERIES_SQL, False),

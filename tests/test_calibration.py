@@ -71,3 +71,18 @@ def test_logistic_report_has_one_row_per_scored_horizon(spark):
         assert r.n_markets == raw[k].n_markets
         if r.a is not None:
             assert 0 <= r.brier_calibrated <= 1 and r.log_loss > 0
+
+
+def test_logistic_fit_is_found_whenever_it_exists():
+    rng = np.random.default_rng(3)
+    for _ in range(2_000):
+        x = np.sort(rng.normal(0, 2, rng.integers(2, 8)))
+        n = rng.integers(1, 6, len(x)).astype(float)
+        n_yes = np.floor(rng.random(len(x)) * (n + 1))
+        yes, no = x[n_yes > 0], x[n_yes < n]
+        exists = len(yes) and len(no) and yes.min() < no.max() and no.min() < yes.max()
+        fit = fit_logistic(x, n, n_yes)
+        assert (fit is not None) == bool(exists)
+        if fit:
+            miss = n_yes - n / (1 + np.exp(-(fit[0] + fit[1] * x)))
+            assert abs(miss.sum()) < 1e-4 and abs((miss * x).sum()) < 1e-4
