@@ -15,8 +15,8 @@ from eventcast.operators import forecasts as fc
 from eventcast.operators import liquidity as lq
 from eventcast.operators import slices as sl
 from eventcast.operators import trades as tr
-from eventcast.plans.sqlparts import (LATEST_PAIRS_CTE, USABLE_PAIRS_CTE, brier_select,
-                                      latest_pairs_cte, probes_cte)
+from eventcast.plans.sqlparts import (DISTINCT_TRADES_CTE, LATEST_PAIRS_CTE, USABLE_PAIRS_CTE,
+                                      brier_select, latest_pairs_cte, probes_cte)
 from eventcast.sources.tables import Tables
 
 
@@ -165,11 +165,11 @@ FROM pairs
 GROUP BY interval, h, 2
 ORDER BY h, 2"""
 
-BRIER_FROM_TRADES_SQL = "WITH " + probes_cte("") + """,
+BRIER_FROM_TRADES_SQL = "WITH " + probes_cte("") + "," + DISTINCT_TRADES_CTE + """,
 ranked AS (
   SELECT p.*, t.price AS price_close,
          row_number() OVER (PARTITION BY p.ticker, p.h ORDER BY t.ts DESC, t.trade_id DESC) AS rn
-  FROM probes p JOIN trades t
+  FROM probes p JOIN trades1 t
     ON t.ticker = p.ticker AND t.ts <= p.cutoff AND t.price IS NOT NULL
 ),
 pairs AS (SELECT * FROM ranked WHERE rn = 1)""" + brier_select()
