@@ -93,6 +93,7 @@ def test_leaks_are_found_whole_and_reworded(spark):
     fill = lambda n: " ".join(w + "q" for w in words(rng, "bb", n))
     docs = [(i, f"{fill(70 + i)} {item.upper()} {fill(50)}") for i, item in enumerate(items)]
     docs += [(10, f"{fill(30)} {' '.join(reworded)} {fill(90)}"), (11, fill(500)), (12, None), (13, ""), (3, docs[3][1])]
+    docs += [(100 + i, fill(60)) for i in range(60)]  # word weights need a corpus
     benchmark = texts(spark, [*enumerate(items), (7, "too short"), (8, None)], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in find_leaks(texts(spark, docs), benchmark).collect()}
     assert found == {(0, 0), (1, 1), (2, 2), (3, 3), (10, 2)}
