@@ -8,6 +8,7 @@ window in order, and whether its answer does.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from eventcast.llm.arrow_text import chunks, sums, word_hashes
+from eventcast.llm.arrow_text import chunks, word_hashes
 
 WINDOWS = (16, 32, 64)  # words; a passage is compared with the shortest window that can hold it
 MIN_WORDS = 8           # shorter benchmark texts are too common to prove a leak
@@ -129,16 +130,51 @@ def common_in_order(words: np.ndarray, text: np.ndarray) -> int:
     return len(words) - row.bit_count()
 
 
+@dataclass(frozen=True)
+class Signatures:
+    """Tells where passages may stand, without ever passing over a place where one does.
+
+    If a passage may lack ``k`` of its words, any place that holds it has ``hits`` of its ``k +
+    hits`` rarest words, whatever surrounds them.
+    """
+
+    first: np.ndarray     # where each term's passages start in ``passages``, and the end
+    passages: np.ndarray
+    hits: np.ndarray      # by passage
+
+    @classmethod
+    def of(cls, terms: list[np.ndarray], needed: list[int], weights: np.ndarray) -> Signatures:
+        """For passages of which ``needed`` words have to stand in a text."""
+        hits = np.array([-(-n // 3) for n in needed])
+        rarest = [np.unique(t[np.argsort(-weights[t], kind="stable")][:len(t) - n + h])
+                  for t, n, h in zip(terms, needed, hits)]
+        term, passage = np.concatenate(rarest), np.repeat(np.arange(len(terms)), list(map(len, rarest)))
+        return cls(np.searchsorted(np.sort(term), np.arange(len(weights) + 1)),
+                   passage[np.argsort(term, kind="stable")], hits)
+
+    def places(self, term: np.ndarray, held: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The passages among ``held`` with enough hits within ``reach`` words, and the first and last hit."""
+        at = np.flatnonzero(term >= 0)
+        n = self.first[term[at] + 1] - self.first[term[at]]
+        entry = np.arange(n.sum()) + np.repeat(self.first[term[at]] - np.cumsum(n) + n, n)
+        at, passage = np.repeat(at, n), self.passages[entry]
+        wanted = np.isin(np.arange(len(self.hits)), held)[passage]
+        passage, at = np.divmod(np.sort(passage[wanted] * len(term) + at[wanted]), max(len(term), 1))
+        last = np.arange(len(at)) + self.hits[passage] - 1
+        start = np.flatnonzero(last < len(at))
+        last = last[start]
+        near = (passage[last] == passage[start]) & (at[last] - at[start] < reach)
+        return passage[start[near]], at[start[near]], at[last[near]]
+
+
 @dataclass(frozen=True)
 class Searcher:
     """Finds the passages of one block of the benchmark in document texts."""
 
     passages: Passages
-    weights: np.ndarray  # inverse document frequency by term
-    unknown: float       # that of a word no document holds
+    signatures: Signatures
     basis: np.ndarray    # weighted terms x rank
     vectors: np.ndarray  # passages x rank, of length 1
-    known_share: float
     cosine: float
     in_order: float
     in_order_with_answer: float
@@ -147,8 +183,6 @@ class Searcher:
         """Row of the text, passage, cosine and share of its words found in order."""
         hashes, starts, stops = word_hashes(texts)
         term = lookup(self.passages.vocabulary, hashes)
-        known = np.where(term >= 0, self.weights[term], 0) ** 2
-        every = np.where(term >= 0, known, self.unknown ** 2)
         sizes = np.array([len(w) for w in self.passages.words])
         for shorter, window in zip((0, *WINDOWS), WINDOWS):
             held = np.flatnonzero((sizes > shorter) & (sizes <= window))
@@ -156,18 +190,23 @@ class Searcher:
             row = np.repeat(np.arange(len(n)), n)
             at = starts[row] + (np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)) * (window // 4)
             end = np.minimum(at + window, stops[row])
-            # Words that no passage holds count as the rarest. Where they prevail there is no leak.
-            share = sums(known, at, end) / np.maximum(sums(every, at, end), 1e-9)
-            for i in np.flatnonzero(share >= self.known_share) if len(held) else ():
+            near_start = np.maximum(at - window // 4, starts[row])
+            near_end = np.minimum(end + window // 4, stops[row])
+            passage, first, last = self.signatures.places(term, held, window + 2 * (window // 4))
+            # Windows are in order, so those that have both hits near them follow each other.
+            begin = np.searchsorted(near_end, last, side="right")
+            count = np.maximum(np.searchsorted(near_start, first, side="right") - begin, 0)
+            near = np.arange(count.sum()) + np.repeat(begin - np.cumsum(count) + count, count)
+            pairs = np.unique(near * len(sizes) + np.repeat(passage, count))
+            of, edges = np.unique(pairs // len(sizes), return_index=True)
+            for i, candidates in zip(of, np.split(pairs % len(sizes), edges[1:])):
                 terms = term[at[i]:end[i]]
                 latent = self.basis[terms[terms >= 0]].sum(0)
-                cosine = self.vectors[held] @ latent / max(float(np.linalg.norm(latent)), 1e-9)
-                for j in np.flatnonzero(cosine >= self.cosine):
-                    near = hashes[max(at[i] - window // 4, starts[row[i]]):end[i] + window // 4][
-                        :stops[row[i]] - max(at[i] - window // 4, starts[row[i]])]
-                    found = self.verify(held[j], near)
-                    if found:
-                        yield int(row[i]), int(held[j]), float(cosine[j]), found
+                cosine = self.vectors[candidates] @ latent / max(float(np.linalg.norm(latent)), 1e-9)
+                for j, similarity in zip(candidates, cosine):
+                    if similarity >= self.cosine and (
+                            found := self.verify(j, hashes[near_start[i]:near_end[i]])):
+                        yield int(row[i]), int(j), float(similarity), found
 
     def verify(self, passage: int, near: np.ndarray) -> float:
         """The share of the passage's words that stand in ``near`` in order; 0 if too few do."""
@@ -177,9 +216,8 @@ class Searcher:
         return share if share >= (self.in_order_with_answer if answered else self.in_order) else 0.0
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, known_share: float = 0.15,
-               cosine: float = 0.3, in_order: float = 0.8, in_order_with_answer: float = 0.6,
-               block: int = 50_000) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.3,
+               in_order: float = 0.8, in_order_with_answer: float = 0.6, block: int = 50_000) -> DataFrame:
     """Find the benchmark items whose passages stand in documents, whole or reworded.
 
     ``benchmark`` has ``item_id``, ``text`` and, if known, ``answer``. A document leaks an item
@@ -201,14 +239,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, known_share: float = 0.15,
         part = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == i).toPandas()
         passages = Passages.of(*(part[c].tolist() for c in ("item_id", "text", "answer")))
         if passages.items:
-            searcher = _searcher(docs, passages, known_share, cosine, in_order, in_order_with_answer)
+            searcher = _searcher(docs, passages, cosine, in_order, in_order_with_answer)
             found.append(docs.mapInArrow(_task(searcher, schema), schema))
     pairs = reduce(DataFrame.unionByName, found) if found else docs.sparkSession.createDataFrame([], schema)
     return pairs.groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"),
                                                   F.max("overlap").alias("overlap"))
 
 
-def _searcher(docs: DataFrame, passages: Passages, *thresholds: float) -> Searcher:
+def _searcher(docs: DataFrame, passages: Passages, cosine: float, in_order: float,
+              in_order_with_answer: float) -> Searcher:
     frequencies, n = document_frequencies(docs, passages.vocabulary)
     weights = np.log((n + 1) / (frequencies + 1)) + 0.1
     terms = [lookup(passages.vocabulary, w) for w in passages.words]
@@ -216,8 +255,10 @@ def _searcher(docs: DataFrame, passages: Passages, *thresholds: float) -> Search
     basis = latent_space(rows.repartition(8), weights) * weights[:, None]
     vectors = np.array([basis[t].sum(0) for t in terms])
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    return Searcher(passages, weights, float(np.log(n + 1) + 0.1), basis.astype(np.float32),
-                    vectors.astype(np.float32), *thresholds)
+    least = min(in_order, in_order_with_answer)
+    needed = [max(1, math.ceil(least * len(t) - 1e-9)) for t in terms]
+    return Searcher(passages, Signatures.of(terms, needed, weights), basis.astype(np.float32),
+                    vectors.astype(np.float32), cosine, in_order, in_order_with_answer)
 
 
 def _task(searcher: Searcher, schema: StructType):

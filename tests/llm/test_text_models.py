@@ -100,6 +100,15 @@ def test_leaks_are_found_whole_and_reworded(spark):
     assert find_leaks(texts(spark, docs), benchmark.limit(0)).count() == 0
 
 
+def test_leaks_of_common_words_are_found_among_rare_ones(spark):
+    rng = random.Random(6)
+    item = [f"common{i}" for i in range(17)]
+    docs = [(i, " ".join(rng.sample(item, 5) + words(rng, "bb", 5))) for i in range(300)]
+    docs.append((900, " ".join([f"rare{i}" for i in range(40)] + item + [f"rarer{i}" for i in range(40)])))
+    found = find_leaks(texts(spark, docs), texts(spark, [(1, " ".join(item))], "item_id long, text string"))
+    assert [r.doc_id for r in found.collect()] == [900]
+
+
 def test_html_layout():
     page = """<title>no</title><body>a<p>b<p>c <b>d</b><ol start=3><li>one<li>two</ol>
       <table><tr><th>h<th>long header<tr><td>cell 1<td>x</table>
