@@ -16,6 +16,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -23,7 +24,16 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from eventcast.llm.arrow_text import chunks, word_hashes
 
 WINDOWS = (16, 32, 64)  # words; a passage is compared with the shortest window that can hold it
-MIN_WORDS = 8           # shorter benchmark texts are too common to prove a leak
+MIN_WORDS = 8           # shorter benchmark texts only prove a leak as a whole, along with their answer
+
+# Characters of scripts that put no spaces between words count as words; their punctuation parts words.
+UNSPACED = (r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+            r"|[\x{3000}-\x{3004}\x{3008}-\x{3020}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}]+")
+
+
+def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like :func:`word_hashes`, for all scripts."""
+    return word_hashes(pc.replace_substring_regex(texts, UNSPACED, r" \1 "))
 
 
 @dataclass(frozen=True)
@@ -33,23 +43,31 @@ class Passages:
     items: list             # the item each passage belongs to
     words: list[np.ndarray]
     answers: list[np.ndarray]
+    whole: list[bool]       # whether all words have to be found
     vocabulary: np.ndarray  # sorted hashes of all words
 
     @classmethod
     def of(cls, ids: list, texts: list[str | None], answers: list[str | None]) -> Passages:
         """Cut texts into equal passages of at most the longest window.
 
-        Without an answer of its own, an item is taken to end with it: its last sentence.
+        Without an answer of its own, an item is taken to end with it: its last sentence. A text
+        of under ``MIN_WORDS`` words makes one passage with its own answer, as far as the longest
+        window holds it.
         """
-        answers = [a if a is not None else re.split(r"[.!?\n]+\s*(?=\w)", t or "")[-1]
+        own = [a is not None for a in answers]
+        answers = [a if a is not None else re.split(r"[.!?。！？\n]+\s*(?=\w)", t or "")[-1]
                    for t, a in zip(texts, answers)]
-        hashes, starts, stops = word_hashes(pa.array([t or "" for t in texts], pa.string()))
-        wanted, a_starts, a_stops = word_hashes(pa.array(answers, pa.string()))
-        rows = [(item, part, wanted[a:b]) for item, i, j, a, b
+        hashes, starts, stops = split_words(pa.array([t or "" for t in texts], pa.string()))
+        wanted, a_starts, a_stops = split_words(pa.array(answers, pa.string()))
+        rows = [(item, part, wanted[a:b], False) for item, i, j, a, b
                 in zip(ids, starts, stops, a_starts, a_stops) if j - i >= MIN_WORDS
                 for part in np.array_split(hashes[i:j], -(-(j - i) // WINDOWS[-1]))]
-        items, words, answers = map(list, zip(*rows)) if rows else ([], [], [])
-        return cls(items, words, answers, np.unique(np.concatenate([np.zeros(0, np.uint64), *words])))
+        rows += [(item, np.append(hashes[i:j], wanted[a:b if has else a])[:WINDOWS[-1]],
+                  wanted[a:b], True)
+                 for item, i, j, a, b, has in zip(ids, starts, stops, a_starts, a_stops, own)
+                 if 0 < j - i < MIN_WORDS]
+        items, words, answers, whole = map(list, zip(*rows)) if rows else ([], [], [], [])
+        return cls(items, words, answers, whole, np.unique(np.concatenate([np.zeros(0, np.uint64), *words])))
 
 
 def lookup(vocabulary: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -64,7 +82,7 @@ def document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> tuple[np.nd
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, rows = np.zeros(len(vocabulary), np.int64), 0
         for batch in chunks(batches, text=0):
-            hashes, starts, stops = word_hashes(batch.column(0))
+            hashes, starts, stops = split_words(batch.column(0))
             term = lookup(vocabulary, hashes)
             of = np.repeat(np.arange(batch.num_rows), stops - starts)[term >= 0]
             seen = np.unique(of * len(vocabulary) + term[term >= 0])
@@ -181,7 +199,7 @@ class Searcher:
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, float, float]]:
         """Row of the text, passage, cosine and share of its words found in order."""
-        hashes, starts, stops = word_hashes(texts)
+        hashes, starts, stops = split_words(texts)
         term = lookup(self.passages.vocabulary, hashes)
         sizes = np.array([len(w) for w in self.passages.words])
         for shorter, window in zip((0, *WINDOWS), WINDOWS):
@@ -204,7 +222,7 @@ class Searcher:
                 latent = self.basis[terms[terms >= 0]].sum(0)
                 cosine = self.vectors[candidates] @ latent / max(float(np.linalg.norm(latent)), 1e-9)
                 for j, similarity in zip(candidates, cosine):
-                    if similarity >= self.cosine and (
+                    if (similarity >= self.cosine or self.passages.whole[j]) and (
                             found := self.verify(j, hashes[near_start[i]:near_end[i]])):
                         yield int(row[i]), int(j), float(similarity), found
 
@@ -212,6 +230,8 @@ class Searcher:
         """The share of the passage's words that stand in ``near`` in order; 0 if too few do."""
         words, answer = self.passages.words[passage], self.passages.answers[passage]
         share = common_in_order(words, near) / len(words)
+        if self.passages.whole[passage]:
+            return float(share == 1)
         answered = len(answer) and common_in_order(answer, near) == len(answer)
         return share if share >= (self.in_order_with_answer if answered else self.in_order) else 0.0
 
@@ -223,10 +243,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.3,
     ``benchmark`` has ``item_id``, ``text`` and, if known, ``answer``. A document leaks an item
     if, near a window like one of its passages (``cosine`` in the latent space), ``in_order`` of
     the passage's words stand in the passage's order, or ``in_order_with_answer`` of them along
-    with the whole answer. Returns ``doc_id``, ``item_id``, ``similarity`` and ``overlap`` for
+    with the whole answer. Of an item of under 8 words, all have to stand there in order, followed
+    by its answer; where scripts put no spaces, characters count as words. Returns ``doc_id``, ``item_id``, ``similarity`` and ``overlap`` for
     each pair found. The benchmark is taken in blocks of about ``block`` items, whose model is
     small enough to send to every task, and every document is searched for each. Null and empty
-    texts leak nothing; items of under 8 words are not searched for.
+    texts leak nothing.
     """
     docs = docs.select("doc_id", "text")
     schema = StructType([docs.schema["doc_id"], benchmark.schema["item_id"],
@@ -256,7 +277,8 @@ def _searcher(docs: DataFrame, passages: Passages, cosine: float, in_order: floa
     vectors = np.array([basis[t].sum(0) for t in terms])
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     least = min(in_order, in_order_with_answer)
-    needed = [max(1, math.ceil(least * len(t) - 1e-9)) for t in terms]
+    needed = [len(t) if whole else max(1, math.ceil(least * len(t) - 1e-9))
+              for t, whole in zip(terms, passages.whole)]
     return Searcher(passages, Signatures.of(terms, needed, weights), basis.astype(np.float32),
                     vectors.astype(np.float32), cosine, in_order, in_order_with_answer)
 

@@ -109,6 +109,14 @@ def test_leaks_of_common_words_are_found_among_rare_ones(spark):
     assert [r.doc_id for r in found.collect()] == [900]
 
 
+def test_short_and_unspaced_items_leak(spark):
+    items = [(1, "Capital of Zorland?", "Blim"), (2, "月亮上的兔子每天晚上都在捣药。它叫什么名字？", "玉兔"), (3, "谁吃鱼？", "猫")]
+    docs = [(1, "We ask: capital of Zorland? It is Blim, they say."), (2, "The capital of Zorland is large."),
+            (3, "他说月亮上的兔子每天晚上都在捣药。它叫什么名字？玉兔。"), (4, "问：谁吃鱼？答：猫。"), (5, "谁吃肉？猫。"), (6, "月亮很大。")]
+    found = find_leaks(texts(spark, docs), texts(spark, items, "item_id long, text string, answer string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (3, 2), (4, 3)}
+
+
 def test_html_layout():
     page = """<title>no</title><body>a<p>b<p>c <b>d</b><ol start=3><li>one<li>two</ol>
       <table><tr><th>h<th>long header<tr><td>cell 1<td>x</table>
