@@ -19,6 +19,7 @@ from eventcast.llm.arrow_text import chunks
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN = frozenset("head script style template noscript title datalist object svg iframe".split())
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 # Blocks with an empty line before and after them, and those that only start a new line.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure fieldset hr".split())
 BLOCKS = SPACED | frozenset("html body div section article header footer nav main aside address form "
@@ -57,7 +58,14 @@ class TreeBuilder(HTMLParser):
             if self.open[i].tag in within:
                 return
 
+    def _leave_head(self) -> None:
+        """What may not stand in a head ends it."""
+        while self.open[-1].tag == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._leave_head()
         if tag in CLOSES:
             self._close(*CLOSES[tag])
         elif tag in BLOCKS:
@@ -78,6 +86,8 @@ class TreeBuilder(HTMLParser):
         return j
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._leave_head()
         self.open[-1].children.append(data)
 
 

@@ -127,6 +127,11 @@ def test_html_layout():
     assert html_to_text("<div>" * 20_000 + "deep") == "deep"
 
 
+def test_html_head_ends_without_a_tag():
+    assert html_to_text("<head><title>T</title><p>Text") == "Text"
+    assert html_to_text("<html><head><meta charset=x>\n<style>s</style>Text<b>s</b>") == "Texts"
+
+
 def test_html_keeps_rows(spark):
     pages = spark.createDataFrame([(1, "u", "<p>x"), (1, "u", "<p>x"), (None, None, None)],
                                   "page_id long, url string, html string")
