@@ -29,6 +29,7 @@ CLOSES = {"li": "li|ul ol", "dt": "dt dd|dl", "dd": "dt dd|dl", "td": "td th|tab
           "tr": "tr|table", "tbody": "thead tbody tfoot|table", "tfoot": "thead tbody|table",
           "option": "option|select", "body": "head|html"}
 CLOSES = {tag: tuple(frozenset(part.split()) for part in rule.split("|")) for tag, rule in CLOSES.items()}
+ROW_GROUPS = frozenset("thead tbody tfoot".split())
 BOUNDARY = frozenset("table td th caption button object".split())
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 BLANKS = re.compile(r"[ \t\n\r\f]+")
@@ -49,6 +50,7 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html")
         self.open = [self.root]
+        self.tables = []
 
     def _close(self, wanted: frozenset[str], within: frozenset[str]) -> None:
         for i in range(len(self.open) - 1, 0, -1):
@@ -77,6 +79,8 @@ class TreeBuilder(HTMLParser):
         self.open[-1].children.append(element)
         if tag not in VOID:
             self.open.append(element)
+        if tag == "table":
+            self.tables.append(element)
 
     def handle_endtag(self, tag: str) -> None:
         self._close(frozenset({tag}), BOUNDARY - {tag} if tag not in ("table", "body", "html") else frozenset())
@@ -110,8 +114,8 @@ class Page:
         self.gap |= spaced
 
 
-def render(root: Element) -> list[str]:
-    """The lines that an element shows. Elements may be nested to any depth."""
+def render(root: Element, tables: dict[int, list[str]]) -> list[str]:
+    """The lines that an element shows, given those of the tables in it. Elements may be nested to any depth."""
     page, number = Page(), {}
     todo: list[tuple[str, object]] = [("open", root)]
     while todo:
@@ -126,9 +130,9 @@ def render(root: Element) -> list[str]:
             page.end_line()
         elif node.tag == "table" and any(isinstance(c, Element) for c in node.children):
             page.end_line(True)
-            for line in render_table(node):
+            for line in tables[id(node)]:
                 page.line = line
-                page.end_line()
+                page.end_line(not line)
             page.end_line(True)
         elif node.tag == "pre":
             page.end_line(True)
@@ -164,33 +168,41 @@ def visible(node: Element) -> Iterator[str]:
             todo += reversed(node.children)
 
 
-def render_table(table: Element) -> list[str]:
-    """A line for each row, its cells padded to the width of their column."""
-    rows, captions, todo = [], [], [c for c in reversed(table.children)]
+def render_table(table: Element, tables: dict[int, list[str]]) -> list[str]:
+    """The lines of each row, with those of its cells side by side and padded to the width of their column."""
+    rows, lines, todo = [], [], [c for c in reversed(table.children)]
     while todo:
         node = todo.pop()
         if isinstance(node, str):
-            captions += [" ".join(node.split())] if node.strip() else []
+            lines += [" ".join(node.split())] if node.strip() else []
         elif node.hidden:
             continue
         elif node.tag == "tr":
             cells = [c for c in node.children if isinstance(c, str) and c.strip()
                      or isinstance(c, Element) and not c.hidden]
-            rows.append([" ".join(" ".join(visible(c) if isinstance(c, Element) else [c]).split()) for c in cells])
-        elif node.tag in ("thead", "tbody", "tfoot"):
+            rows.append([render(Element("td", children=[c]), tables) for c in cells])
+        elif node.tag in ROW_GROUPS or node.tag != "table" and any(
+                isinstance(c, Element) and (c.tag == "tr" or c.tag in ROW_GROUPS) for c in node.children):
             todo += reversed(node.children)
         else:
-            captions.append(" ".join(" ".join(visible(node)).split()))
+            lines += render(node, tables)
     columns = max(map(len, rows), default=0)
-    widths = [max((len(row[i]) for row in rows if len(row) > i), default=0) for i in range(columns)]
-    return captions + [" | ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in rows]
+    widths = [max((len(line) for row in rows if len(row) > i for line in row[i]), default=0) for i in range(columns)]
+    for row in rows:
+        height = max(map(len, row), default=0) or int(len(row) > 1)
+        padded = [[line.ljust(width) for line in cell + [""] * (height - len(cell))] for cell, width in zip(row, widths)]
+        lines += [" | ".join(parts).rstrip() for parts in zip(*padded)]
+    return lines
 
 
 def html_to_text(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(html or "")
     builder.close()
-    return "\n".join(render(builder.root))
+    tables = {}
+    for table in reversed(builder.tables):  # inner ones first
+        tables[id(table)] = render_table(table, tables)
+    return "\n".join(render(builder.root, tables))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -132,6 +132,15 @@ def test_html_head_ends_without_a_tag():
     assert html_to_text("<html><head><meta charset=x>\n<style>s</style>Text<b>s</b>") == "Texts"
 
 
+def test_html_cells_keep_their_layout():
+    page = """<table><tr><td>H<sub>2</sub>O<ul><li>a<li>b</ul><td><b>W</b>ord<br>next
+      <tr><td><table><tr><td>in<td>ner</table><td>x</table>"""
+    assert html_to_text(page) == "H2O      | Word\n         | next\n- a      |\n- b      |\nin | ner | x"
+    assert html_to_text("<table><tr><td><p>one<p>two<tr><td>three</table>") == "one\n\ntwo\nthree"
+    assert html_to_text("<table><form><tr><td>a<td>b</form></table>") == "a | b"
+    assert html_to_text("<table><tr><td>" * 3_000 + "deep") == "deep"
+
+
 def test_html_keeps_rows(spark):
     pages = spark.createDataFrame([(1, "u", "<p>x"), (1, "u", "<p>x"), (None, None, None)],
                                   "page_id long, url string, html string")
