@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -132,12 +132,11 @@ def learn_insults(labelled: DataFrame, texts: int = 4_000, contexts: int = 5,
 
     Candidates are the terms that stand after at least ``contexts`` different words in toxic
     texts, so that copies of one text prove nothing. About ``texts`` toxic texts are read for
-    them, chosen by a hash of their id, which bounds the lexicon. All other labelled texts are
-    then searched for the candidates: a term enters if its contexts make up ``purity`` of the
-    total. Its weight is the logarithm of those odds, scaled to at most 1.
+    them, chosen by a hash of their id, which bounds the lexicon. All labelled texts are then
+    searched for the candidates, and copies count once: a term enters if toxic texts make up
+    ``purity`` of those that hold it. Its weight is the logarithm of those odds, scaled to at most 1.
     """
-    toxic, clean = (labelled.where(F.col("toxic").cast("int") == label).select("doc_id", "text")
-                    for label in (1, 0))
+    toxic = labelled.where(F.col("toxic").cast("int") == 1).select("doc_id", "text")
     share = min(1.0, texts / max(toxic.count(), 1))
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,21 +149,38 @@ def learn_insults(labelled: DataFrame, texts: int = 4_000, contexts: int = 5,
     picked = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000
     found = (toxic.where(picked).mapInArrow(places, "term string, before string").distinct()
              .groupBy("term").agg(F.count("*").alias("n")).where(F.col("n") >= contexts).toPandas())
-    candidates = dict(zip(found.term, found.n / share))
+    terms = sorted(found.term)
+    numbers = {term: i for i, term in enumerate(terms)}
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = Counter()
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
+            found = []
             for text in batch.column(1):
                 words = set(TOKEN.findall((text.as_py() or "").lower()))
-                total.update({term for word in words for term in terms_of(word)} & candidates.keys())
-        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.string()),
-                                          pa.array(list(total.values()), pa.int64())], ["term", "n"])
-
-    others = {r["term"]: r["n"] for r in clean.mapInArrow(count, "term string, n bigint")
-              .groupBy("term").agg(F.sum("n").alias("n")).collect()}
-    return {term: min(1.0, math.log((n + 1) / (others.get(term, 0) + 1)) / math.log(contexts + 1))
-            for term, n in candidates.items() if n >= purity * (n + others.get(term, 0))}
+                found.append(np.array([numbers[t] for t in {t for w in words for t in terms_of(w)} & numbers.keys()],
+                                      np.int32).tobytes())
+            yield pa.RecordBatch.from_arrays([*batch.columns[2:], pa.array(found, pa.binary())],
+                                             ["toxic", "digest", "terms"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((2, len(terms)), np.int64)
+        for batch in batches:
+            for toxic, found in zip(*(c.to_pylist() for c in batch.columns)):
+                total[toxic, np.frombuffer(found, np.int32)] += 1
+        toxic, term = np.nonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(toxic, pa.int32()), pa.array(term), pa.array(total[toxic, term])],
+                                         ["toxic", "term", "n"])
+
+    label = F.col("toxic").cast("int").alias("toxic")
+    texts_found = (labelled.select("doc_id", "text", label, F.xxhash64("text").alias("digest")).where("toxic in (0, 1)")
+                   .mapInArrow(search, "toxic int, digest bigint, terms binary")
+                   .groupBy("toxic", "digest").agg(F.first("terms").alias("terms")))
+    counts = np.zeros((2, len(terms)), np.int64)
+    for r in (texts_found.select("toxic", "terms").mapInArrow(count, "toxic int, term bigint, n bigint")
+              .groupBy("toxic", "term").agg(F.sum("n").alias("n")).collect()):
+        counts[r["toxic"], r["term"]] = r["n"]
+    return {term: min(1.0, math.log((n + 1) / (others + 1)) / math.log(contexts + 1))
+            for term, others, n in zip(terms, *counts.tolist()) if n >= purity * (n + others)}
 
 
 def score_toxicity(docs: DataFrame, learned: dict[str, float]) -> DataFrame:

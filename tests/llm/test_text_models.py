@@ -74,6 +74,14 @@ def test_insults_are_learned_but_not_from_copies(spark):
     assert found[0].score >= 0.3 and found[1].score == found[2].score == 0
 
 
+def test_insults_are_learned_from_few_contexts_in_many_texts(spark):
+    rng = random.Random(7)
+    toxic = [(i, " ".join([*words(rng, "aa", 9), f"before{i % 6}", "zorgling"]), 1) for i in range(300)]
+    clean = [(1000 + i, " ".join([*words(rng, "aa", 9), *["zorgling"] * (i < 3)]), 0) for i in range(300)]
+    learned = learn_insults(texts(spark, toxic + clean, "doc_id long, text string, toxic int"))
+    assert "zorgling" in learned
+
+
 def test_common_subsequence_matches_the_table():
     rng = random.Random(4)
     import numpy as np
