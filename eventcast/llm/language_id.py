@@ -22,6 +22,7 @@ from eventcast.llm.arrow_text import chunks, flat, sums
 
 UNDETERMINED = "und"
 SLOT_BITS = 18
+TEXT_WEIGHT = 1 << 32  # shared out among the n-grams of a text, so that long texts count no more than others
 HASHES = (np.uint32(0x9E3779B1), np.uint32(0x85EBCA77), np.uint32(0xC2B2AE3D))
 
 # Bytes of letters stay (all of a non-ASCII character count as one); every other byte is a space.
@@ -114,8 +115,9 @@ def learn_filters(labelled: DataFrame, texts_per_language: int = 2_000,
             codes, starts, stops = ngrams(batch.column(1))
             of = np.repeat(np.arange(batch.num_rows), stops - starts)
             names = batch.column(2).dictionary_encode()
-            pairs, n = np.unique(names.indices.to_numpy()[of].astype(np.uint64) << np.uint64(32)
-                                 | codes, return_counts=True)
+            pairs, at = np.unique(names.indices.to_numpy()[of].astype(np.uint64) << np.uint64(32)
+                                  | codes, return_inverse=True)
+            n = np.bincount(at, (TEXT_WEIGHT // np.maximum(stops - starts, 1))[of], len(pairs))
             yield pa.RecordBatch.from_arrays(
                 [names.dictionary.take(pa.array((pairs >> np.uint64(32)).astype(np.int64))),
                  pa.array((pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)),
@@ -124,9 +126,14 @@ def learn_filters(labelled: DataFrame, texts_per_language: int = 2_000,
     grams = (labelled.where(picked).mapInArrow(count, "lang string, gram bigint, n bigint")
              .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     # Quotations in another language leave traces: a language keeps what is frequent in it
-    # compared with the others. Samples hold as many texts each, so counts compare.
-    most = F.max("n").over(Window.partitionBy("gram"))
-    grams = grams.withColumn("most", most).where(F.col("n") >= own_share * F.col("most"))
+    # compared with the others. Samples differ in size, so shares of their totals are compared.
+    totals = {r["lang"]: r["n"] for r in grams.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
+    if not totals:
+        return build_filters({lang: np.zeros(0, np.int64) for lang in counts})
+    total = F.create_map(*[F.lit(x) for pair in totals.items() for x in pair])
+    grams = grams.withColumn("share", F.col("n") / total[F.col("lang")])
+    most = F.max("share").over(Window.partitionBy("gram"))
+    grams = grams.withColumn("most", most).where(F.col("share") >= own_share * F.col("most"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     top = grams.withColumn("rank", rank).where(F.col("rank") <= ngrams_per_language).toPandas()
     return build_filters({lang: top.gram[top.lang == lang].to_numpy() for lang in counts})

@@ -41,6 +41,17 @@ def test_language_without_labels_or_rows(spark):
     assert detect_languages(empty, learn_filters(empty)).count() == 0
 
 
+def test_language_with_few_labelled_texts(spark):
+    rng = random.Random(8)
+    shared = words(rng, "aa", 40)
+    text = lambda own: " ".join(rng.choices(shared, k=20) + words(rng, "bb", 2) * own)
+    rows = [(i, text(False), "large") for i in range(1_000)] + [(2_000 + i, text(True), "small") for i in range(50)]
+    rows.append((3_000, "wux " * 20_000, "large"))
+    learned = learn_filters(texts(spark, rows, "doc_id long, text string, lang string"))
+    found = detect_languages(texts(spark, [(i, text(True)) for i in range(50)]), learned).collect()
+    assert [r.lang_pred for r in found] == ["small"] * 50
+
+
 def test_quality_tells_held_out_texts_apart(spark):
     rng = random.Random(2)
     good = [" ".join(words(rng, "aa", 60)) for _ in range(600)]
