@@ -21,7 +21,10 @@ from eventcast.session import new_run_dir
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents written in a language; those without any letter go."""
     others = tuple(c for c in docs.columns if c != "doc_id")
-    found = detect_languages(docs, learn_filters(docs), keep=others)
+    filters = learn_filters(docs)
+    if not filters.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = detect_languages(docs, filters, keep=others)
     return found.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
 
 
@@ -42,8 +45,10 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def decontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    leaks = find_leaks(docs, table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    # Known by their text, as documents may lack an id.
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    leaks = find_leaks(texts, table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("leak")).distinct()
+    return docs.join(leaks, F.xxhash64(docs["text"]) == leaks["leak"], "left_anti")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -35,6 +35,16 @@ def reference(vocabulary):
     return tiktoken.Encoding("whole", pat_str=r"[\s\S]+", mergeable_ranks=vocabulary.ranks, special_tokens={})
 
 
+def test_documents_without_labels_or_ids(spark, tmp_path):
+    item = " ".join(f"word{i}" for i in range(20))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, f"so {item} it is", None), (None, "a clean text", None), (1, "123", None), (2, None, None)]
+    corpus = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.identified(spark, corpus, str(tmp_path))
+    assert kept.count() == 2
+    assert [r.text for r in corpus_pipeline.decontaminated(spark, kept, str(tmp_path)).collect()] == ["a clean text"]
+
+
 def docs(spark, rows):
     """Rows with extra columns named like those the operators use inside."""
     return spark.createDataFrame([(i, t, 1, "x") for i, t in rows], "doc_id long, text string, pos int, fingerprint string")
