@@ -75,3 +75,23 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     hashes = (hashes ^ hashes >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
     bounds = np.searchsorted(starts, offsets)
     return hashes ^ hashes >> np.uint64(32), bounds[:-1], bounds[1:]
+
+
+def blank_separated(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """All words of all texts, and where each text's words start and stop.
+
+    Words are runs of anything but the ASCII blanks space and ``\\t\\n\\v\\f\\r``; a null text has none.
+    """
+    found = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    words = found.flatten()
+    # Blanks at either end of a text leave an empty word there.
+    real = pc.not_equal(pc.binary_length(words), 0)
+    before = np.concatenate([[0], np.cumsum(real.to_numpy(False))])
+    bounds = before[found.offsets.to_numpy() - found.offsets[0].as_py()]
+    return words.filter(real), bounds[:-1], bounds[1:]
+
+
+def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions ``start, start + 1, ...`` of each run, one run after the other."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)

@@ -17,9 +17,12 @@ from eventcast.llm.exact_dedup import exact_duplicates
 from eventcast.llm.html_text import extract_text
 from eventcast.llm.language_id import detect_languages, learn_filters
 from eventcast.llm.line_dedup import drop_repeated_lines
+from eventcast.llm.periodic_runs import periodic_runs
 from eventcast.llm.quality import learn_quality, score_quality
 from eventcast.llm.simhash import near_duplicates
+from eventcast.llm.token_files import read_token_files, write_token_files
 from eventcast.llm.toxicity import learn_insults, score_toxicity
+from eventcast.session import new_run_dir
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -122,3 +125,25 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The visible text of every page."""
     return extract_text(table(spark, tables_dir, "pages"))
+
+
+def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document stands in the corpus of token ids, read back from the files written."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    files = write_token_files(table(spark, tables_dir, "documents"), tokenizer, new_run_dir(spark, "token_files"))
+    return read_token_files(spark, files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def repetition_digests(docs: DataFrame) -> DataFrame:
+    """For each row, its strongest repetition and digests of all runs and of the collapsed text."""
+    found = periodic_runs(docs)
+    # Runs are in order, so the first of equal exponents stays. Compared exactly, as fractions.
+    best = F.reduce("runs", F.expr("cast(null as struct<start bigint, length bigint, period bigint>)"),
+                    lambda a, r: F.when(a.isNull() | (r["length"] * a["period"] > a["length"] * r["period"]), r)
+                    .otherwise(a))
+    lines = F.transform("runs", lambda r: F.concat(r["start"], F.lit(","), r["length"], F.lit(","), r["period"], F.lit("\n")))
+    return (found.withColumn("best", best)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "best.*",
+                    F.expr("best.length * 1000 div best.period").alias("exponent_milli"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                    F.sha2("collapsed", 256).alias("collapsed_sha256")))
