@@ -141,6 +141,23 @@ def one_bar_per_key(bars: DataFrame) -> DataFrame:
         *CANDLE_KEY, *[F.col(f"_v.{c}").alias(c) for c in _VALUE_ORDER]).select(*CANDLE_COLUMNS)
 
 
+def new_bars(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """Incoming bars (one per key, already computed) whose key is not stored.
+
+    Only the days that the incoming bars fall on are searched: a stored table that is partitioned by
+    ``day`` is pruned to them, and any other skips the files and row groups outside their range.
+    """
+    days = [r[0] for r in incoming.select(F.to_date("end_period_ts")).distinct().collect()]
+    if "day" in stored.columns:
+        near = stored.where(F.col("day").isin(days))
+    else:
+        near = stored.where(F.to_date("end_period_ts").isin(days))
+        if days:
+            near = near.where(F.col("end_period_ts").between(F.lit(min(days)).cast("timestamp"),
+                                                             F.lit(max(days) + dt.timedelta(1)).cast("timestamp")))
+    return incoming.join(near.select(*CANDLE_KEY), CANDLE_KEY, "left_anti")
+
+
 def insert_new_candles(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Incoming bars (one per key) whose key is not stored: exactly the rows to append.
     Stored bars always win, so running again after the append yields nothing."""

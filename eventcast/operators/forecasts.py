@@ -3,9 +3,8 @@
 A *pair* is an eligible market at one horizon together with the price of the
 candle it was matched to. Eligible markets have a result, a close time and a
 candle sync stamp. Each market is expanded into one probe row per horizon by a
-generator (no join), and every probe is matched to candles by
-:func:`eventcast.operators.asof.asof_latest`, so one pass over the candles
-serves all horizons.
+generator (no join). :func:`latest_at_horizons` finds the candles of all
+horizons in one pass over them.
 
 Two matching modes:
 
@@ -26,14 +25,13 @@ is exact, so the mean does not depend on summation order or partitioning.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventcast.functions.times import minutes_before, whole_minutes_between
-from eventcast.operators.asof import asof_latest
-from eventcast.schemas import HORIZONS, PERIODS
+from eventcast.functions.times import MICROS_PER_MINUTE, minutes_before, whole_minutes_between
+from eventcast.schemas import HORIZONS
 
 MODES = ("latest", "usable")
 
@@ -68,39 +66,24 @@ def horizon_probes(markets: DataFrame, extra: Sequence[str] = (),
             .withColumn("cutoff", minutes_before(F.col("close_time"), F.col("minutes"))))
 
 
-def _pick_period(prefix: str) -> Column:
-    """The carried struct of the probe's own period."""
-    expr = None
-    for p in PERIODS:
-        val = F.col(f"{prefix}{p}")
-        expr = F.when(F.col("period") == p, val) if expr is None else expr.when(F.col("period") == p, val)
-    return expr
+def latest_at_horizons(markets: DataFrame, facts: DataFrame, order: Callable[[int], Column],
+                       value: Column) -> DataFrame:
+    """Per market and horizon, the fact of its ticker with the greatest order at or before the cutoff.
 
-
-def match_candles(probes: DataFrame, candles: DataFrame, mode: str = "latest") -> DataFrame:
-    """Probes with the matched candle's ``candle_end`` and ``price_close``; unmatched dropped."""
-    if mode not in MODES:
-        raise ValueError(f"mode must be one of {MODES}")
-    bar = F.struct(F.col("end_period_ts").alias("end"), F.col("price_close").alias("close"))
-    per = F.col("period_interval")
-    if mode == "latest":
-        carries = {"_any": (F.col("end_period_ts"), None)}
-        carries.update({f"_c{p}": (bar, per == p) for p in PERIODS})
-        prefix = "_c"
-    else:
-        carries = {f"_u{p}": (bar, (per == p) & F.col("price_close").isNotNull()) for p in PERIODS}
-        prefix = "_u"
-    matched = asof_latest(probes, candles.select("ticker", "period_interval", "end_period_ts",
-                                                 "price_close"),
-                          "ticker", F.col("cutoff"), F.col("end_period_ts"), carries)
-    m = matched.withColumn("_m", _pick_period(prefix))
-    keep = F.col("_m").isNotNull() & F.col("_m.close").isNotNull()
-    if mode == "latest":
-        keep = keep & (F.col("_m.end") == F.col("_any"))
-    return (m.where(keep)
-            .withColumn("candle_end", F.col("_m.end"))
-            .withColumn("price_close", F.col("_m.close"))
-            .drop("_m", *carries))
+    ``facts`` has ``ticker`` and ``_t`` (its time in microseconds); ``order`` gives a number for a
+    horizon's candle period, NULL for facts that don't count. One aggregate with a condition for
+    each horizon serves all of them: facts are read once, combined where they are read, and never
+    sorted. Returns ``ticker``, ``close_time``, ``_h``, ``_order`` and ``_value``.
+    """
+    scored = markets.select("ticker", "close_time").distinct()
+    close, picks = F.unix_micros("close_time"), []
+    for h, (_, minutes, period) in enumerate(HORIZONS):
+        rank = F.when(F.col("_t") <= close - minutes * MICROS_PER_MINUTE, order(period))
+        picks += [F.max(rank).alias(f"_o{h}"), F.max_by(value, rank).alias(f"_v{h}")]
+    found = facts.join(scored, "ticker").groupBy("ticker", "close_time").agg(*picks)
+    return found.select("ticker", "close_time", F.inline(F.array(*[
+        F.struct(F.lit(h).alias("_h"), F.col(f"_o{h}").alias("_order"), F.col(f"_v{h}").alias("_value"))
+        for h in range(len(HORIZONS))]))).where(F.col("_order").isNotNull())
 
 
 def forecast_pairs(markets: DataFrame, candles: DataFrame, mode: str = "latest",
@@ -108,13 +91,27 @@ def forecast_pairs(markets: DataFrame, candles: DataFrame, mode: str = "latest",
     """Counted pairs with ``interval``, ``_h`` (horizon order), ``ticker``,
     ``price_close``, ``forecast``, ``outcome``, ``volume``, ``open_interest``,
     ``candle_end``, ``age_minutes`` and any ``extra`` market columns."""
-    pairs = match_candles(horizon_probes(markets, extra), candles, mode)
+    if mode not in MODES:
+        raise ValueError(f"mode must be one of {MODES}")
+    # Twice the time, and one more for the horizon's own period: that one wins among bars of one end.
+    twice = F.col("_t") * 2
+    if mode == "latest":
+        def order(period: int) -> Column:
+            return twice + (F.col("period_interval") == period).cast("long")
+    else:
+        def order(period: int) -> Column:
+            return F.when((F.col("period_interval") == period) & F.col("price_close").isNotNull(), twice + 1)
+    bars = candles.select("ticker", "period_interval", "price_close", F.unix_micros("end_period_ts").alias("_t"))
+    found = (latest_at_horizons(eligible_markets(markets), bars, order, F.col("price_close"))
+             .where((F.col("_order") % 2 == 1) & F.col("_value").isNotNull()))
+    pairs = horizon_probes(markets, extra).join(found, ["ticker", "close_time", "_h"])
+    candle_end = F.timestamp_micros(F.expr("_order div 2"))
     return pairs.select(
-        "interval", "_h", "ticker", "price_close",
-        (F.col("price_close").cast("double") / F.lit(100.0)).alias("forecast"),
+        "interval", "_h", "ticker", F.col("_value").alias("price_close"),
+        (F.col("_value").cast("double") / F.lit(100.0)).alias("forecast"),
         F.col("outcome").cast("int").alias("outcome"),
-        "volume", "open_interest", "candle_end",
-        whole_minutes_between(F.col("candle_end"), F.col("cutoff")).alias("age_minutes"),
+        "volume", "open_interest", candle_end.alias("candle_end"),
+        whole_minutes_between(candle_end, F.col("cutoff")).alias("age_minutes"),
         *extra,
     )
 

@@ -1,4 +1,4 @@
-"""Liquidity from the ticker channel: quoted spreads, and top-of-book snapshots at close.
+"""Liquidity from the ticker channel: quoted spreads.
 
 The ticker channel carries the best yes bid and ask of every market. A market's
 liquidity is its median quoted spread (``yes_ask - yes_bid`` over quotes with
@@ -11,9 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventcast.functions.times import whole_minutes_between
 from eventcast.operators import forecasts as fc
-from eventcast.operators.asof import asof_latest
 from eventcast.sources.ticker_feed import ticker_quotes
 
 # Spread buckets in cents: (name, largest median spread in the bucket).
@@ -57,27 +55,3 @@ def brier_by_liquidity(markets: DataFrame, candles: DataFrame, messages: DataFra
             .withColumn("brier_score", F.col("_sse") / (F.col("n_markets") * F.lit(10000.0)))
             .orderBy(order, "_h")
             .select("liquidity", "interval", "brier_score", "n_markets", "mean_spread"))
-
-
-def orderbook_snapshot_features(markets: DataFrame, messages: DataFrame) -> DataFrame:
-    """Per market with a result and close time: the last top-of-book quote at or
-    before close (matched with the as-of join) beside volume, open interest and the
-    outcome it is meant to explain."""
-    probes = (markets.where(F.col("result").isNotNull() & F.col("close_time").isNotNull())
-              .select("ticker", "status", "close_time", "volume", "open_interest",
-                      fc.outcome_of(F.col("result")).alias("outcome")))
-    quotes = usable_quotes(messages).where(F.col("ts").isNotNull())
-    book = F.struct("ts", "yes_bid", "yes_ask", "price", "volume", "open_interest")
-    snap = asof_latest(probes, quotes.withColumnRenamed("market_ticker", "ticker"), "ticker",
-                       F.col("close_time"), F.col("ts"), {"_q": (book, None)},
-                       fact_order=[F.col("received_at"), F.col("conn_id"), F.col("seq")])
-    return snap.select(
-        "ticker", "status", "close_time", "volume", "open_interest", "outcome",
-        F.col("_q.ts").alias("quote_ts"),
-        whole_minutes_between(F.col("_q.ts"), F.col("close_time")).alias("quote_age_minutes"),
-        F.col("_q.yes_bid").alias("yes_bid"), F.col("_q.yes_ask").alias("yes_ask"),
-        (F.col("_q.yes_ask") - F.col("_q.yes_bid")).alias("spread"),
-        ((F.col("_q.yes_ask") + F.col("_q.yes_bid")) / F.lit(200.0)).alias("mid"),
-        F.col("_q.price").alias("last_price"),
-        F.col("_q.volume").alias("quote_volume"),
-        F.col("_q.open_interest").alias("quote_open_interest"))

@@ -40,13 +40,17 @@ def sync_lower_bound(sync_state: DataFrame, now: dt.datetime | Column) -> DataFr
     )
 
 
-def settled_filter(bound: Column) -> Column:
-    """Objects the sync accepts: settled or finalized, not a combo, volume not 0,
-    settled at or after ``bound`` (null and negative volumes pass for validation)."""
+def wanted_filter() -> Column:
+    """Objects of interest whenever they settled: settled or finalized, not a combo, volume
+    not 0 (null and negative volumes pass for validation)."""
     return (F.col("status").isin(*SYNC_STATUSES)
             & ~F.coalesce(F.col("is_mve"), F.lit(False))
-            & ~F.col("volume").eqNullSafe(0)
-            & (parse_instant(F.col("settlement_ts")) >= bound))
+            & ~F.col("volume").eqNullSafe(0))
+
+
+def settled_filter(bound: Column) -> Column:
+    """Objects the sync accepts: those of :func:`wanted_filter` that settled at or after ``bound``."""
+    return wanted_filter() & (parse_instant(F.col("settlement_ts")) >= bound)
 
 
 def settled_markets(objects: DataFrame, bound: dt.datetime | Column) -> DataFrame:
@@ -91,12 +95,58 @@ def upsert_markets(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     each join may broadcast the incoming side when it is small and the stored
     table is then read without a shuffle.
     """
-    chosen = newest_per_ticker(incoming)
+    return merge_markets(stored, newest_per_ticker(incoming))
+
+
+def merge_markets(stored: DataFrame, chosen: DataFrame) -> DataFrame:
+    """:func:`upsert_markets` with one row per incoming ticker; it is read twice, so write it first."""
     unchanged = stored.join(chosen.select("ticker"), "ticker", "left_anti")
     updated = chosen.join(stored.select("ticker", *KEPT_MARKET_COLUMNS), "ticker", "left")
     return unchanged.select(*MARKET_COLUMNS).unionByName(updated.select(*MARKET_COLUMNS))
 
 
+def sync_runs(fetched: DataFrame, candidates: DataFrame, sync_state: DataFrame) -> DataFrame:
+    """What each sync run accepts when all are applied in order of their first page.
+
+    ``fetched`` has ``run_id`` and ``fetched_at`` of all pages, ``candidates`` the valid objects with
+    their ``run_id`` that pass every test but the bound on ``settlement_ts``. A run's bound follows
+    from the last run before it that accepted anything. Returns a row for each run that accepts
+    something: ``run_id``, ``seq`` (its place in the order), ``bound`` and ``now`` (its last page).
+
+    There is one small row per run, and only these are taken in order.
+    """
+    overlap, first_lookback = (F.lit(h * 3_600_000_000) for h in (SYNC_OVERLAP_HOURS, FIRST_SYNC_LOOKBACK_HOURS))
+    newest = candidates.groupBy("run_id").agg(F.unix_micros(F.max("settlement_ts")).alias("newest"))
+    runs = (fetched.groupBy("run_id").agg(F.unix_micros(F.min("fetched_at")).alias("first"),
+                                          F.unix_micros(F.max("fetched_at")).alias("now"))
+            .join(newest, "run_id", "left").agg(F.sort_array(F.collect_list(F.struct("first", "run_id", "now", "newest"))).alias("runs")))
+    last = (sync_state.where(F.col("key") == SYNC_STATE_KEY).agg(F.unix_micros(F.max("updated")).alias("v")).select("v").scalar())
+
+    def follow(state: Column, run: Column) -> Column:
+        bound = F.coalesce(state["last"] - overlap, run["now"] - first_lookback)
+        accepts = F.coalesce(run["newest"] >= bound, F.lit(False))
+        entry = F.struct(run["run_id"].alias("run_id"), bound.alias("bound"), run["now"].alias("now"), accepts.alias("accepts"))
+        return F.struct(F.when(accepts, run["now"]).otherwise(state["last"]).alias("last"),
+                        F.concat(state["done"], F.array(entry)).alias("done"))
+
+    kind = "array<struct<run_id:bigint,bound:bigint,now:bigint,accepts:boolean>>"
+    start = F.struct(last.alias("last"), F.array().cast(kind).alias("done"))
+    return (runs.select(F.posexplode(F.aggregate("runs", start, follow)["done"]).alias("seq", "r")).where("r.accepts")
+            .select("r.run_id", "seq", F.timestamp_micros("r.bound").alias("bound"), F.timestamp_micros("r.now").alias("now")))
+
+
+def accepted_by_runs(candidates: DataFrame, runs: DataFrame) -> DataFrame:
+    """The candidates that their run accepts, with its ``seq``."""
+    return candidates.join(F.broadcast(runs), "run_id").where(F.col("settlement_ts") >= F.col("bound"))
+
+
+def newest_of_last_run(accepted: DataFrame) -> DataFrame:
+    """One row per ticker: its newest version in the last run that accepted any."""
+    order = F.struct("seq", F.col("updated_time").isNotNull(), "updated_time", "fetched_at", "page_no", "position", "page_id")
+    row = F.struct(*[F.col(c) for c in LANDED_MARKET_COLUMNS[1:]])
+    return accepted.groupBy("ticker").agg(F.max_by(row, order).alias("_row")).select("ticker", "_row.*")
+
+
 def market_status_summary(markets: DataFrame) -> DataFrame:
     """Market count per exact status text, largest first, ties by status."""
     return (markets.groupBy("status").agg(F.count(F.lit(1)).alias("n"))

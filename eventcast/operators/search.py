@@ -125,11 +125,11 @@ NESTED_MARKET_FIELDS = ["ticker", "status", "close_time", "result", "volume", "o
 def events_with_markets(events: DataFrame, markets: DataFrame, **filters) -> DataFrame:
     """Matching events with their stored markets nested, sorted by ticker; an event
     without markets has an empty array."""
-    nested = (markets.groupBy("event_ticker")
+    found = search_events(events, markets, **filters)
+    nested = (markets.join(found.select("event_ticker"), "event_ticker", "left_semi").groupBy("event_ticker")
               .agg(F.sort_array(F.collect_list(F.struct(*NESTED_MARKET_FIELDS))).alias("markets")))
     empty = F.array().cast(nested.schema["markets"].dataType)
-    return (search_events(events, markets, **filters).join(nested, "event_ticker", "left")
-            .withColumn("markets", F.coalesce(F.col("markets"), empty)))
+    return found.join(nested, "event_ticker", "left").withColumn("markets", F.coalesce(F.col("markets"), empty))
 
 
 def _tag_match(tags: Iterable[str] | None) -> list[Column]:

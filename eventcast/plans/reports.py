@@ -8,11 +8,15 @@ reach the Spark driver.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventcast.operators import calibration as cal
+from eventcast.operators import coherence as co
 from eventcast.operators import forecasts as fc
 from eventcast.operators import liquidity as lq
+from eventcast.operators import orderbook as ob
 from eventcast.operators import slices as sl
 from eventcast.operators import trades as tr
 from eventcast.plans.sqlparts import (DISTINCT_TRADES_CTE, LATEST_PAIRS_CTE, USABLE_PAIRS_CTE,
@@ -181,7 +185,91 @@ def brier_by_liquidity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lq.brier_by_liquidity(t.markets, t.candlesticks, t.ticker_messages)
 
 
+def event_price_coherence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether prices of an event's exclusive markets sum to one, per horizon."""
+    t = Tables(spark, tables_dir)
+    return co.event_price_coherence(t.markets, t.candlesticks, t.market_events)
+
+
+def horizon_accuracy_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much forecasts of the same markets improve between any two horizons."""
+    t = Tables(spark, tables_dir)
+    return co.horizon_accuracy_gain(t.markets, t.candlesticks)
+
+
+def taker_profit_by_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What takers earned at each price they paid."""
+    t = Tables(spark, tables_dir)
+    return co.taker_profit_by_price(t.trades, t.markets)
+
+
 def orderbook_snapshot_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top-of-book features at close beside each market's outcome."""
+    """Order-book features at each horizon before close, beside the outcome."""
     t = Tables(spark, tables_dir)
-    return lq.orderbook_snapshot_features(t.markets, t.ticker_messages)
+    return ob.orderbook_snapshot_features(t.markets, t.orderbook_snapshots)
+
+
+def orderbook_outcome_test(spark: SparkSession, tables_dir: str, split: dt.datetime = ob.SPLIT) -> DataFrame:
+    """Whether order books foretell outcomes better than prices, tested on later markets."""
+    t = Tables(spark, tables_dir)
+    return ob.orderbook_outcome_test(t.markets, ob.orderbook_snapshot_features(t.markets, t.orderbook_snapshots), split)
+
+
+EVENT_PRICE_COHERENCE_SQL = "WITH " + USABLE_PAIRS_CTE + """,
+sizes AS (
+  SELECT event_ticker, count(*) AS size FROM markets
+  WHERE event_ticker IN (SELECT event_ticker FROM market_events WHERE mutually_exclusive)
+  GROUP BY event_ticker HAVING count(*) >= 2
+),
+sums AS (SELECT event_ticker, interval, count(*) AS n, sum(price_close) / 100.0 AS s FROM pairs GROUP BY ALL),
+coherent AS (SELECT event_ticker, interval, s FROM sums JOIN sizes USING (event_ticker) WHERE n = size AND s > 0)
+SELECT interval, count(DISTINCT event_ticker) AS n_events, count(*) AS n_markets,
+       sum(price_close / 100.0) / count(DISTINCT event_ticker) AS mean_price_sum,
+       avg((price_close / 100.0 - outcome) ** 2) AS brier_raw,
+       avg((price_close / 100.0 / s - outcome) ** 2) AS brier_rescaled
+FROM pairs JOIN coherent USING (event_ticker, interval)
+GROUP BY interval, h ORDER BY h"""
+
+HORIZON_ACCURACY_GAIN_SQL = "WITH " + USABLE_PAIRS_CTE + """,
+errors AS (SELECT ticker, event_ticker, interval, h, (price_close / 100.0 - outcome) ** 2 AS e FROM pairs),
+compared AS (
+  SELECT f.event_ticker, f.h AS i, n.h AS j, f.interval AS far, n.interval AS near, f.e AS fe, n.e AS ne
+  FROM errors f JOIN errors n ON f.ticker = n.ticker AND f.h > n.h
+),
+gains AS (SELECT i, j, far, near, count(*) AS n_markets, count(DISTINCT event_ticker) AS n_events,
+                 avg(fe) AS brier_far, avg(ne) AS brier_near, avg(fe) - avg(ne) AS gain
+          FROM compared GROUP BY ALL),
+moves AS (SELECT i, j, event_ticker, sum(fe - ne - gain) AS d FROM compared JOIN gains USING (i, j) GROUP BY ALL)
+SELECT far, near, n_markets, n_events, brier_far, brier_near, gain,
+       CASE WHEN n_events > 1 THEN sqrt((SELECT sum(d * d) FROM moves m WHERE m.i = g.i AND m.j = g.j)) / n_markets END
+         AS std_error
+FROM gains g ORDER BY i, j"""
+
+TAKER_PROFIT_BY_PRICE_SQL = "WITH " + DISTINCT_TRADES_CTE + """,
+taken AS (
+  SELECT taker_side, CAST(CASE WHEN taker_side = 'yes' THEN price ELSE 100 - price END AS INTEGER) AS price_paid,
+         quantity, CASE WHEN taker_side = result THEN 100 ELSE 0 END AS payment
+  FROM trades1 JOIN markets USING (ticker)
+  WHERE price IS NOT NULL AND taker_side IN ('yes', 'no') AND result IN ('yes', 'no')
+)
+SELECT taker_side, price_paid, count(*) AS n_trades, sum(quantity) AS contracts,
+       sum(quantity * (payment - price_paid)) AS profit_cents,
+       sum(quantity * (payment - price_paid)) / nullif(sum(quantity) * price_paid, 0) AS return_rate
+FROM taken GROUP BY taker_side, price_paid"""
+
+ORDERBOOK_SNAPSHOT_FEATURES_SQL = "WITH " + probes_cte("") + """,
+bids AS (SELECT DISTINCT market_ticker AS ticker, ts, side, price, quantity FROM orderbook_snapshots
+         WHERE side IN ('yes', 'no') AND quantity > 0),
+books AS (
+  SELECT ticker, ts, max(price) FILTER (side = 'yes') AS yes_bid,
+         CAST(100 - max(price) FILTER (side = 'no') AS INTEGER) AS yes_ask,
+         coalesce(sum(quantity) FILTER (side = 'yes'), 0) AS yes_depth,
+         coalesce(sum(quantity) FILTER (side = 'no'), 0) AS no_depth
+  FROM bids GROUP BY ticker, ts
+),
+latest AS (SELECT p.ticker, p.interval, p.outcome, max(b.ts) AS ts
+           FROM probes p JOIN books b ON b.ticker = p.ticker AND b.ts <= p.cutoff GROUP BY ALL)
+SELECT interval, ticker, ts AS snapshot_ts, yes_bid, yes_ask, yes_ask - yes_bid AS spread,
+       (yes_bid + yes_ask) / 200.0 AS mid, yes_depth, no_depth,
+       (yes_depth - no_depth) / (yes_depth + no_depth) AS imbalance, outcome
+FROM latest JOIN books USING (ticker, ts)"""

@@ -6,8 +6,9 @@ Every filter is an optional keyword, and one left out does nothing. Key sets for
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventcast.operators import markets as mk
@@ -57,27 +58,30 @@ def search_landed_markets(spark: SparkSession, tables_dir: str, **filters) -> Da
         *LANDED_MARKET_COLUMNS, "is_mve")
 
 
-def _distinct_matching(trades: DataFrame, cond) -> DataFrame:
-    """Distinct trades matching ``cond``, judged on the kept copy of each trade.
+def _distinct_matching(trades: DataFrame, conditions: list[Column]) -> DataFrame:
+    """Distinct trades matching all ``conditions``, judged on the kept copy of each trade.
 
     Only trade ids with some matching copy are de-duplicated (a pruned scan and a
     semi-join), so a narrow search never shuffles the whole trade table.
     """
-    candidates = trades.where(cond).select("trade_id").distinct()
-    return distinct_trades(trades.join(candidates, "trade_id", "left_semi")).where(cond)
+    if not conditions:
+        return distinct_trades(trades)
+    matches = reduce(Column.__and__, conditions)
+    candidates = trades.where(matches).select("trade_id").distinct()
+    return distinct_trades(trades.join(candidates, "trade_id", "left_semi")).where(matches)
 
 
 def search_trades(spark: SparkSession, tables_dir: str, ticker: str | None = None,
                   min_ts: dt.datetime | None = None, max_ts: dt.datetime | None = None) -> DataFrame:
     """Distinct trades of a ticker within an inclusive time range."""
     trades = Tables(spark, tables_dir).trades
-    conds = F.lit(True)
+    conds = []
     if ticker is not None:
-        conds = conds & (F.col("ticker") == ticker)
+        conds.append(F.col("ticker") == ticker)
     if min_ts is not None:
-        conds = conds & (F.col("ts") >= mk.as_column(min_ts))
+        conds.append(F.col("ts") >= mk.as_column(min_ts))
     if max_ts is not None:
-        conds = conds & (F.col("ts") <= mk.as_column(max_ts))
+        conds.append(F.col("ts") <= mk.as_column(max_ts))
     return _distinct_matching(trades, conds)
 
 
@@ -140,13 +144,16 @@ def page_trades_after(spark: SparkSession, tables_dir: str, cursor: int | None =
                       limit: int = TRADE_PAGE_SIZE, ticker: str | None = None) -> DataFrame:
     """The next page of distinct trades after a cursor trade id, optionally of one ticker.
 
-    The cursor bounds the key itself, so it prunes rows before de-duplication."""
+    The page's ids are found first, and only their rows are read whole and de-duplicated. For one
+    ticker, ids with any copy of it are candidates, as the kept copy may name another.
+    """
     trades = Tables(spark, tables_dir).trades
     if cursor is not None:
         trades = trades.where(F.col("trade_id") > F.lit(cursor))
-    rows = (_distinct_matching(trades, F.col("ticker") == ticker) if ticker is not None
-            else distinct_trades(trades))
-    return se.page_after(rows, "trade_id", None, limit)
+    if ticker is not None:
+        return se.page_after(_distinct_matching(trades, [F.col("ticker") == ticker]), "trade_id", None, limit)
+    page = se.page_after(trades.select("trade_id").distinct(), "trade_id", None, limit)
+    return distinct_trades(trades.join(page, "trade_id", "left_semi")).orderBy("trade_id")
 
 
 def _ts(v: dt.datetime) -> str:

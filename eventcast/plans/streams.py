@@ -57,7 +57,7 @@ def sync_markets_stream(spark: SparkSession, tables_dir: str, out_dir: str | Non
     t = Tables(spark, tables_dir)
     sync.sync_markets_stream(landed_stream(spark, tables_dir, "market_pages"), out,
                              f"{out}/_checkpoint", t.markets, t.sync_state)
-    return sync.current_markets(spark, out, t.markets)
+    return sync.read_markets(spark, out, t.markets)
 
 
 def sync_candles_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

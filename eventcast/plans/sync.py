@@ -15,10 +15,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from eventcast.functions.times import latest_instant
+from eventcast.functions.times import latest_instant, parse_instant
 from eventcast.operators import candle_load as cl
 from eventcast.operators import markets as mk
 from eventcast.operators.search import fill_series_and_category
@@ -84,25 +84,33 @@ def upsert_markets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Tables(spark, run).markets
 
 
+def market_candidates(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid objects that a sync accepts if they settled late enough, and those with a bad field."""
+    objects = mp.parse_market_pages(pages).where(mk.wanted_filter())
+    rejected = mp.rejected_markets(objects.where(parse_instant("settlement_ts").isNotNull()))
+    return mp.normalize_markets(objects).where(F.col("settlement_ts").isNotNull()), rejected
+
+
 def run_market_sync(spark: SparkSession, stored: DataFrame, pages: DataFrame,
                     sync_state: DataFrame, now, run_dir: str) -> dict:
     """One market sync over ``pages``: quarantine, select, validate, upsert, then state.
 
-    Returns the paths written and ``n_incoming``. With no incoming rows nothing is
-    written and the stored markets and watermark stay as they are.
+    Pages are parsed once: the typed objects are written and counted in the same pass. Returns the
+    paths written and ``n_incoming``. With no incoming rows the stored markets and watermark stay
+    as they are.
     """
     write_snapshot(mp.page_quarantine(pages), f"{run_dir}/quarantine/pages.parquet")
-    selected = mk.settled_since_watermark(mp.parse_market_pages(pages), sync_state, now)
-    typed = mp.typed_market_objects(selected)
-    write_snapshot(typed.where(F.col("failed_field").isNotNull())
-                   .select("page_id", "position", "ticker", "failed_field"),
+    typed = mp.typed_market_objects(mk.settled_since_watermark(mp.parse_market_pages(pages), sync_state, now))
+    valid, counts = F.col("failed_field").isNull(), Observation()
+    write_snapshot(typed.observe(counts, F.count_if(valid).alias("n")), f"{run_dir}/objects.parquet")
+    typed = spark.read.parquet(f"{run_dir}/objects.parquet")
+    write_snapshot(typed.where(~valid).select("page_id", "position", "ticker", "failed_field"),
                    f"{run_dir}/quarantine/objects.parquet")
-    incoming = mp.normalize_markets(selected)
-    n_incoming = incoming.count()
+    n_incoming = counts.get["n"]
     out = {"n_incoming": n_incoming, "markets": None, "sync_state": None}
     if n_incoming == 0:
         return out
-    out["markets"] = write_snapshot(mk.upsert_markets(stored, incoming), f"{run_dir}/markets.parquet")
+    out["markets"] = write_snapshot(mk.upsert_markets(stored, typed.where(valid)), f"{run_dir}/markets.parquet")
     out["sync_state"] = write_snapshot(mk.next_sync_state(sync_state, n_incoming, now),
                                        f"{run_dir}/sync_state.parquet")
     out["status_summary"] = write_snapshot(

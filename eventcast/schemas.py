@@ -101,6 +101,8 @@ TRADE_COLUMNS = TRADES.fieldNames()
 
 TICKER_MESSAGES = _schema(("received_at", TS), ("conn_id", L), ("value", S))
 
+ORDERBOOK_SNAPSHOTS = _schema(("market_ticker", S), ("ts", TS), ("side", S), ("price", I), ("quantity", L))
+
 TABLES = {
     "markets": MARKETS,
     "candlesticks": CANDLESTICKS,
@@ -111,6 +113,7 @@ TABLES = {
     "candle_responses": CANDLE_RESPONSES,
     "trades": TRADES,
     "ticker_messages": TICKER_MESSAGES,
+    "orderbook_snapshots": ORDERBOOK_SNAPSHOTS,
 }
 
 # A market object inside a listing page, read with its times as text.

@@ -13,27 +13,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from eventcast.functions.json import items, json_object, string, whole
 from eventcast.schemas import REQUEST_CANDLE_CAP, REQUEST_TICKER_CAP
 
-CORRUPT = "_corrupt_record"
-# Values are read as text and cast one by one, so a badly typed one costs only itself.
-_PRICE = T.StructType([T.StructField(n, T.StringType()) for n in ("open", "high", "low", "close")])
-_CANDLE = T.StructType([
-    T.StructField("end_period_ts", T.StringType()),
-    T.StructField("volume", T.StringType()),
-    T.StructField("open_interest", T.StringType()),
-    T.StructField("price", _PRICE),
-])
-_MARKET = T.StructType([
-    T.StructField("market_ticker", T.StringType()),
-    T.StructField("candlesticks", T.ArrayType(_CANDLE)),
-])
-RESPONSE_BODY = T.StructType([
-    T.StructField("markets", T.ArrayType(_MARKET)),
-    T.StructField(CORRUPT, T.StringType()),
-])
+PRICES = ("open", "high", "low", "close")
 
 FLAT_COLUMNS = ["response_id", "ticker", "period_interval", "end_period_ts", "price_open",
                 "price_high", "price_low", "price_close", "volume", "open_interest"]
@@ -41,11 +25,8 @@ FLAT_COLUMNS = ["response_id", "ticker", "period_interval", "end_period_ts", "pr
 
 def parsed_responses(responses: DataFrame) -> DataFrame:
     """Responses with the parsed body in ``_j`` and ``ok`` = status 200 and parseable."""
-    parsed = responses.withColumn("_j", F.from_json(
-        "body", RESPONSE_BODY, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}))
-    ok = ((F.col("http_status") == 200) & F.col("_j").isNotNull()
-          & F.col(f"_j.{CORRUPT}").isNull())
-    return parsed.withColumn("ok", ok)
+    parsed = responses.withColumn("_j", json_object("body"))
+    return parsed.withColumn("ok", F.coalesce(F.col("http_status") == 200, F.lit(False)) & F.col("_j").isNotNull())
 
 
 def ok_responses(responses: DataFrame) -> DataFrame:
@@ -57,27 +38,27 @@ def response_quarantine(responses: DataFrame) -> DataFrame:
     return (parsed_responses(responses).where(~F.col("ok"))
             .select("response_id", "requested_at", "period_interval", "market_tickers",
                     "http_status",
-                    F.when(F.col("http_status") != 200, F.lit("http_status"))
-                    .otherwise(F.lit("unparseable_body")).alias("reason")))
+                    F.when(F.col("http_status") == 200, F.lit("unparseable_body"))
+                    .otherwise(F.lit("http_status")).alias("reason")))
 
 
 def flatten_candle_responses(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per bar of every successful response.
 
     ``ticker`` is the market entry's ``market_ticker`` as sent, ``period_interval``
-    comes from the response row and prices from ``price.open/high/low/close``
-    (absent keys, an empty price object and values of the wrong type give NULL). ``keep`` names extra
-    response columns to carry along.
+    comes from the response row and prices from ``price.open/high/low/close``.
+    Whatever is absent or of the wrong type gives NULL there and nowhere else.
+    ``keep`` names extra response columns to carry along.
     """
+    market, bar = F.col("_m"), F.col("_b")
     return (ok_responses(responses)
-            .select("response_id", "period_interval", *keep, F.inline("_j.markets"))
-            .select("response_id", "period_interval", *keep,
-                    F.col("market_ticker").alias("ticker"), F.inline("candlesticks"))
+            .select("response_id", "period_interval", *keep, F.explode(items(F.col("_j"), "$.markets")).alias("_m"))
+            .select("response_id", "period_interval", *keep, string(market, "$.market_ticker").alias("ticker"),
+                    F.explode(items(market, "$.candlesticks")).alias("_b"))
             .select("response_id", "ticker", "period_interval",
-                    F.timestamp_seconds(F.col("end_period_ts").try_cast("long")).alias("end_period_ts"),
-                    *[F.col(f"price.{n}").try_cast("int").alias(f"price_{n}")
-                      for n in _PRICE.fieldNames()],
-                    *[F.col(n).try_cast("long").alias(n) for n in ("volume", "open_interest")], *keep))
+                    F.timestamp_seconds(whole(bar, "$.end_period_ts", "long")).alias("end_period_ts"),
+                    *[whole(bar, f"$.price.{n}", "int").alias(f"price_{n}") for n in PRICES],
+                    *[whole(bar, f"$.{n}", "long").alias(n) for n in ("volume", "open_interest")], *keep))
 
 
 def ticker_list(col: Column) -> Column:
@@ -88,10 +69,8 @@ def ticker_list(col: Column) -> Column:
 def candle_request_overflow(responses: DataFrame) -> DataFrame:
     """Successful requests with their ticker and candle counts against the exchange caps."""
     n_candles = F.aggregate(
-        F.coalesce(F.col("_j.markets"), F.array().cast(T.ArrayType(_MARKET))),
-        F.lit(0).cast("long"),
-        lambda acc, m: acc + F.when(m["candlesticks"].isNull(), F.lit(0))
-        .otherwise(F.size(m["candlesticks"])).cast("long"))
+        F.coalesce(items(F.col("_j"), "$.markets"), F.array().cast("array<variant>")), F.lit(0).cast("long"),
+        lambda n, market: n + F.coalesce(F.array_size(items(market, "$.candlesticks")), F.lit(0)))
     return (ok_responses(responses)
             .select("response_id", "period_interval",
                     F.size(ticker_list(F.col("market_tickers"))).cast("int").alias("n_tickers"),

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventcast.schemas import TABLES
 
@@ -65,3 +67,20 @@ def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def read_if_any(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The dataset at ``path``, or no rows of ``schema`` while nothing has been written there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if is_missing(exc):
+            return spark.createDataFrame([], schema)
+        raise
+
+
+def newest_version(spark: SparkSession, path: str, version: str, otherwise: DataFrame) -> DataFrame:
+    """The rows of the last folder ``version=<number>`` under ``path``; ``otherwise`` while there is none."""
+    versions = read_if_any(spark, path, f"{version} long")
+    last = versions.agg(F.max(version)).first()[0]
+    return otherwise if last is None else versions.where(F.col(version) == last).select(*otherwise.columns)

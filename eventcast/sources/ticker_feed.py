@@ -4,29 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-CORRUPT = "_corrupt_record"
-# Values are read as text and cast one by one, so a badly typed one costs only itself.
-VALUE_TYPES = {"market_ticker": "string", "price": "int", "yes_bid": "int", "yes_ask": "int",
-               "volume": "long", "open_interest": "long", "ts": "long"}
-MESSAGE = T.StructType([
-    T.StructField("type", T.StringType()),
-    T.StructField("seq", T.StringType()),
-    T.StructField("msg", T.StructType([T.StructField(n, T.StringType()) for n in VALUE_TYPES])),
-    T.StructField(CORRUPT, T.StringType()),
-])
-QUOTE_COLUMNS = ["received_at", "conn_id", "seq", "market_ticker", "price", "yes_bid", "yes_ask",
-                 "volume", "open_interest", "ts"]
-
 
-def _parsed(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("_j", F.from_json(
-        "value", MESSAGE, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}))
+from eventcast.functions.json import json_object, string, whole
 
-
-def _ok():
-    return F.col("_j").isNotNull() & F.col(f"_j.{CORRUPT}").isNull()
+VALUE_TYPES = {"price": "int", "yes_bid": "int", "yes_ask": "int", "volume": "long", "open_interest": "long", "ts": "long"}
+QUOTE_COLUMNS = ["received_at", "conn_id", "seq", "market_ticker", "price", "yes_bid", "yes_ask",
+                 "volume", "open_interest", "ts"]
 
 
 def ticker_quotes(messages: DataFrame) -> DataFrame:
@@ -34,12 +17,14 @@ def ticker_quotes(messages: DataFrame) -> DataFrame:
 
     A value of the wrong type is NULL; the rest of its message stays.
     """
-    return (_parsed(messages).where(_ok() & (F.col("_j.type") == F.lit("ticker")))
-            .select("received_at", "conn_id", F.col("_j.seq").try_cast("long").alias("seq"),
-                    *[F.col(f"_j.msg.{c}").try_cast(kind).alias(c) for c, kind in VALUE_TYPES.items()])
+    message = F.col("_j")
+    return (messages.withColumn("_j", json_object("value")).where(string(message, "$.type") == F.lit("ticker"))
+            .select("received_at", "conn_id", whole(message, "$.seq", "long").alias("seq"),
+                    string(message, "$.msg.market_ticker").alias("market_ticker"),
+                    *[whole(message, f"$.msg.{c}", kind).alias(c) for c, kind in VALUE_TYPES.items()])
             .withColumn("ts", F.timestamp_seconds("ts")))
 
 
 def message_quarantine(messages: DataFrame) -> DataFrame:
     """Landed messages that are not valid JSON objects."""
-    return _parsed(messages).where(~_ok()).select("received_at", "conn_id", "value")
+    return messages.where(json_object("value").isNull()).select("received_at", "conn_id", "value")

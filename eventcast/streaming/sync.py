@@ -1,65 +1,28 @@
-"""Streaming market and candle syncs with a commit log, safe to stop, restart and replay.
+"""Streaming market and candle syncs: what each micro-batch adds is kept, and Spark keeps the progress.
 
-Both jobs process micro-batches with ``foreachBatch``. Every unit of work (a
-sync run of market pages, or a micro-batch of candle responses) writes its
-snapshots into a fresh attempt folder and then appends one row to the commit
-log ``<out>/log``. The next unit starts from the snapshots committed before it, so a crash
-between two writes leaves only an orphaned attempt folder that nothing reads.
+Every micro-batch writes to folders ``batch=<id>`` that a replay replaces, and reads only folders
+of earlier ones. Stopping, restarting or replaying at any point therefore changes nothing.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from eventcast.functions.times import latest_instant
 from eventcast.operators import candle_load as cl
-from eventcast.plans.sync import run_market_sync
-from eventcast.schemas import CANDLE_COLUMNS, CANDLE_KEY, CANDLESTICKS, MARKETS, SYNC_STATE
+from eventcast.operators import markets as mk
+from eventcast.plans.sync import market_candidates
+from eventcast.schemas import CANDLE_COLUMNS, CANDLE_KEY, MARKET_COLUMNS, SYNC_STATE_KEY
+from eventcast.sources import market_pages as mp
 from eventcast.sources.candle_responses import ok_responses, response_quarantine
-from eventcast.sources.tables import is_missing
+from eventcast.sources.tables import newest_version, read_if_any
 from eventcast.streaming.common import run_available
 
-LOG = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("unit", T.StringType()),
-    T.StructField("markets", T.StringType()), T.StructField("sync_state", T.StringType()),
-    T.StructField("candles", T.StringType()),
-])
-
-
-def read_log(spark: SparkSession, out_dir: str) -> list:
-    """Committed units in order (one small row each)."""
-    try:
-        rows = spark.read.schema(LOG).parquet(f"{out_dir}/log").collect()
-    except AnalysisException as error:
-        if not is_missing(error):
-            raise
-        return []
-    return sorted(rows, key=lambda r: r.seq)
-
-
-def _commit(spark: SparkSession, out_dir: str, seq: int, unit: str, markets=None,
-            sync_state=None, candles=None) -> Row:
-    row = [(seq, unit, markets, sync_state, candles)]
-    path = f"{out_dir}/log/seq={seq:012d}"
-    spark.createDataFrame(row, LOG).coalesce(1).write.mode("overwrite").parquet(path)
-    return Row(*LOG.fieldNames())(*row[0])
+STAMPS = "ticker string, candles_synced_at timestamp, batch long"
 
 
-def _latest(log: list, field: str):
-    for r in reversed(log):
-        if getattr(r, field):
-            return getattr(r, field)
-    return None
-
-
-def current_markets(spark: SparkSession, out_dir: str, base: DataFrame) -> DataFrame:
-    path = _latest(read_log(spark, out_dir), "markets")
-    return spark.read.schema(MARKETS).parquet(path) if path else base
+def _write(df: DataFrame, out_dir: str, table: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
+    df.write.mode("overwrite").partitionBy(*by).parquet(f"{out_dir}/{table}/batch={batch_id}")
 
 
 # --- markets ---------------------------------------------------------------------------
@@ -67,31 +30,28 @@ def current_markets(spark: SparkSession, out_dir: str, base: DataFrame) -> DataF
 
 def apply_page_batch(batch: DataFrame, batch_id: int, out_dir: str, base_markets: DataFrame,
                      base_state: DataFrame) -> None:
-    """Apply the sync runs whose pages are in the micro-batch, in order of their first page.
+    """Add a micro-batch of pages and write the markets as all runs so far leave them.
 
-    All landed pages are kept. If a page belongs to a run that was applied before, or to one
-    that came before such a run, the tables go back to their state before it, and it and all
-    later runs are applied again with every page landed so far. The result is that of one pass
-    over all pages, however they arrive; a replayed micro-batch repeats its own work.
+    The pages of a run may come in several micro-batches, late ones too: each run's bound and each
+    market's version are worked out from all candidates landed so far. These are kept as typed
+    rows, so no page is parsed twice.
     """
     spark = batch.sparkSession
-    batch.write.mode("overwrite").parquet(f"{out_dir}/pages/batch={batch_id}")
-    touched = {r.run_id for r in batch.select("run_id").distinct().collect()}
-    pages = spark.read.schema(batch.schema).parquet(f"{out_dir}/pages")
-    runs = [r.run_id for r in pages.groupBy("run_id").agg(F.min("fetched_at").alias("first"))
-            .orderBy("first", "run_id").collect()]
-    if not touched:
-        return
-    start = min(map(runs.index, touched))
-    log = read_log(spark, out_dir)[:start]
-    for seq, run in enumerate(runs[start:], start):
-        markets_path, state_path = _latest(log, "markets"), _latest(log, "sync_state")
-        markets = spark.read.schema(MARKETS).parquet(markets_path) if markets_path else base_markets
-        state = spark.read.schema(SYNC_STATE).parquet(state_path) if state_path else base_state
-        attempt = f"{out_dir}/runs/run={run}/attempt={uuid.uuid4().hex}"
-        of_run = pages.where(F.col("run_id") == run)
-        res = run_market_sync(spark, markets, of_run, state, latest_instant(of_run, "fetched_at"), attempt)
-        log.append(_commit(spark, out_dir, seq, f"run={run}", res["markets"], res["sync_state"]))
+    candidates, rejected = market_candidates(batch)
+    _write(mp.page_quarantine(batch), out_dir, "quarantine/pages", batch_id)
+    _write(rejected, out_dir, "quarantine/objects", batch_id)
+    _write(batch.select("run_id", "fetched_at"), out_dir, "fetched", batch_id)
+    _write(candidates, out_dir, "candidates", batch_id)
+    fetched, found = (spark.read.parquet(f"{out_dir}/{t}").where(F.col("batch") <= batch_id).drop("batch")
+                      for t in ("fetched", "candidates"))
+    accepted = mk.accepted_by_runs(found, mk.sync_runs(fetched, found, base_state).checkpoint())
+    last = accepted.groupBy("seq").agg(F.count("*").alias("n"), F.max("now").alias("now")).orderBy(F.desc("seq")).limit(1)
+    _write(mk.newest_of_last_run(accepted), out_dir, "chosen", batch_id)
+    chosen = spark.read.schema(base_markets.schema).parquet(f"{out_dir}/chosen/batch={batch_id}").drop(*MARKET_COLUMNS[15:])
+    _write(mk.merge_markets(base_markets, chosen), out_dir, "markets", batch_id)
+    state = last.select(F.lit(SYNC_STATE_KEY).alias("key"), F.col("n").cast("string").alias("value"), F.col("now").alias("updated"))
+    kept = base_state.join(state.select("key"), "key", "left_anti")
+    _write(kept.select("key", "value", "updated").unionByName(state), out_dir, "sync_state", batch_id)
 
 
 def sync_markets_stream(pages: DataFrame, out_dir: str, checkpoint_dir: str,
@@ -102,48 +62,39 @@ def sync_markets_stream(pages: DataFrame, out_dir: str, checkpoint_dir: str,
                   .option("checkpointLocation", checkpoint_dir))
 
 
-# --- candles ---------------------------------------------------------------------------
+def read_markets(spark: SparkSession, out_dir: str, base_markets: DataFrame) -> DataFrame:
+    """The markets as the last micro-batch left them."""
+    return newest_version(spark, f"{out_dir}/markets", "batch", base_markets)
 
 
-def _appended(spark: SparkSession, log: list) -> DataFrame | None:
-    paths = [r.candles for r in log if r.candles]
-    return spark.read.schema(CANDLESTICKS).parquet(*paths) if paths else None
+def read_sync_state(spark: SparkSession, out_dir: str, base_state: DataFrame) -> DataFrame:
+    return newest_version(spark, f"{out_dir}/sync_state", "batch", base_state)
+
+
+# --- candles ---------------------------------------------------------------------------
 
 
 def apply_response_batch(batch: DataFrame, batch_id: int, out_dir: str, base_candles: DataFrame,
-                         base_markets: DataFrame) -> None:
-    """Insert the micro-batch's new bar keys, then stamp markets whose request group
-    has landed all three periods (across all micro-batches so far)."""
+                         markets: DataFrame) -> None:
+    """Append the micro-batch's new bars, then stamp markets whose request is complete.
+
+    Bars are stored by day, so only the days that the new bars fall on are searched for their keys.
+    """
     spark = batch.sparkSession
-    log = read_log(spark, out_dir)
-    unit = f"batch={batch_id}"
-    if any(r.unit == unit for r in log):
-        return
-    attempt = f"{out_dir}/batches/{unit}/attempt={uuid.uuid4().hex}"
-    markets = current_markets(spark, out_dir, base_markets)
-    appended = _appended(spark, log)
-    stored = base_candles if appended is None else base_candles.unionByName(appended)
-    response_quarantine(batch).write.parquet(f"{attempt}/quarantine/responses")
-    cl.bad_bars(batch, markets).write.parquet(f"{attempt}/quarantine/bars")
-    bars = cl.valid_bars(batch, markets, keep=("requested_at",))
-    first = (bars.groupBy(*CANDLE_KEY)
-             .agg(F.min_by(F.struct(*[F.col(c) for c in CANDLE_COLUMNS[3:]]),
-                           F.struct("requested_at", "response_id")).alias("_v"))
-             .select(*CANDLE_KEY, "_v.*"))
-    new = first.join(stored.select(*CANDLE_KEY), CANDLE_KEY, "left_anti").select(*CANDLE_COLUMNS)
-    new.write.parquet(f"{attempt}/candlesticks")
-    ok_responses(batch).select("market_tickers", "period_interval").write.parquet(
-        f"{attempt}/responses")
-    seen_paths = [f"{attempt}/responses"] + [
-        r.candles.rsplit("/", 1)[0] + "/responses" for r in log if r.candles]
-    seen = spark.read.parquet(*seen_paths)
-    complete = (seen.where(F.col("period_interval").isin(1, 60, 1440)).groupBy("market_tickers")
-                .agg(F.count_distinct("period_interval").alias("n")).where("n = 3")
-                .select(F.explode(F.split("market_tickers", ",")).alias("ticker")).distinct())
-    now = latest_instant(batch, "requested_at")
-    cl.mark_synced(markets, complete, now).write.parquet(f"{attempt}/markets")
-    _commit(spark, out_dir, len(log), unit, markets=f"{attempt}/markets",
-            candles=f"{attempt}/candlesticks")
+    _write(response_quarantine(batch), out_dir, "quarantine/responses", batch_id)
+    _write(cl.bad_bars(batch, markets), out_dir, "quarantine/bars", batch_id)
+    first = (cl.valid_bars(batch, markets, keep=("requested_at",)).groupBy(*CANDLE_KEY)
+             .agg(F.min_by(F.struct(*CANDLE_COLUMNS[3:]), F.struct("requested_at", "response_id")).alias("_v"))
+             .select(*CANDLE_KEY, "_v.*").checkpoint())
+    earlier = appended_candles(spark, out_dir, base_candles).where(F.col("batch") < batch_id)
+    new = cl.new_bars(cl.new_bars(first, base_candles), earlier)
+    _write(new.withColumn("day", F.to_date("end_period_ts")), out_dir, "candlesticks", batch_id, by=("day",))
+    asked = ok_responses(batch).select("market_tickers", "period_interval", "requested_at")
+    _write(asked, out_dir, "answered", batch_id)
+    answered = spark.read.parquet(f"{out_dir}/answered").where(F.col("batch") <= batch_id)
+    groups = answered.join(asked.select("market_tickers").distinct(), "market_tickers", "left_semi")
+    now = groups.agg(F.max("requested_at").alias("v")).select("v").scalar()
+    _write(cl.complete_tickers_of(groups).select("ticker", now.alias("candles_synced_at")), out_dir, "stamps", batch_id)
 
 
 def sync_candles_stream(responses: DataFrame, out_dir: str, checkpoint_dir: str,
@@ -155,7 +106,20 @@ def sync_candles_stream(responses: DataFrame, out_dir: str, checkpoint_dir: str,
                   .option("checkpointLocation", checkpoint_dir))
 
 
+def appended_candles(spark: SparkSession, out_dir: str, base_candles: DataFrame) -> DataFrame:
+    """Bars of all micro-batches, with their ``day`` and ``batch``."""
+    schema = base_candles.withColumns({"day": F.to_date("end_period_ts"), "batch": F.lit(0)}).schema
+    return read_if_any(spark, f"{out_dir}/candlesticks", schema)
+
+
 def read_candles(spark: SparkSession, out_dir: str, base_candles: DataFrame) -> DataFrame:
-    """Stored bars plus every committed micro-batch's appended bars."""
-    appended = _appended(spark, read_log(spark, out_dir))
-    return base_candles if appended is None else base_candles.unionByName(appended)
+    """Stored bars plus those of every micro-batch."""
+    return base_candles.unionByName(appended_candles(spark, out_dir, base_candles).select(*base_candles.columns))
+
+
+def read_stamped_markets(spark: SparkSession, out_dir: str, base_markets: DataFrame) -> DataFrame:
+    """The markets with the latest time at which their candles were loaded."""
+    stamps = (read_if_any(spark, f"{out_dir}/stamps", STAMPS).groupBy("ticker")
+              .agg(F.max("candles_synced_at").alias("stamp")))
+    synced = F.coalesce("stamp", "candles_synced_at")
+    return base_markets.join(stamps, "ticker", "left").withColumn("candles_synced_at", synced).select(*MARKET_COLUMNS)

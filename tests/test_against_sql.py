@@ -29,6 +29,10 @@ PAIRS = [
     (reports.brier_by_volume_bucket, reports.BRIER_BY_VOLUME_BUCKET_SQL, True),
     (reports.calibration_by_horizon, reports.CALIBRATION_BY_HORIZON_SQL, True),
     (reports.brier_from_trades, reports.BRIER_FROM_TRADES_SQL, True),
+    (reports.event_price_coherence, reports.EVENT_PRICE_COHERENCE_SQL, True),
+    (reports.horizon_accuracy_gain, reports.HORIZON_ACCURACY_GAIN_SQL, True),
+    (reports.taker_profit_by_price, reports.TAKER_PROFIT_BY_PRICE_SQL, False),
+    (reports.orderbook_snapshot_features, reports.ORDERBOOK_SNAPSHOT_FEATURES_SQL, False),
     (market_data.candles_in_range, market_data.CANDLES_IN_RANGE_SQL, False),
     (market_data.candles_in_range_with_prior, market_data.CANDLES_IN_RANGE_WITH_PRIOR_SQL, False),
     (market_data.trade_ohlc_bars, market_data.TRADE_OHLC_BARS_SQL, False),

@@ -28,6 +28,12 @@ def test_reports_use_no_python_and_no_cartesian_product(spark, plan):
 
 
 def test_narrow_searches_push_filters_into_the_scan(spark):
-    text = plan_text(search.search_markets(spark, os.path.join(data_root(), "sf0.01")))
+    text = plan_text(search.search_markets(spark, os.path.join(data_root(), "sf0.01"), **search.MARKET_REQUEST))
     assert "EqualTo(status,finalized)" in text
     assert "GreaterThanOrEqual(close_time" in text
+
+
+def test_reports_read_the_candles_once(spark):
+    for plan in (reports.brier_by_horizon, reports.brier_by_horizon_usable):
+        text = plan_text(plan(spark, os.path.join(data_root(), "sf0.01")))
+        assert text.count("candlesticks.parquet") == 1 and "Window" not in text

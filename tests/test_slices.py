@@ -54,6 +54,6 @@ def test_streaming_market_sync_equals_one_sync_per_run(spark):
                               t.markets, t.sync_state)
     ssync.sync_markets_stream(landed_stream(spark, root, "market_pages"), out, f"{out}/_ck",
                               t.markets, t.sync_state)
-    got = ssync.current_markets(spark, out, t.markets)
+    got = ssync.read_markets(spark, out, t.markets)
     assert sorted(got.collect()) == sorted(markets.collect())
-    assert len(ssync.read_log(spark, out)) == len(runs)
+    assert sorted(ssync.read_sync_state(spark, out, t.sync_state).collect()) == sorted(state.collect())
