@@ -89,9 +89,14 @@ def valid_bars(responses: DataFrame, markets: DataFrame, keep: tuple[str, ...] =
         "_orphan", "_null_required")
 
 
-def bad_bars(responses: DataFrame, markets: DataFrame) -> DataFrame:
+def complete_bars(bars: DataFrame) -> DataFrame:
+    """Bars with all required values."""
+    return bars.where(F.col("end_period_ts").isNotNull() & F.col("volume").isNotNull() & F.col("open_interest").isNotNull())
+
+
+def bad_bars(responses: DataFrame, markets: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Incoming bars that break a table rule, each with its reason."""
-    flagged = _bar_flags(flatten_candle_responses(responses), markets)
+    flagged = _bar_flags(flatten_candle_responses(responses, keep), markets)
     return (flagged.where(F.col("_orphan") | F.col("_null_required"))
             .withColumn("reason", F.when(F.col("_orphan"), F.lit("orphan"))
                         .otherwise(F.lit("null_required")))

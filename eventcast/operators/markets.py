@@ -120,7 +120,7 @@ def sync_runs(fetched: DataFrame, candidates: DataFrame, sync_state: DataFrame)
     runs = (fetched.groupBy("run_id").agg(F.unix_micros(F.min("fetched_at")).alias("first"),
                                           F.unix_micros(F.max("fetched_at")).alias("now"))
             .join(newest, "run_id", "left").agg(F.sort_array(F.collect_list(F.struct("first", "run_id", "now", "newest"))).alias("runs")))
-    last = (sync_state.where(F.col("key") == SYNC_STATE_KEY).agg(F.unix_micros(F.max("updated")).alias("v")).select("v").scalar())
+    last = sync_state.where(F.col("key") == SYNC_STATE_KEY).agg(F.unix_micros(F.max("updated"))).first()[0]
 
     def follow(state: Column, run: Column) -> Column:
         bound = F.coalesce(state["last"] - overlap, run["now"] - first_lookback)
@@ -130,7 +130,7 @@ def sync_runs(fetched: DataFrame, candidates: DataFrame, sync_state: DataFrame)
                         F.concat(state["done"], F.array(entry)).alias("done"))
 
     kind = "array<struct<run_id:bigint,bound:bigint,now:bigint,accepts:boolean>>"
-    start = F.struct(last.alias("last"), F.array().cast(kind).alias("done"))
+    start = F.struct(F.lit(last).cast("long").alias("last"), F.array().cast(kind).alias("done"))
     return (runs.select(F.posexplode(F.aggregate("runs", start, follow)["done"]).alias("seq", "r")).where("r.accepts")
             .select("r.run_id", "seq", F.timestamp_micros("r.bound").alias("bound"), F.timestamp_micros("r.now").alias("now")))
 

@@ -30,9 +30,14 @@ def trade_ohlc_bars(trades: DataFrame, periods=PERIODS) -> DataFrame:
     high and low the extreme prices (all NULL when no trade in the bar has a
     price); volume sums the quantity of all the bar's trades.
     """
+    return bars_of(distinct_trades(trades), periods)
+
+
+def bars_of(trades: DataFrame, periods=PERIODS) -> DataFrame:
+    """:func:`trade_ohlc_bars` of trades that are distinct already."""
     per = F.array(*[F.lit(p) for p in periods])
     order = F.when(F.col("price").isNotNull(), F.struct("ts", "trade_id"))
-    return (distinct_trades(trades)
+    return (trades
             .select("ticker", "ts", "trade_id", "price", "quantity",
                     F.explode(per).alias("period_interval"))
             .withColumn("end_period_ts", bar_end(F.col("ts"), F.col("period_interval")))

@@ -9,6 +9,7 @@ micro-batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventcast.plans.market_data import TRADE_OHLC_BARS_SQL
 from eventcast.plans.sqlparts import DISTINCT_TRADES_CTE, FLAT_BARS_CTE
@@ -16,7 +17,7 @@ from eventcast.session import new_run_dir
 from eventcast.sources.tables import Tables
 from eventcast.sources.ticker_feed import QUOTE_COLUMNS
 from eventcast.streaming import quotes, sync, trades
-from eventcast.streaming.common import landed_stream
+from eventcast.streaming.common import fold_updates, landed_stream
 
 
 def ingest_ticker_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -51,6 +52,25 @@ def trade_bars_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
     return trades.read_bars(spark, f"{out}/table")
 
 
+def compact_update_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Latest quotes and trade bars, each folded into one snapshot with a single row per key.
+
+    Both streams first take in what has landed, part by part where it landed in several files. Run
+    again with the same ``out_dir``, they go on where they stopped.
+    """
+    out = out_dir or new_run_dir(spark, "compact_update_log")
+    feed, landed = (landed_stream(spark, tables_dir, name, 1) for name in ("ticker_messages", "trades"))
+    quotes.latest_quotes_stream(feed, f"{out}/quotes", f"{out}/_checkpoints/quotes")
+    trades.trade_bars_stream(landed, f"{out}/bars", f"{out}/_checkpoints/bars")
+    fold_updates(spark, f"{out}/quotes", ["market_ticker"], quotes.LATEST_SCHEMA)
+    fold_updates(spark, f"{out}/bars", trades.BAR_KEY, trades.BAR_SCHEMA)
+    latest = quotes.read_latest_quotes(spark, f"{out}/quotes").withColumn("table_name", F.lit("latest_quotes"))
+    bars = trades.read_bars(spark, f"{out}/bars").withColumnRenamed("ticker", "market_ticker")
+    return (latest.unionByName(bars.withColumn("table_name", F.lit("trade_bars")), allowMissingColumns=True)
+            .select("table_name", "market_ticker", "period_interval", "end_period_ts", *quotes.LATEST_COLUMNS[1:],
+                    *[f"price_{p}" for p in ("open", "high", "low", "close")], "n_trades"))
+
+
 def sync_markets_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Market sync applied once per landed sync run; returns the final markets table."""
     out = out_dir or new_run_dir(spark, "sync_markets_stream")
@@ -88,6 +108,17 @@ SELECT market_ticker, ts, price, yes_bid, yes_ask, volume, open_interest, receiv
                                ORDER BY ts DESC NULLS LAST, received_at, conn_id, seq) AS rn
   FROM q) WHERE rn = 1"""
 
+COMPACT_UPDATE_LOG_SQL = f"""
+SELECT 'latest_quotes' AS table_name, market_ticker, CAST(NULL AS INTEGER) AS period_interval,
+       CAST(NULL AS TIMESTAMP) AS end_period_ts, ts, price, yes_bid, yes_ask, volume, open_interest, received_at,
+       CAST(NULL AS INTEGER) AS price_open, CAST(NULL AS INTEGER) AS price_high, CAST(NULL AS INTEGER) AS price_low,
+       CAST(NULL AS INTEGER) AS price_close, CAST(NULL AS BIGINT) AS n_trades
+FROM ({LATEST_QUOTES_STREAM_SQL})
+UNION ALL
+SELECT 'trade_bars', ticker, period_interval, end_period_ts, NULL, NULL, NULL, NULL, volume, NULL, NULL,
+       price_open, price_high, price_low, price_close, n_trades
+FROM ({TRADE_OHLC_BARS_SQL})"""
+
 INGEST_TRADES_STREAM_SQL = "WITH " + DISTINCT_TRADES_CTE + "\nSELECT * FROM trades1"
 
 TRADE_BARS_STREAM_SQL = TRADE_OHLC_BARS_SQL

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventcast.schemas import TABLES
-from eventcast.sources.tables import is_missing, table_path
+from eventcast.sources.tables import read_if_any, table_path
 
 
 def landed_stream(spark: SparkSession, tables_dir: str, name: str,
@@ -34,21 +35,46 @@ def write_update_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
     batch.write.mode("overwrite").parquet(f"{table_dir}/updates/batch={batch_id}")
 
 
+FOLDS = "batch long, snapshot string"
+
+
+def _last_fold(spark: SparkSession, table_dir: str) -> tuple[int, str | None]:
+    """The last micro-batch that was folded, and the snapshot that holds all up to it."""
+    last = read_if_any(spark, f"{table_dir}/folds", FOLDS).orderBy(F.desc("batch")).select("batch", "snapshot").first()
+    return tuple(last) if last else (-1, None)
+
+
 def read_update_log(spark: SparkSession, table_dir: str, key: Sequence[str],
                     schema) -> DataFrame:
-    """The keyed table: per key the row from the newest micro-batch that wrote it."""
-    try:
-        log = spark.read.parquet(f"{table_dir}/updates")
-    except AnalysisException as error:
-        if not is_missing(error):
-            raise
-        return spark.createDataFrame([], schema)
+    """The keyed table: per key the row from the newest micro-batch that wrote it.
+
+    Reads the last snapshot of :func:`fold_updates` and only the updates since.
+    """
     cols = [f.name for f in schema.fields]
+    folded, snapshot = _last_fold(spark, table_dir)
+    log = read_if_any(spark, f"{table_dir}/updates", T.StructType([*schema.fields, T.StructField("batch", T.LongType())])).where(F.col("batch") > folded)
+    log = log.select(*cols, F.col("batch").cast("long").alias("batch"))
+    if snapshot:
+        log = log.unionByName(spark.read.schema(schema).parquet(snapshot).select(*cols, F.lit(folded).cast("long").alias("batch")))
     return (log.groupBy(*key)
             .agg(F.max_by(F.struct(*[F.col(c) for c in cols if c not in key]), F.col("batch")).alias("_r"))
             .select(*key, "_r.*").select(*cols))
 
 
+def fold_updates(spark: SparkSession, table_dir: str, key: Sequence[str], schema) -> None:
+    """Fold all updates so far into one snapshot with a single row per key.
+
+    The snapshot counts only once a row that names it is written last. After a crash before that,
+    reads go on with the old snapshot and the same updates. Later micro-batches need not wait.
+    """
+    last = read_if_any(spark, f"{table_dir}/updates", "batch long").agg(F.max("batch")).first()[0]
+    if last is None or last <= _last_fold(spark, table_dir)[0]:
+        return
+    snapshot = f"{table_dir}/snapshots/{uuid.uuid4().hex}"
+    read_update_log(spark, table_dir, key, schema).write.parquet(snapshot)
+    spark.createDataFrame([(last, snapshot)], FOLDS).coalesce(1).write.mode("append").parquet(f"{table_dir}/folds")
+
+
 def run_available(writer) -> None:
     """Process everything landed so far, then stop."""
     query = writer.trigger(availableNow=True).start()

@@ -6,6 +6,8 @@ of earlier ones. Stopping, restarting or replaying at any point therefore change
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from eventcast.operators import markets as mk
 from eventcast.plans.sync import market_candidates
 from eventcast.schemas import CANDLE_COLUMNS, CANDLE_KEY, MARKET_COLUMNS, SYNC_STATE_KEY
 from eventcast.sources import market_pages as mp
-from eventcast.sources.candle_responses import ok_responses, response_quarantine
+from eventcast.sources.candle_responses import parsed_responses, response_quarantine
 from eventcast.sources.tables import newest_version, read_if_any
 from eventcast.streaming.common import run_available
 
@@ -40,7 +42,7 @@ def apply_page_batch(batch: DataFrame, batch_id: int, out_dir: str, base_markets
     candidates, rejected = market_candidates(batch)
     _write(mp.page_quarantine(batch), out_dir, "quarantine/pages", batch_id)
     _write(rejected, out_dir, "quarantine/objects", batch_id)
-    _write(batch.select("run_id", "fetched_at"), out_dir, "fetched", batch_id)
+    _write(batch.select("page_id", "run_id", "fetched_at"), out_dir, "fetched", batch_id)
     _write(candidates, out_dir, "candidates", batch_id)
     fetched, found = (spark.read.parquet(f"{out_dir}/{t}").where(F.col("batch") <= batch_id).drop("batch")
                       for t in ("fetched", "candidates"))
@@ -74,27 +76,39 @@ def read_sync_state(spark: SparkSession, out_dir: str, base_state: DataFrame) ->
 # --- candles ---------------------------------------------------------------------------
 
 
-def apply_response_batch(batch: DataFrame, batch_id: int, out_dir: str, base_candles: DataFrame,
-                         markets: DataFrame) -> None:
+def first_requested(bars: DataFrame) -> DataFrame:
+    """Per key the bar of the earliest request."""
+    return (bars.groupBy(*CANDLE_KEY)
+            .agg(F.min_by(F.struct(*CANDLE_COLUMNS[3:]), F.struct("requested_at", "response_id")).alias("_v"))
+            .select(*CANDLE_KEY, "_v.*"))
+
+
+def apply_response_batch(batch: DataFrame, batch_id: int, out_dir: str, base_candles: DataFrame, markets: DataFrame,
+                         choose: Callable[[DataFrame], DataFrame] = first_requested) -> None:
     """Append the micro-batch's new bars, then stamp markets whose request is complete.
 
     Bars are stored by day, so only the days that the new bars fall on are searched for their keys.
+    Bars that were set aside because their market was unknown are tried again. ``choose`` picks one
+    of several new bars with the same key.
     """
     spark = batch.sparkSession
     _write(response_quarantine(batch), out_dir, "quarantine/responses", batch_id)
-    _write(cl.bad_bars(batch, markets), out_dir, "quarantine/bars", batch_id)
-    first = (cl.valid_bars(batch, markets, keep=("requested_at",)).groupBy(*CANDLE_KEY)
-             .agg(F.min_by(F.struct(*CANDLE_COLUMNS[3:]), F.struct("requested_at", "response_id")).alias("_v"))
-             .select(*CANDLE_KEY, "_v.*").checkpoint())
+    _write(cl.bad_bars(batch, markets, keep=("requested_at",)), out_dir, "quarantine/bars", batch_id)
+    bars = cl.valid_bars(batch, markets, keep=("requested_at",))
+    waiting = spark.read.parquet(f"{out_dir}/quarantine/bars").where(
+        (F.col("batch") < batch_id) & (F.col("reason") == "orphan")).select(*bars.columns)
+    bars = bars.unionByName(cl.complete_bars(waiting).join(markets.select("ticker"), "ticker", "left_semi"))
     earlier = appended_candles(spark, out_dir, base_candles).where(F.col("batch") < batch_id)
-    new = cl.new_bars(cl.new_bars(first, base_candles), earlier)
-    _write(new.withColumn("day", F.to_date("end_period_ts")), out_dir, "candlesticks", batch_id, by=("day",))
-    asked = ok_responses(batch).select("market_tickers", "period_interval", "requested_at")
-    _write(asked, out_dir, "answered", batch_id)
-    answered = spark.read.parquet(f"{out_dir}/answered").where(F.col("batch") <= batch_id)
-    groups = answered.join(asked.select("market_tickers").distinct(), "market_tickers", "left_semi")
+    new = cl.new_bars(cl.new_bars(choose(bars).checkpoint(), base_candles), earlier).select(*CANDLE_COLUMNS)
+    # Dealt out by day for the write, in parts of even size.
+    _write(new.withColumn("day", F.to_date("end_period_ts")).hint("rebalance", "day"), out_dir, "candlesticks", batch_id, by=("day",))
+    answers = parsed_responses(batch).select("response_id", "market_tickers", "period_interval", "requested_at", "ok")
+    known = read_if_any(spark, f"{out_dir}/answers", answers.withColumn("batch", F.lit(0)).schema)
+    groups = (known.where(F.col("batch") < batch_id).drop("batch")
+              .join(answers.select("market_tickers").distinct(), "market_tickers", "left_semi").unionByName(answers).where("ok"))
     now = groups.agg(F.max("requested_at").alias("v")).select("v").scalar()
     _write(cl.complete_tickers_of(groups).select("ticker", now.alias("candles_synced_at")), out_dir, "stamps", batch_id)
+    _write(answers, out_dir, "answers", batch_id)
 
 
 def sync_candles_stream(responses: DataFrame, out_dir: str, checkpoint_dir: str,

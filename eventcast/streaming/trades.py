@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventcast.functions.times import bar_end
-from eventcast.operators.trades import distinct_trades
+from eventcast.operators.trades import bars_of, distinct_trades
 from eventcast.schemas import PERIODS, TRADES
-from eventcast.sources.tables import is_missing
+from eventcast.sources.tables import is_missing, read_if_any
 from eventcast.streaming.common import read_update_log, run_available, write_update_batch
 
 BAR_KEY = ["ticker", "period_interval", "end_period_ts"]
@@ -51,24 +51,51 @@ def read_trade_table(spark: SparkSession, table_dir: str) -> DataFrame:
         return spark.createDataFrame([], TRADES)
 
 
-def streaming_bars(trades: DataFrame) -> DataFrame:
-    """Bars as a streaming aggregate; trade ids are de-duplicated in the state store."""
-    order = F.when(F.col("price").isNotNull(), F.struct("ts", "trade_id"))
-    return (trades.dropDuplicates(["trade_id"])
-            .select("ticker", "ts", "trade_id", "price", "quantity",
-                    F.explode(F.array(*[F.lit(p) for p in PERIODS])).alias("period_interval"))
-            .withColumn("end_period_ts", bar_end(F.col("ts"), F.col("period_interval")))
-            .groupBy(*BAR_KEY)
-            .agg(F.min_by("price", order).alias("price_open"), F.max("price").alias("price_high"),
-                 F.min("price").alias("price_low"), F.max_by("price", order).alias("price_close"),
-                 F.sum("quantity").alias("volume"), F.count(F.lit(1)).alias("n_trades")))
+COPY = ["trade_id", "landed_at", "ticker", "ts", "price", "quantity", "taker_side"]
+LOG = T.StructType([*[TRADES[c] for c in COPY], T.StructField("counts", T.IntegerType()),
+                    T.StructField("day", T.DateType()), T.StructField("batch", T.LongType())])
+
+
+def _of_bars(trades: DataFrame) -> DataFrame:
+    """Each trade's bar keys."""
+    return (trades.select("ticker", F.explode(F.array(*[F.lit(p) for p in PERIODS])).alias("period_interval"), "ts")
+            .select("ticker", "period_interval", bar_end(F.col("ts"), F.col("period_interval")).alias("end_period_ts")).distinct())
+
+
+def update_bars(batch: DataFrame, batch_id: int, table_dir: str) -> None:
+    """Work out anew every bar that a micro-batch changes, and write it to the update log.
+
+    Of several copies of a trade the earliest landed counts, in whatever order they come. The trade
+    log therefore holds what each micro-batch added and, when an earlier copy turns up late, what it
+    took back (``counts`` -1). It is stored by day; bars lie within a day, so only the days of
+    changed trades are read for them.
+    """
+    spark = batch.sparkSession
+    log = read_if_any(spark, f"{table_dir}/trades", LOG).where(F.col("batch") < batch_id)
+    copies = distinct_trades(batch).select(*COPY)
+    known = (log.join(copies.select("trade_id"), "trade_id", "left_semi").groupBy(*COPY).agg(F.sum("counts").alias("n"))
+             .where("n > 0").select("trade_id", F.struct(*COPY[1:]).alias("old")))
+    both = copies.select("trade_id", F.struct(*COPY[1:]).alias("new")).join(known, "trade_id", "left")
+    changes = both.where(F.col("old").isNull() | (F.col("new") < F.col("old"))).select("trade_id", F.explode(F.array(
+        F.struct(F.col("new").alias("t"), F.lit(1).alias("counts")), F.struct(F.col("old").alias("t"), F.lit(-1).alias("counts")))).alias("c"))
+    day = F.to_date(F.timestamp_micros(F.unix_micros(bar_end(F.col("ts"), 1440)) - 1))
+    (changes.where("c.t is not null").select("trade_id", "c.t.*", "c.counts").withColumn("day", day)
+     .hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{table_dir}/trades/batch={batch_id}"))
+    # With the schema given, a micro-batch that changed nothing reads as no rows.
+    log = spark.read.schema(LOG).parquet(f"{table_dir}/trades").where(F.col("batch") <= batch_id)
+    changed = log.where(F.col("batch") == batch_id)
+    days = [r[0] for r in changed.select("day").distinct().collect()]
+    touched = _of_bars(changed)
+    current = (log.where(F.col("day").isin(days)).join(changed.select("ticker", "day").distinct(), ["ticker", "day"], "left_semi")
+               .groupBy(*COPY).agg(F.sum("counts").alias("n")).where("n > 0").select(*COPY))
+    bars = touched.join(bars_of(current), BAR_KEY, "left").withColumn("n_trades", F.coalesce("n_trades", F.lit(0)))
+    write_update_batch(bars, batch_id, table_dir)
 
 
 def trade_bars_stream(trades: DataFrame, table_dir: str, checkpoint_dir: str) -> None:
-    """Keep OHLC bars current: late trades update their bar in the state store and
-    the changed bars of each micro-batch go to the update log of ``table_dir``."""
-    run_available(streaming_bars(trades).writeStream.outputMode("update")
-                  .foreachBatch(lambda df, bid: write_update_batch(df, bid, table_dir))
+    """Keep OHLC bars current: each micro-batch writes the bars it changed to the update log."""
+    run_available(trades.writeStream
+                  .foreachBatch(lambda df, bid: update_bars(df, bid, table_dir))
                   .option("checkpointLocation", checkpoint_dir))
 
 
@@ -81,5 +108,5 @@ BAR_SCHEMA = T.StructType([
 
 
 def read_bars(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_update_log(spark, table_dir, BAR_KEY, BAR_SCHEMA).withColumn(
-        "period_interval", F.col("period_interval").cast("int"))
+    """The bars as they are now; one whose trades were all taken back is gone."""
+    return read_update_log(spark, table_dir, BAR_KEY, BAR_SCHEMA).where("n_trades > 0")

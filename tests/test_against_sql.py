@@ -7,7 +7,7 @@ from functools import partial, wraps
 
 import pytest
 
-from eventcast.plans import market_data, reports, search, sync
+from eventcast.plans import market_data, reports, search, streams, sync
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
@@ -68,6 +68,9 @@ PAIRS = [
     (sync.mark_synced, sync.MARK_SYNCED_SQL, False),
     (sync.candle_sync_summary, sync.CANDLE_SYNC_SUMMARY_SQL, False),
     (sync.sync_candles, sync.SYNC_CANDLES_SQL, False),
+    (streams.compact_update_log, streams.COMPACT_UPDATE_LOG_SQL, False),
+    (streams.trade_bars_stream, streams.TRADE_BARS_STREAM_SQL, False),
+    (streams.sync_candles_stream, streams.SYNC_CANDLES_STREAM_SQL, False),
 ]
 
 

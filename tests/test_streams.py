@@ -12,8 +12,10 @@ from eventcast.operators.trades import distinct_trades, trade_ohlc_bars
 from eventcast.sources.tables import read_table
 from eventcast.sources.ticker_feed import ticker_quotes
 from eventcast.streaming import quotes, trades
-from eventcast.streaming.common import landed_stream
+from eventcast.schemas import TRADES
+from eventcast.streaming.common import fold_updates, landed_stream
 from tests.conftest import data_root
+from tests.helpers import ts
 
 
 def land_in_parts(src_file: str, dest_dir: str, parts: int) -> list[str]:
@@ -61,6 +63,31 @@ def test_trade_bars_stream_survives_restart(spark, work):
     assert got == want
 
 
+def test_folding_twice_and_between_micro_batches_changes_nothing(spark, work):
+    tables, land_rest = staged(spark, work, "trades")
+    out, ck, key = f"{work}/bars", f"{work}/ck", trades.BAR_KEY
+    fold_updates(spark, out, key, trades.BAR_SCHEMA)
+    for step in (lambda: None, land_rest):
+        step()
+        trades.trade_bars_stream(landed_stream(spark, tables, "trades", 1), out, ck)
+        fold_updates(spark, out, key, trades.BAR_SCHEMA)
+        fold_updates(spark, out, key, trades.BAR_SCHEMA)
+        want = sorted(trade_ohlc_bars(read_table(spark, tables, "trades")).collect())
+        assert sorted(trades.read_bars(spark, out).collect()) == want
+    assert spark.read.parquet(f"{out}/folds").count() == 2
+
+
+def test_bars_follow_an_earlier_copy_that_comes_late(spark, work):
+    def batch(number, *rows):
+        trades.update_bars(spark.createDataFrame([(i, "A", ts(t), p, 1, "yes", ts(at)) for i, t, p, at in rows], TRADES), number, work)
+
+    batch(0, (1, "2024-03-01 10:00", 40, "2024-03-02 00:00"), (2, "2024-03-01 10:00", 50, "2024-03-02 00:00"))
+    batch(1, (1, "2024-03-03 10:00", 60, "2024-03-01 12:00"), (2, "2024-03-01 10:00", 99, "2024-03-05 00:00"))
+    batch(1, (1, "2024-03-03 10:00", 60, "2024-03-01 12:00"), (2, "2024-03-01 10:00", 99, "2024-03-05 00:00"))
+    found = {(str(r.end_period_ts), r.price_close, r.n_trades) for r in trades.read_bars(spark, work).where("period_interval = 1440").collect()}
+    assert found == {("2024-03-02 00:00:00", 50, 1), ("2024-03-04 00:00:00", 60, 1)}
+
+
 def test_trade_table_stream_keeps_one_row_per_id_across_restarts(spark, work):
     tables, land_rest = staged(spark, work, "trades")
     out, ck = f"{work}/trades", f"{work}/ck"
