@@ -13,7 +13,9 @@ final newline, which Spark's text writer adds.
 from __future__ import annotations
 
 import os
+import re
 import struct
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -67,23 +69,30 @@ class TokenFile:
 
 
 class WordIds:
-    """Ids of words, each encoded once; the oldest are forgotten when too many are held."""
+    """Ids of words as bytes, each word encoded once; all are forgotten when too many are held."""
 
-    def __init__(self, tokenizer: Tokenizer, kind: str, size: int = 500_000, longest: int = 64):
-        self.tokenizer, self.kind, self.size, self.longest = tokenizer, kind, size, longest
+    def __init__(self, tokenizer: Tokenizer, code: str, size: int = 500_000, longest: int = 64):
+        self.tokenizer, self.code, self.size, self.longest = tokenizer, code, size, longest
         self.known: dict[str, bytes] = {}
+        self.model = tokenizer.model
+        pieces = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str("Ab,"))
+        # Such words need no general rules if letters are lower-cased and parted from what follows.
+        self.plain = re.compile(r"([A-Za-z]+)([.,]?)" if [p for p, _ in pieces] == ["ab", ","] else r"(?!)()")
 
     def encode(self, words: list[str]) -> list[bytes]:
-        new = [w for w in words if w not in self.known]
-        ids = [np.array(e.ids, self.kind).tobytes()
-               for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
         if len(self.known) > self.size:
             self.known.clear()
-            return self.encode(words)
-        fresh = dict(zip(new, ids))
-        found = [self.known[w] if w in self.known else fresh[w] for w in words]
+        fresh = {}
+        for word in (new := [w for w in words if w not in self.known]):
+            if found := self.plain.fullmatch(word):
+                parts = filter(None, (found[1].lower(), found[2]))
+                fresh[word] = array(self.code, [t.id for p in parts for t in self.model.tokenize(p)]).tobytes()
+        rest = [w for w in new if w not in fresh]
+        for word, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            fresh[word] = array(self.code, found.ids).tobytes()
+        ids = [fresh[w] if w in fresh else self.known[w] for w in words]
         self.known.update((w, i) for w, i in fresh.items() if len(w) <= self.longest)
-        return found
+        return ids
 
 
 @lru_cache(maxsize=2)
@@ -91,8 +100,8 @@ def _encoder(definition: str) -> tuple[WordIds, np.dtype]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core for each task
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
-    kind = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-    return WordIds(tokenizer, kind.str), kind
+    code = "H" if tokenizer.get_vocab_size() <= 1 << 16 else "I"
+    return WordIds(tokenizer, code), np.dtype(code)
 
 
 def encode_words(texts: pa.Array, words: WordIds, kind: np.dtype, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -120,56 +129,44 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     treat blanks as mere separators, as word-level BPE does: each different word is then encoded
     only once. Texts that look like special tokens are ordinary text. Every document ends with
     ``end_id``, so a null or empty text has one id. Rows without a ``doc_id`` come first, and rows
-    that share one follow each other. Creates ``folder/encoded`` (ids in the order of ``docs``) and
-    ``folder/files``; returns the latter.
+    that share one follow each other. Files hold about ``file_ids`` ids. Creates and returns ``folder``.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, kind = _encoder(definition)
-        for batch in chunks(batches):
-            ids, ends = encode_words(batch.column(1), words, kind, end_id)
-            bounds = np.append(0, ends * kind.itemsize).astype(np.int32)
-            coded = pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
-            yield pa.RecordBatch.from_arrays([batch.column(0), coded], ["doc_id", "ids"])
-
-    spark = docs.sparkSession
-    (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(encode, "doc_id bigint, ids binary")
-     # Tells rows apart that share a doc_id, so that any number of them can be dealt out.
-     .withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/encoded"))
-    kind = _encoder(definition)[1].str
-
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, number = TaskContext.get().partitionId(), 0
-        for doc_ids, parts in _files(batches, file_ids * np.dtype(kind).itemsize):
-            ids = np.frombuffer(b"".join(parts), kind)
-            ends = np.cumsum([len(p) for p in parts]) // ids.itemsize
-            data = TokenFile(shard, number, doc_ids, EliasFano.build(ends), ids).to_bytes()
+        words, kind = _encoder(definition)
+        encoded = ((b.column(0).to_pylist(), *encode_words(b.column(1), words, kind, end_id)) for b in chunks(batches))
+        for number, (doc_ids, ends, ids) in enumerate(_files(encoded, file_ids)):
+            data = TokenFile(TaskContext.get().partitionId(), number, doc_ids, EliasFano.build(ends), ids).to_bytes()
             yield pa.RecordBatch.from_arrays([pa.array([data], pa.binary())], ["value"])
-            number += 1
 
     order = ["doc_id", "row"]
-    (spark.read.parquet(f"{folder}/encoded").repartitionByRange(*order).sortWithinPartitions(*order)
-     .select("doc_id", "ids").mapInArrow(pack, "value binary")
-     .select(F.col("value").cast("string")).write.option("maxRecordsPerFile", 1).text(f"{folder}/files"))
-    return f"{folder}/files"
-
-
-def _files(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[list, list[bytes]]]:
-    """Documents in groups of about ``size`` bytes."""
-    doc_ids, parts, held = [], [], 0
-    for batch in batches:
-        for doc_id, ids in zip(batch.column(0).to_pylist(), batch.column(1)):
-            data = ids.as_py()
-            if parts and held + len(data) > size:
-                yield doc_ids, parts
-                doc_ids, parts, held = [], [], 0
-            doc_ids.append(doc_id)
-            parts.append(data)
-            held += len(data)
-    if parts:
-        yield doc_ids, parts
+    (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+     # Tells rows apart that share a doc_id, so that any number of them can be dealt out.
+     .withColumn("row", F.monotonically_increasing_id())
+     .repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text").mapInArrow(pack, "value binary")
+     .select(F.col("value").cast("string")).write.option("maxRecordsPerFile", 1).text(folder))
+    return folder
+
+
+def _files(encoded: Iterator[tuple[list, np.ndarray, np.ndarray]], size: int) -> Iterator[tuple]:
+    """Join documents (``doc_id``, ids, where each one's ids end) until they have ``size`` ids."""
+    held: list[tuple] = []
+    for part in encoded:
+        held.append(part)
+        if sum(len(ids) for _, ids, _ in held) >= size:
+            yield _joined(held)
+            held = []
+    if held:
+        yield _joined(held)
+
+
+def _joined(parts: list[tuple]) -> tuple[list, np.ndarray, np.ndarray]:
+    before = np.cumsum([0, *(len(ids) for _, ids, _ in parts)])
+    return ([d for doc_ids, _, _ in parts for d in doc_ids],
+            np.concatenate([ends + b for (_, _, ends), b in zip(parts, before)]),
+            np.concatenate([ids for _, ids, _ in parts]))
 
 
 def read_token_files(spark: SparkSession, files: str) -> DataFrame:

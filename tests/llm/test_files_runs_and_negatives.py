@@ -46,7 +46,7 @@ def test_boundaries_take_few_bits():
     assert len(EliasFano.build(ends).to_bytes()) * 8 / len(ends) < 12
 
 
-@given(st.lists(st.text(alphabet="aB é'ſΣ1.,́ \x1c\n\t中<|endoftxsarp>", max_size=60), max_size=8))
+@given(st.lists(st.text(alphabet="aBst' é'ſΣ1.,́ \x1c\n\t中<|endoftxsarp>", max_size=60), max_size=8))
 @settings(max_examples=200, deadline=None)
 def test_word_by_word_encoding_equals_that_of_whole_texts(texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -61,7 +61,7 @@ def test_word_by_word_encoding_equals_that_of_whole_texts(texts):
 
 
 def test_token_files_hold_all_rows_in_order(spark, tmp_path, tokenizer_file):
-    texts = ["one two", None, "", "x" * 5000, "same", "same", "Ünïcode \x00 text", "last " * 3000]
+    texts = ["one two", None, "", "x" * 5000, "same", "same", "Ünïcode \x00 text", "last " * 600_000]
     rows = [(i, t, 1, "x") for i, t in zip([5, None, -3, 7, 5, 5, 1 << 40, 8], texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, start long, ids string").repartition(3)
     files = write_token_files(docs, tokenizer_file, f"{tmp_path}/all", file_ids=100)
@@ -72,7 +72,7 @@ def test_token_files_hold_all_rows_in_order(spark, tmp_path, tokenizer_file):
     want = sorted(whole.encode(t or "", add_special_tokens=False).ids + [1] for t in texts)
     assert sorted(np.frombuffer(r.ids, "<u4").tolist() for r in found) == want
     stored = spark.read.format("binaryFile").load(files).select("content").collect()
-    assert len(stored) > 3
+    assert len(stored) > 1
     for file in (TokenFile.parse(memoryview(r.content)) for r in stored):
         assert np.concatenate([file.document(i) for i in range(len(file.doc_ids))]).tolist() == file.ids.tolist()
 
