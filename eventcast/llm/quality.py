@@ -114,7 +114,8 @@ def learn_quality(good: DataFrame, unlabelled: DataFrame, texts: int = 10_000) -
     """Fit a scorer on rows ``(doc_id, text)`` of good and of unlabelled texts.
 
     About ``texts`` of either are read, chosen by a hash of their id; only their features come
-    to the machine that fits the model.
+    to the machine that fits the model. With fewer than two texts of a kind there is nothing to
+    learn, and every text scores 0.5.
     """
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, text=0):
@@ -126,9 +127,10 @@ def learn_quality(good: DataFrame, unlabelled: DataFrame, texts: int = 10_000) -
         share = min(1.0, texts / max(docs.count(), 1))
         picked = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
         rows = picked.select("text").mapInArrow(describe, "features array<double>").toPandas()["features"]
-        samples.append(np.array(rows.tolist()).reshape(len(rows), -1))
-    if not all(map(len, samples)):
-        raise ValueError("learning needs both good and unlabelled texts")
+        samples.append(np.array(rows.tolist()))
+    if min(map(len, samples)) < 2:
+        size = len(_KINDS) + 5
+        return Scorer(np.zeros((size, BINS - 1)), np.zeros((size, BINS)), 0.0)
     return fit(*samples)
 
 
