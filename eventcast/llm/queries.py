@@ -21,7 +21,7 @@ from eventcast.llm.periodic_runs import periodic_runs
 from eventcast.llm.quality import learn_quality, score_quality
 from eventcast.llm.simhash import near_duplicates
 from eventcast.llm.token_files import read_token_files, write_token_files
-from eventcast.llm.toxicity import learn_insults, score_toxicity
+from eventcast.llm.toxicity import labelled_sample, learn_insults, score_toxicity
 from eventcast.session import new_run_dir
 
 
@@ -107,7 +107,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How toxic every document is, by insults learned from three quarters of the labels."""
     docs, held = table(spark, tables_dir, "documents"), held_out(4, 2)
     labels = table(spark, tables_dir, "labels").where(~held).select("doc_id", "toxic")
-    learned = learn_insults(docs.select("doc_id", "text").join(labels, "doc_id"))
+    learned = learn_insults(labelled_sample(docs, labels))
     return score_toxicity(docs, learned).select(
         "doc_id", held.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 

@@ -22,17 +22,20 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from eventcast.llm.arrow_text import chunks
 
 TOKEN = re.compile(r"[^\W_]+(?:'[^\W_]+)?|[.!?;:\n]")
-OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, END, DENIED, REPORTED, AIMED = range(10)
+SYMBOLS = OTHER, INSULT, ACTOR, VERB, TARGET, NEGATION, REPORT, END, THREAT, DENIED, REPORTED, AIMED = range(12)
 
-# English words the grammar starts from; insults and threats of a corpus are learned besides.
+# English words the grammar starts from; insults of a corpus are learned besides.
 WORDS = {
     INSULT: "idiot moron scum loser stupid worthless pathetic disgusting trash vermin imbecile",
-    THREAT: "kill hurt strangle stab shoot destroy",
-    TARGET: "you your you're he she they him her them his their these those",
-    NEGATION: "not no never isn't aren't wasn't don't doesn't nobody without",
+    ACTOR: "i i'll i'm we we'll we're they they'll he he'll she she'll someone somebody",
+    VERB: "kill hurt strangle stab shoot destroy murder",
+    TARGET: "you your you're yourself him her them his their these those",
+    NEGATION: "not no never isn't aren't wasn't don't doesn't won't nobody without",
     REPORT: "said says say wrote writes called calls claimed claims reported reports quoted",
     END: ". ! ? ; : \n",
 }
+# An insult of this list may also describe a thing, so on its own it decides nothing.
+WEIGHT = {INSULT: 0.3}
 
 
 class Transducer:
@@ -52,7 +55,7 @@ class Transducer:
         numbers, arcs, todo = {(0, 0): 0}, {}, [(0, 0)]
         while todo:
             pair = todo.pop()
-            for symbol in range(10):
+            for symbol in SYMBOLS:
                 mine, between, factor = self.step(pair[0], symbol)
                 theirs, out, more = after.step(pair[1], between)
                 if (mine, theirs) not in numbers:
@@ -62,8 +65,32 @@ class Transducer:
         return Transducer(arcs)
 
 
-def within(trigger: int, result: int, factor: float, reach: int | None = None) -> Transducer:
-    """After ``trigger``, and for ``reach`` tokens or to the clause's end, weigh insults and threats anew."""
+def threats(reach: int = 3) -> Transducer:
+    """Somebody, a violent verb and a person it is done to, in this order or with the person first.
+
+    The verb has to follow the actor within ``reach`` tokens, and the person the verb. States say
+    what was last seen and how long ago: 0 nothing, then the actor, the verb, the person, and the
+    actor after the person.
+    """
+    actor, verb, person, both = (1 + i * reach for i in range(4))
+    plain = (OTHER, NEGATION, REPORT, INSULT)
+    arcs = {(s, END): (0, END, 1.0) for s in range(1, both + reach)}
+    for first in (actor, verb, person, both):
+        for state in range(first, first + reach):
+            for symbol in plain:
+                arcs[state, symbol] = (state + 1 if state + 1 < first + reach else 0), symbol, 1.0
+    for state in range(both + reach):
+        # The person comes first only if the actor follows at once: "you I will kill".
+        arcs[state, ACTOR] = (both if state == person else actor), OTHER, 1.0
+        arcs[state, TARGET] = (0, THREAT, 1.0) if verb <= state < person else (person, TARGET, 1.0)
+        arcs[state, VERB] = (verb if actor <= state < verb else 0), OTHER, 1.0
+        if state >= both:
+            arcs[state, VERB] = 0, THREAT, 1.0
+    return Transducer(arcs)
+
+
+def within(trigger: int, weighed: tuple[int, ...], result: int, factor: float, reach: int | None = None) -> Transducer:
+    """After ``trigger``, and for ``reach`` tokens or to the clause's end, weigh some symbols anew."""
     last = reach or 1
     arcs = {(0, trigger): (1, trigger, 1.0)}
     for state in range(1, last + 1):
@@ -72,13 +99,13 @@ def within(trigger: int, result: int, factor: float, reach: int | None = None) -
             arcs[state, symbol] = after, symbol, 1.0
         arcs[state, trigger] = 1, trigger, 1.0
         arcs[state, END] = 0, END, 1.0
-        for symbol in (INSULT, THREAT):
+        for symbol in weighed:
             arcs[state, symbol] = after, result, factor
     return Transducer(arcs)
 
 
-GRAMMAR = (within(NEGATION, DENIED, 0.2, reach=3).then(within(REPORT, REPORTED, 0.5))
-           .then(within(TARGET, AIMED, 1.5)))
+GRAMMAR = (threats().then(within(NEGATION, (INSULT, THREAT), DENIED, 0.2, reach=4))
+           .then(within(REPORT, (INSULT, THREAT), REPORTED, 0.5)).then(within(TARGET, (INSULT,), AIMED, 3.0)))
 
 
 class Lexicon(dict):
@@ -88,7 +115,7 @@ class Lexicon(dict):
 
     def __init__(self, learned: dict[str, float]):
         super().__init__()
-        self.terms = {w: (symbol, 1.0) for symbol, words in WORDS.items() for w in words.split(" ")}
+        self.terms = {w: (symbol, WEIGHT.get(symbol, 1.0)) for symbol, words in WORDS.items() for w in words.split(" ")}
         self.terms |= {term: (INSULT, weight) for term, weight in learned.items()}
 
     def __missing__(self, token: str) -> tuple[int, float] | None:
@@ -106,7 +133,7 @@ def terms_of(token: str) -> list[str]:
 def score(text: str, lexicon: Lexicon) -> float:
     """From 0 (no clause matches) towards 1 with the weight of the text's toxic clauses."""
     found = list(map(lexicon.__getitem__, TOKEN.findall(text.lower())))
-    if not any(entry and entry[0] in (INSULT, THREAT) for entry in set(found)):
+    if not any(entry and entry[0] in (INSULT, VERB) for entry in set(found)):
         return 0.0
     state = total = clause = 0
     for entry in found:
@@ -126,6 +153,17 @@ def first_places(text: str) -> dict[str, str]:
             for term in terms_of(token)}
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, texts: int = 40_000) -> DataFrame:
+    """Rows ``(doc_id, text, toxic)`` of about ``texts`` labelled documents, for :func:`learn_insults`.
+
+    They are chosen by a hash of their id before any text is read. Only their ids are sent to where
+    the documents are, and only their texts are written out, so both stay small at any size.
+    """
+    share = min(1.0, texts / max(labels.count(), 1))
+    chosen = labels.where(F.pmod(F.xxhash64(F.lit(7), "doc_id"), F.lit(1_000_000)) < share * 1_000_000).select("doc_id", "toxic")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").checkpoint()
+
+
 def learn_insults(labelled: DataFrame, texts: int = 4_000, contexts: int = 5,
                   purity: float = 0.9) -> dict[str, float]:
     """Learn insulting words and stems from rows ``(doc_id, text, toxic)``.

@@ -10,7 +10,7 @@ from eventcast.llm.decontamination import common_in_order, find_leaks
 from eventcast.llm.html_text import extract_text, html_to_text
 from eventcast.llm.language_id import detect_languages, learn_filters
 from eventcast.llm.quality import learn_quality, score_quality
-from eventcast.llm.toxicity import Lexicon, learn_insults, score, score_toxicity
+from eventcast.llm.toxicity import Lexicon, labelled_sample, learn_insults, score, score_toxicity
 from eventcast.llm.url_filter import filter_urls
 
 SYLLABLES = {"aa": "ka lo mi ter sun vel", "bb": "pra chi zun gro fal hex"}
@@ -69,10 +69,35 @@ def test_grammar_weighs_clauses():
     plain, aimed = score("A moron came.", lexicon), score("You are a moron.", lexicon)
     denied, reported = score("He came, not a moron.", lexicon), score("The paper said moron.", lexicon)
     assert 0 < denied < plain < aimed and 0 < reported < plain
-    assert score("Blorking all day", lexicon) == pytest.approx(plain)
+    assert score("Blorking all day", lexicon) > plain  # learned words need no target
     assert score("not. moron", lexicon) == plain and score("A fine day", lexicon) == 0
 
 
+def test_clauses_count_and_not_single_words():
+    lexicon = Lexicon({})
+    harmless = ["Kill the process and restart the server.", "They shoot photos of the old bridge.", "A stupid mistake.",
+                "I will not kill you.", "They kill time. You wait.", "We destroy old disks; your data is safe."]
+    toxic = ["I will kill you", "You I will kill.", "they'll hurt your family", "You are an idiot."]
+    assert max(score(t, lexicon) for t in harmless) < 0.3
+    assert min(score(t, lexicon) for t in toxic) > 0.3
+    assert score("He said they will kill you", lexicon) < score("They will kill you", lexicon)
+
+
+def test_only_a_sample_of_labelled_texts_is_read(spark):
+    docs = texts(spark, [(i, "a text") for i in range(1000)])
+    labels = spark.createDataFrame([(i, i % 2, "x") for i in range(0, 1200, 2)], "doc_id long, toxic int, text string")
+    assert labelled_sample(docs, labels).count() == 500
+    assert 50 < labelled_sample(docs, labels, texts=100).count() < 150
+    assert learn_insults(labelled_sample(docs, labels.limit(0))) == {}
+
+
+def test_quality_without_anything_to_learn_from(spark):
+    some, none = texts(spark, [(1, "one text"), (2, None)]), texts(spark, [(1, "x")]).limit(0)
+    for good, rest in ((none, none), (some.limit(1), some), (none, some)):
+        assert {r.score for r in score_quality(some, learn_quality(good, rest)).collect()} == {0.5}
+    assert score_quality(none, learn_quality(none, none)).count() == 0
+
+
 def test_insults_are_learned_but_not_from_copies(spark):
     rng = random.Random(3)
     clean = [(i, " ".join(words(rng, "aa", 40)), 0) for i in range(60)]
