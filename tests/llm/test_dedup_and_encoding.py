@@ -45,6 +45,22 @@ def test_documents_without_labels_or_ids(spark, tmp_path):
     assert [r.text for r in corpus_pipeline.decontaminated(spark, kept, str(tmp_path)).collect()] == ["a clean text"]
 
 
+def test_stages_take_columns_named_like_their_own(spark, tmp_path):
+    names = ["score", "lang_pred", "n_lines", "kept_text", "n_dropped", "_row", "fingerprint", "component_id", "leak"]
+    line = "a line that stands in several documents"
+    rows = [(i, f"der Hund und die Katze {i}\n{line}" if i % 2 else f"the dog and the cat {i}\n{line}", "de" if i % 2 else None if i == 8 else "en", 0,
+             *range(len(names))) for i in range(9)]
+    corpus = spark.createDataFrame(rows, f"doc_id long, text string, lang string, n_chars int, {', '.join(f'{n} int' for n in names)}")
+    spark.createDataFrame([(1, "x " * 20)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = corpus_pipeline.identified(spark, corpus, str(tmp_path))
+    assert {r.doc_id: r.lang for r in kept.collect()}[8] == "en"
+    kept = corpus_pipeline.without_repeated_lines(spark, kept, str(tmp_path))
+    assert {r.n_chars for r in kept.where("doc_id < 8").collect()} == {21, 24}
+    for stage in (corpus_pipeline.one_of_near_duplicates, corpus_pipeline.decontaminated):
+        kept = stage(spark, kept, str(tmp_path))
+    assert kept.columns == corpus.columns and {tuple(r)[4:] for r in kept.collect()} == {tuple(range(len(names)))}
+
+
 def docs(spark, rows):
     """Rows with extra columns named like those the operators use inside."""
     return spark.createDataFrame([(i, t, 1, "x") for i, t in rows], "doc_id long, text string, pos int, fingerprint string")
