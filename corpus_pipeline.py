@@ -6,7 +6,7 @@ same columns; the last returns them encoded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventcast.llm.byte_bpe import encode_documents
@@ -18,22 +18,31 @@ from eventcast.llm.simhash import near_duplicates
 from eventcast.session import new_run_dir
 
 
+def packed(docs: DataFrame, *without: str) -> DataFrame:
+    """Ids and texts, with the row in one column that no column of an operator can clash with."""
+    row = F.struct("doc_id", *(c for c in docs.columns if c not in ("doc_id", *without)))
+    return docs.select("doc_id", "text", row.alias("_row"))
+
+
+def unpacked(packs: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs`` again, some of them changed."""
+    return packs.select(*((changed[c] if c in changed else F.col("_row")[c]).cast(docs.schema[c].dataType).alias(c)
+                          for c in docs.columns))
+
+
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents written in a language; those without any letter go."""
-    others = tuple(c for c in docs.columns if c != "doc_id")
+    """Documents with their ``lang`` as their text shows it; those without any letter go."""
     filters = learn_filters(docs)
     if not filters.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = detect_languages(docs, filters, keep=others)
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    found = detect_languages(packed(docs), filters, keep=("_row",)).where(F.col("lang_pred") != UNDETERMINED)
+    return unpacked(found, docs, lang=F.col("lang_pred"))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the lines that repeat across them."""
-    others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
-    return (drop_repeated_lines(docs, keep=others).withColumnRenamed("kept_text", "text")
-            .withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-            .select(docs.columns))
+    found = drop_repeated_lines(packed(docs, "text", "n_chars"), keep=("_row",))
+    return unpacked(found, docs, text=F.col("kept_text"), n_chars=F.char_length("kept_text"))
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
