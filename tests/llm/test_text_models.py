@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import random
 
-import pytest
-
 from eventcast.llm.decontamination import common_in_order, find_leaks
 from eventcast.llm.html_text import extract_text, html_to_text
 from eventcast.llm.language_id import detect_languages, learn_filters
