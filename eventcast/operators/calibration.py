@@ -9,7 +9,6 @@ are. The fits themselves are small numeric loops run per horizon with
 
 from __future__ import annotations
 
-import math
 import sys
 
 import numpy as np

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventcast.operators.forecasts import horizon_probes, latest_at_horizons, outcome_of
+from eventcast.operators.forecasts import horizon_probes, latest_at_horizons
 from eventcast.operators.logistic import fit_logistic, linear, probability
 from eventcast.operators.markets import as_column
 

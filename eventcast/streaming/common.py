@@ -52,7 +52,8 @@ def read_update_log(spark: SparkSession, table_dir: str, key: Sequence[str],
     """
     cols = [f.name for f in schema.fields]
     folded, snapshot = _last_fold(spark, table_dir)
-    log = read_if_any(spark, f"{table_dir}/updates", T.StructType([*schema.fields, T.StructField("batch", T.LongType())])).where(F.col("batch") > folded)
+    updates = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+    log = read_if_any(spark, f"{table_dir}/updates", updates).where(F.col("batch") > folded)
     log = log.select(*cols, F.col("batch").cast("long").alias("batch"))
     if snapshot:
         log = log.unionByName(spark.read.schema(schema).parquet(snapshot).select(*cols, F.lit(folded).cast("long").alias("batch")))
