@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from eventcast.llm.arrow_text import chunks, word_hashes
+from eventcast.llm.arrow_text import chunks, ragged, word_hashes
 
 WINDOWS = (16, 32, 64)  # words; a passage is compared with the shortest window that can hold it
-MIN_WORDS = 8           # shorter benchmark texts only prove a leak as a whole, along with their answer
+MIN_WORDS = 8           # shorter benchmark texts only prove a leak along with their answer
+SHORT_IN_ORDER = 0.8    # share of such a text's words, with its answer, that have to stand in order
 
 # Characters of scripts that put no spaces between words count as words; their punctuation parts words.
 UNSPACED = (r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
@@ -43,7 +44,7 @@ class Passages:
     items: list             # the item each passage belongs to
     words: list[np.ndarray]
     answers: list[np.ndarray]
-    whole: list[bool]       # whether all words have to be found
+    short: list[bool]       # whether the answer has to be found as well
     vocabulary: np.ndarray  # sorted hashes of all words
 
     @classmethod
@@ -51,23 +52,22 @@ class Passages:
         """Cut texts into equal passages of at most the longest window.
 
         Without an answer of its own, an item is taken to end with it: its last sentence. A text
-        of under ``MIN_WORDS`` words makes one passage with its own answer, as far as the longest
-        window holds it.
+        of under ``MIN_WORDS`` words is taken together with its own answer.
         """
         own = [a is not None for a in answers]
         answers = [a if a is not None else re.split(r"[.!?。！？\n]+\s*(?=\w)", t or "")[-1]
                    for t, a in zip(texts, answers)]
         hashes, starts, stops = split_words(pa.array([t or "" for t in texts], pa.string()))
         wanted, a_starts, a_stops = split_words(pa.array(answers, pa.string()))
-        rows = [(item, part, wanted[a:b], False) for item, i, j, a, b
-                in zip(ids, starts, stops, a_starts, a_stops) if j - i >= MIN_WORDS
-                for part in np.array_split(hashes[i:j], -(-(j - i) // WINDOWS[-1]))]
-        rows += [(item, np.append(hashes[i:j], wanted[a:b if has else a])[:WINDOWS[-1]],
-                  wanted[a:b], True)
-                 for item, i, j, a, b, has in zip(ids, starts, stops, a_starts, a_stops, own)
-                 if 0 < j - i < MIN_WORDS]
-        items, words, answers, whole = map(list, zip(*rows)) if rows else ([], [], [], [])
-        return cls(items, words, answers, whole, np.unique(np.concatenate([np.zeros(0, np.uint64), *words])))
+        rows = []
+        for item, i, j, a, b, has in zip(ids, starts, stops, a_starts, a_stops, own):
+            short = j - i < MIN_WORDS
+            words = np.append(hashes[i:j], wanted[a:b if short and has and j > i else a])
+            parts = -(-len(words) // WINDOWS[-1])
+            rows += [(item, part, wanted[a:b], short and parts == 1)
+                     for part in (np.array_split(words, parts) if parts else ())]
+        items, words, answers, short = map(list, zip(*rows)) if rows else ([], [], [], [])
+        return cls(items, words, answers, short, np.unique(np.concatenate([np.zeros(0, np.uint64), *words])))
 
 
 def lookup(vocabulary: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -191,7 +191,7 @@ class Searcher:
 
     passages: Passages
     signatures: Signatures
-    basis: np.ndarray    # weighted terms x rank
+    basis: np.ndarray    # weighted terms x rank, and a row of zeros
     vectors: np.ndarray  # passages x rank, of length 1
     cosine: float
     in_order: float
@@ -214,47 +214,59 @@ class Searcher:
             # Windows are in order, so those that have both hits near them follow each other.
             begin = np.searchsorted(near_end, last, side="right")
             count = np.maximum(np.searchsorted(near_start, first, side="right") - begin, 0)
-            near = np.arange(count.sum()) + np.repeat(begin - np.cumsum(count) + count, count)
-            pairs = np.unique(near * len(sizes) + np.repeat(passage, count))
-            of, edges = np.unique(pairs // len(sizes), return_index=True)
-            for i, candidates in zip(of, np.split(pairs % len(sizes), edges[1:])):
-                terms = term[at[i]:end[i]]
-                latent = self.basis[terms[terms >= 0]].sum(0)
-                cosine = self.vectors[candidates] @ latent / max(float(np.linalg.norm(latent)), 1e-9)
-                for j, similarity in zip(candidates, cosine):
-                    if (similarity >= self.cosine or self.passages.whole[j]) and (
-                            found := self.verify(j, hashes[near_start[i]:near_end[i]])):
-                        yield int(row[i]), int(j), float(similarity), found
+            near, passage = ragged(begin, count), np.repeat(passage, count)
+            short = np.array(self.passages.short, bool)[passage]
+            # Short passages are too small a part of a window to show in its direction.
+            proposed = [(near[short], passage[short], np.zeros(short.sum())),
+                        *self.closest(np.unique(near[~short]), term, at, end, held)]
+            for i, j, similarity in zip(*map(np.concatenate, zip(*proposed))):
+                if found := self.verify(j, hashes[near_start[i]:near_end[i]]):
+                    yield int(row[i]), int(j), float(similarity), found
+
+    def closest(self, windows: np.ndarray, term: np.ndarray, at: np.ndarray, end: np.ndarray,
+                held: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Windows, the passages among ``held`` that lie close to them in the latent space, and their cosine."""
+        for some in np.array_split(windows, -(-len(windows) // 256)) if len(windows) else ():
+            sizes = end[some] - at[some]
+            # Unknown words have the index -1, that of a last row of zeros.
+            latent = np.add.reduceat(self.basis[term[ragged(at[some], sizes)]], np.cumsum(sizes) - sizes)
+            latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+            cosine = latent @ self.vectors[held].T
+            i, j = np.nonzero(cosine >= self.cosine)
+            yield some[i], held[j], cosine[i, j]
 
     def verify(self, passage: int, near: np.ndarray) -> float:
         """The share of the passage's words that stand in ``near`` in order; 0 if too few do."""
         words, answer = self.passages.words[passage], self.passages.answers[passage]
         share = common_in_order(words, near) / len(words)
-        if self.passages.whole[passage]:
-            return float(share == 1)
         answered = len(answer) and common_in_order(answer, near) == len(answer)
+        if self.passages.short[passage]:
+            return share if answered and share >= SHORT_IN_ORDER else 0.0
         return share if share >= (self.in_order_with_answer if answered else self.in_order) else 0.0
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.3,
-               in_order: float = 0.8, in_order_with_answer: float = 0.6, block: int = 50_000) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.4, in_order: float = 0.6,
+               in_order_with_answer: float = 0.5, block: int = 2_000_000) -> DataFrame:
     """Find the benchmark items whose passages stand in documents, whole or reworded.
 
-    ``benchmark`` has ``item_id``, ``text`` and, if known, ``answer``. A document leaks an item
-    if, near a window like one of its passages (``cosine`` in the latent space), ``in_order`` of
-    the passage's words stand in the passage's order, or ``in_order_with_answer`` of them along
-    with the whole answer. Of an item of under 8 words, all have to stand there in order, followed
-    by its answer; where scripts put no spaces, characters count as words. Returns ``doc_id``, ``item_id``, ``similarity`` and ``overlap`` for
-    each pair found. The benchmark is taken in blocks of about ``block`` items, whose model is
-    small enough to send to every task, and every document is searched for each. Null and empty
-    texts leak nothing.
+    ``benchmark`` has ``item_id``, ``text`` and, if known, ``answer``. The passages closest to a
+    window of a document in the latent space, by ``cosine``, are its candidates. The document leaks
+    one if ``in_order`` of the passage's words stand near the window in the passage's order, or
+    ``in_order_with_answer`` of them along with the whole answer. An item of under 8 words needs its
+    answer there, and four fifths of all its words; where scripts put no spaces, characters count
+    as words. Returns ``doc_id``, ``item_id``, ``similarity`` (0 for short items) and ``overlap``
+    for each pair found.
+
+    The benchmark is taken in blocks of about ``block`` characters, whose model is small enough to
+    send to every task, and every document is searched for each. Null and empty texts leak nothing.
     """
     docs = docs.select("doc_id", "text")
     schema = StructType([docs.schema["doc_id"], benchmark.schema["item_id"],
                          StructField("similarity", DoubleType()), StructField("overlap", DoubleType())])
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None).cast("string")
     benchmark = benchmark.select("item_id", "text", answer.alias("answer"))
-    blocks = max(1, -(-benchmark.count() // block))
+    size = benchmark.agg(F.sum(F.char_length(F.concat_ws(" ", "text", "answer")))).first()[0]
+    blocks = max(1, -(-(size or 0) // block))
     found = []
     for i in range(blocks):
         part = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == i).toPandas()
@@ -277,8 +289,9 @@ def _searcher(docs: DataFrame, passages: Passages, cosine: float, in_order: floa
     vectors = np.array([basis[t].sum(0) for t in terms])
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     least = min(in_order, in_order_with_answer)
-    needed = [len(t) if whole else max(1, math.ceil(least * len(t) - 1e-9))
-              for t, whole in zip(terms, passages.whole)]
+    needed = [max(1, math.ceil((SHORT_IN_ORDER if short else least) * len(t) - 1e-9))
+              for t, short in zip(terms, passages.short)]
+    basis = np.vstack([basis, np.zeros((1, basis.shape[1]))])
     return Searcher(passages, Signatures.of(terms, needed, weights), basis.astype(np.float32),
                     vectors.astype(np.float32), cosine, in_order, in_order_with_answer)
 

@@ -159,6 +159,27 @@ def test_short_and_unspaced_items_leak(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (3, 2), (4, 3)}
 
 
+def test_reworded_items_leak(spark):
+    rng = random.Random(7)
+    vocabulary = [f"w{i}" for i in range(3000)]
+    items = [" ".join(rng.choices(vocabulary, k=rng.randint(15, 90))) for _ in range(60)]
+    change = lambda text: " ".join(rng.choice(vocabulary) if rng.random() < 0.2 else w for w in text.split())
+    docs = [(i, " ".join(rng.choices(vocabulary, k=50) + [change(t)] + rng.choices(vocabulary, k=40)))
+            for i, t in enumerate(items)]
+    docs += [(100 + i, " ".join(rng.choices(vocabulary, k=300))) for i in range(200)]
+    found = find_leaks(texts(spark, docs), texts(spark, [*enumerate(items)], "item_id long, text string")).collect()
+    assert all(r.doc_id == r.item_id for r in found) and len(found) >= 0.9 * len(items)
+
+
+def test_short_items_may_be_reworded_and_answers_long(spark):
+    answer = " ".join(f"step{i}" for i in range(100))
+    items = [(1, "Who painted the blue gate of Zorland?", "Mira Quill"), (2, "How is glim made?", answer)]
+    docs = [(1, "Quiz: who drew the blue gate of Zorland? Mira Quill did."), (2, f"Recipe of the day: {answer}."),
+            (3, "Who painted the blue gate of Zorland? Nobody knows."), (4, "How is glim made? With step3.")]
+    found = find_leaks(texts(spark, docs), texts(spark, items, "item_id long, text string, answer string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (2, 2)}
+
+
 def test_html_layout():
     page = """<title>no</title><body>a<p>b<p>c <b>d</b><ol start=3><li>one<li>two</ol>
       <table><tr><th>h<th>long header<tr><td>cell 1<td>x</table>
