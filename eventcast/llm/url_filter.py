@@ -16,9 +16,12 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     ``changes`` has ``list_name``, ``pattern``, ``action`` (``add`` or ``remove``) and
     ``changed_at``. An interval holds its start but not its end, which is null while the entry is in
     force. Of changes at the same time the removal wins; repeated ones have no effect. Rows with
-    a null in any of the four columns are ignored.
+    a null in any of the four columns are ignored. Hosts are lower-cased; paths are not, as
+    servers tell them apart by case.
     """
-    changes = (changes.select("list_name", F.lower("pattern").alias("pattern"), "action", "changed_at").dropna()
+    host = F.substring_index("pattern", "/", 1)
+    pattern = F.concat(F.rtrim(F.lower(host), F.lit(".")), F.substring("pattern", F.length(host) + 1, F.length("pattern")))
+    changes = (changes.select("list_name", pattern.alias("pattern"), "action", "changed_at").dropna()
                .groupBy("list_name", "pattern", "changed_at").agg(F.max("action").alias("action")))
     entry = Window.partitionBy("list_name", "pattern").orderBy("changed_at")
     return (changes.withColumn("valid_to", F.lead("changed_at").over(entry)).where("action = 'add'")
@@ -31,8 +34,8 @@ def url_keys(url: Column) -> Column:
     ``http://m.example.com/a/b?x`` gives ``m.example.com``, ``example.com``, ``com``,
     ``m.example.com/a`` and ``m.example.com/a/b``.
     """
-    parts = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/:?#\s]+)(?::\d*)?([^?#\s]*)"
-    host, path = (F.regexp_extract(F.lower(url), parts, i) for i in (1, 2))
+    parts = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/:?#\s]+)(?::\d*)?([^?#\s]*)"
+    host, path = F.rtrim(F.lower(F.regexp_extract(url, parts, 1)), F.lit(".")), F.regexp_extract(url, parts, 2)
     labels = F.split(host, r"\.")
     steps = F.filter(F.split(path, "/"), lambda step: step != "")
     domains = F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
