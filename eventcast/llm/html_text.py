@@ -7,6 +7,7 @@ renderer puts blocks on lines of their own, marks list items and lines up table
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -18,7 +19,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from eventcast.llm.arrow_text import chunks
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = frozenset("head script style template noscript title datalist object svg iframe".split())
+HIDDEN = frozenset("head script style template noscript title datalist object iframe desc metadata defs".split())
+BOXES = frozenset("button select input textarea option".split())  # stand in a line, but apart from its words
 IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 # Blocks with an empty line before and after them, and those that only start a new line.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure fieldset hr".split())
@@ -40,9 +42,17 @@ class Element:
     tag: str
     hidden: bool = False
     start: int = 1
+    columns: int = 1
+    rows: int = 1
     children: list[Element | str] = field(default_factory=list)
 
 
+def count(text: str | None, most: int = 1000) -> int:
+    """A number in an attribute, 1 if it is none."""
+    digits = (text or "").strip()
+    return min(int(digits[:9]), most) if digits.isascii() and digits.isdigit() else 1
+
+
 class TreeBuilder(HTMLParser):
     """Builds elements from tags, supplying the end tags that HTML lets authors omit."""
 
@@ -50,11 +60,15 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html")
         self.open = [self.root]
+        self.tags = Counter()  # of the open elements, so that none is searched for in vain
         self.tables = []
 
     def _close(self, wanted: frozenset[str], within: frozenset[str]) -> None:
+        if not any(self.tags[tag] for tag in wanted):
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag in wanted:
+                self.tags.subtract(element.tag for element in self.open[i:])
                 del self.open[i:]
                 return
             if self.open[i].tag in within:
@@ -64,6 +78,7 @@ class TreeBuilder(HTMLParser):
         """What may not stand in a head ends it."""
         while self.open[-1].tag == "head":
             self.open.pop()
+            self.tags["head"] -= 1
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in IN_HEAD:
@@ -74,11 +89,13 @@ class TreeBuilder(HTMLParser):
             self._close(frozenset({"p"}), BOUNDARY)
         given = dict(attrs)
         hidden = tag in HIDDEN or "hidden" in given or bool(INVISIBLE.search(given.get("style") or ""))
-        start = given.get("start") or ""
-        element = Element(tag, hidden, int(start) if start.isascii() and start.isdigit() else 1)
+        hidden |= tag == "dialog" and "open" not in given
+        element = Element(tag, hidden, count(given.get("start"), 10 ** 9),
+                          max(count(given.get("colspan")), 1), max(count(given.get("rowspan")), 1))
         self.open[-1].children.append(element)
         if tag not in VOID:
             self.open.append(element)
+            self.tags[tag] += 1
         if tag == "table":
             self.tables.append(element)
 
@@ -122,6 +139,8 @@ def render(root: Element, tables: dict[int, list[str]]) -> list[str]:
         action, node = todo.pop()
         if action == "close":
             page.end_line(node.tag in SPACED)
+        elif action == "part":
+            page.text(" ")
         elif isinstance(node, str):
             page.text(BLANKS.sub(" ", node))
         elif node.hidden:
@@ -144,6 +163,9 @@ def render(root: Element, tables: dict[int, list[str]]) -> list[str]:
             if node.tag in BLOCKS:
                 page.end_line(node.tag in SPACED)
                 todo.append(("close", node))
+            elif node.tag in BOXES:
+                page.text(" ")
+                todo.append(("part", node))
             if node.tag in ("ul", "ol"):
                 items = [c for c in node.children if isinstance(c, Element) and c.tag == "li" and not c.hidden]
                 number |= {id(c): f"{i}. " if node.tag == "ol" else "- "
@@ -169,8 +191,12 @@ def visible(node: Element) -> Iterator[str]:
 
 
 def render_table(table: Element, tables: dict[int, list[str]]) -> list[str]:
-    """The lines of each row, with those of its cells side by side and padded to the width of their column."""
+    """The lines of each row, with those of its cells side by side and padded to the width of their column.
+
+    A cell that spans more columns or rows shows its text in the first and leaves the others blank.
+    """
     rows, lines, todo = [], [], [c for c in reversed(table.children)]
+    taken: dict[int, int] = {}  # columns that a cell above reaches into, and for how many more rows
     while todo:
         node = todo.pop()
         if isinstance(node, str):
@@ -180,7 +206,15 @@ def render_table(table: Element, tables: dict[int, list[str]]) -> list[str]:
         elif node.tag == "tr":
             cells = [c for c in node.children if isinstance(c, str) and c.strip()
                      or isinstance(c, Element) and not c.hidden]
-            rows.append([render(Element("td", children=[c]), tables) for c in cells])
+            row, reaching = [], {}
+            for cell in cells:
+                while len(row) in taken:
+                    row.append([])
+                columns, height = (1, 1) if isinstance(cell, str) else (cell.columns, cell.rows)
+                reaching |= {i: height for i in range(len(row), len(row) + columns)}
+                row += [render(Element("td", children=[cell]), tables)] + [[]] * (columns - 1)
+            taken = {i: n - 1 for i, n in (taken | reaching).items() if n > 1}
+            rows.append(row)
         elif node.tag in ROW_GROUPS or node.tag != "table" and any(
                 isinstance(c, Element) and (c.tag == "tr" or c.tag in ROW_GROUPS) for c in node.children):
             todo += reversed(node.children)

@@ -204,6 +204,18 @@ def test_html_cells_keep_their_layout():
     assert html_to_text("<table><tr><td>" * 3_000 + "deep") == "deep"
 
 
+def test_html_cells_that_span_others():
+    assert html_to_text("<table><tr><th colspan=2>Both<th>C<tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e"
+                        "<tr><td>f<td>g<td>h</table>").split("\n") == [
+        "Both |   | C", "a    | b | c", "     | d | e", "f    | g | h"]
+
+
+def test_html_controls_drawings_and_dialogs():
+    assert html_to_text("<button>A</button><button>B</button> or <select><option>One<option>Two</select>") == "A B or One Two"
+    assert html_to_text("<dialog>shut</dialog><dialog open>asks</dialog>") == "asks"
+    assert html_to_text("<svg><title>t</title><text>drawn</text></svg>") == "drawn"
+
+
 def test_html_keeps_rows(spark):
     pages = spark.createDataFrame([(1, "u", "<p>x"), (1, "u", "<p>x"), (None, None, None)],
                                   "page_id long, url string, html string")
@@ -219,7 +231,8 @@ def test_urls_are_judged_by_the_list_of_their_day(spark):
     captures = spark.createDataFrame(
         [(1, "http://m.Example.com:80/x", "2024-01-09"), (2, "http://m.example.com/x", "2024-01-10"),
          (3, "http://example.com", "2024-02-10"), (4, "https://u@site.org/a/b?q", "2024-04-01"),
-         (5, "https://site.org/ab", "2024-04-01"), (6, None, "2024-01-20"), (7, "nonsense", None)],
+         (5, "https://site.org/ab", "2024-04-01"), (6, None, "2024-01-20"), (7, "nonsense", None),
+         (8, "HTTPS://SITE.org/A", "2024-04-01"), (9, "http://Example.com./", "2024-01-20")],
         "page_id long, url string, t string").selectExpr("page_id", "url", "timestamp(t) fetched_at", "1 lists")
     found = {r.page_id: r.lists for r in filter_urls(captures, changes).collect()}
-    assert found == {1: [], 2: ["spam"], 3: [], 4: ["adult"], 5: [], 6: [], 7: []}
+    assert found == {1: [], 2: ["spam"], 3: [], 4: ["adult"], 5: [], 6: [], 7: [], 8: [], 9: ["spam"]}
