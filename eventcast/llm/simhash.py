@@ -1,10 +1,11 @@
 """Near-duplicate documents by SimHash, found through an index on positional bytes.
 
 Two 64-bit fingerprints that differ in at most ``d`` bits share at least ``8 - d`` of their
-eight bytes at the same positions. The inverted index therefore has a posting list for every
-set of ``8 - d`` positions and the bytes there: two fingerprints meet in a list exactly when
-the tally of their shared positional bytes reaches that guaranteed minimum. Lists on single
-bytes would each hold 1/256 of the corpus, and their pairs would grow with its square.
+eight bytes at the same positions, and so at least ``7 - d`` of the first seven. The inverted index
+has a posting list for every ``7 - d`` of those positions and the bytes there. Within a list, the
+shared bytes of each pair are tallied over all eight positions, pairs that reach the guaranteed
+minimum are retained, and only these are compared bit by bit. Lists on single bytes would each hold
+1/256 of the corpus, and their pairs would grow with its square.
 """
 
 from __future__ import annotations
@@ -61,6 +62,14 @@ def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(compute, schema)
 
 
+def within(members: np.ndarray, fingerprint: np.uint64, max_bits: int) -> np.ndarray:
+    """Which ``members`` differ from ``fingerprint`` in at most ``max_bits`` bits, as places in the array."""
+    differing = members ^ fingerprint
+    shared = np.count_nonzero(differing.view(np.uint8).reshape(-1, 8) == 0, axis=1)
+    retained = np.flatnonzero(shared >= 8 - max_bits)
+    return retained[np.bitwise_count(differing[retained]) <= max_bits]
+
+
 def groups_within(members: np.ndarray, max_bits: int) -> Iterator[np.ndarray]:
     """Split distinct fingerprints into groups linked by at most ``max_bits`` differing bits.
 
@@ -72,21 +81,21 @@ def groups_within(members: np.ndarray, max_bits: int) -> Iterator[np.ndarray]:
         reached, group, rest = [rest[0]], [], rest[1:]
         while reached:
             group.append(at := reached.pop())
-            near = np.bitwise_count(rest ^ at) <= max_bits
-            if near.any():
+            near = within(rest, at, max_bits)
+            if len(near):
                 reached.extend(rest[near])
-                rest = rest[~near]
+                rest = np.delete(rest, near)
         yield np.array(group)
 
 
 def links(distinct: DataFrame, max_bits: int = 3) -> DataFrame:
     """Links ``a``, ``b`` that connect all ``fingerprint`` values within ``max_bits`` bits.
 
-    Every posting list is verified bit by bit and gives one link for each member but the first
-    of a group. A list holds at most 256 ** ``max_bits`` distinct fingerprints by construction.
+    Every posting list gives one link for each member but the first of a group. ``max_bits`` is
+    at most 6, as lists need a byte to meet on.
     """
     index = [(n, sum(0xFF << 8 * i for i in kept)) for n, kept in
-             enumerate(combinations(range(8), 8 - max_bits))]
+             enumerate(combinations(range(7), 7 - max_bits))]
     signed = [(n, int(np.uint64(mask).astype(np.int64))) for n, mask in index]
     posting = F.explode(F.array(*[F.struct(F.lit(n).alias("positions"),
                                            F.col("fingerprint").bitwiseAND(F.lit(mask)).alias("bytes"))
