@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from eventcast.llm.quotient_filter import QuotientFilter
 
+BROADCAST_ROWS = 2_000_000  # up to so many repeated fingerprints are sent to the scan, some 50 MB in memory
 FILTER = "quotient_bits int, occupied binary, run_ends binary, remainders binary, counts binary"
 
 
@@ -65,7 +66,10 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
                                                    r"[\x20\x09-\x0D]+", " ").alias("text"))
     texts = texts.withColumn("fingerprint", F.xxhash64("text"))
     rows = texts.select("doc_id", "fingerprint", F.sha2("text", 256).alias("text_sha256")).checkpoint()
-    suspects = texts.join(repeated_fingerprints(rows).checkpoint(), "fingerprint", "left_semi")
+    repeated = repeated_fingerprints(rows).checkpoint()
+    # Sent to the scan, they leave unique texts unshuffled and let copies be combined before the shuffle.
+    few = repeated.count() <= BROADCAST_ROWS
+    suspects = texts.join(F.broadcast(repeated) if few else repeated, "fingerprint", "left_semi")
     groups = (suspects.groupBy("text").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
               .where("n > 1").select(F.sha2("text", 256).alias("text_sha256"), "first_id", "n"))
     joined = rows.join(groups.checkpoint(), "text_sha256", "left")
