@@ -2,26 +2,18 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventcast.operators.candle_load import one_bar_per_key
 from eventcast.operators.forecasts import brier_by_horizon
-from eventcast.session import shared_dir
-from eventcast.sources.tables import Tables, read_if_any
+from eventcast.session import lasting_dir
+from eventcast.sources.tables import Tables, not_taken, read_if_any
 from eventcast.streaming import sync
 
 CYCLES = "batch long, pages long, responses long, bars long"
 
 
-def _unseen(landed: DataFrame, key: str, table: str, before: int) -> DataFrame:
-    """Landed rows that no finished cycle has taken."""
-    seen = read_if_any(landed.sparkSession, table, f"{key} long, batch long").where(F.col("batch") < before)
-    return landed.join(seen.select(key), key, "left_anti").select(*landed.columns)
-
-
 def sync_and_score(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Take in all that has landed, then score the resulting tables as the flagship report does.
 
@@ -31,11 +23,11 @@ def sync_and_score(spark: SparkSession, tables_dir: str, store: str | None = Non
     repeated as a whole, and with nothing new landed nothing is written.
     """
     t = Tables(spark, tables_dir)
-    store = store or f"{shared_dir(spark)}/eventcast/cycle/{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:16]}"
+    store = store or lasting_dir(spark, "cycle", tables_dir)
     last = read_if_any(spark, f"{store}/cycles", CYCLES).agg(F.max("batch")).first()[0]
     number = 0 if last is None else last + 1
-    pages = _unseen(t.market_pages, "page_id", f"{store}/fetched", number)
-    responses = _unseen(t.candle_responses, "response_id", f"{store}/answers", number)
+    pages = not_taken(t.market_pages, "page_id", f"{store}/fetched", number)
+    responses = not_taken(t.candle_responses, "response_id", f"{store}/answers", number)
     taken = {"pages": pages.count(), "responses": responses.count()}
     if taken["pages"]:
         sync.apply_page_batch(pages, number, store, t.markets, t.sync_state)

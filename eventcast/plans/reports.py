@@ -17,6 +17,7 @@ from eventcast.operators import coherence as co
 from eventcast.operators import forecasts as fc
 from eventcast.operators import liquidity as lq
 from eventcast.operators import orderbook as ob
+from eventcast.operators import quotes as qt
 from eventcast.operators import slices as sl
 from eventcast.operators import trades as tr
 from eventcast.plans.sqlparts import (DISTINCT_TRADES_CTE, LATEST_PAIRS_CTE, USABLE_PAIRS_CTE,
@@ -215,6 +216,18 @@ def orderbook_outcome_test(spark: SparkSession, tables_dir: str, split: dt.datet
     return ob.orderbook_outcome_test(t.markets, ob.orderbook_snapshot_features(t.markets, t.orderbook_snapshots), split)
 
 
+def exclusive_event_arbitrage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When the bids on exclusive markets of an event added up to more than the payout."""
+    t = Tables(spark, tables_dir)
+    return qt.exclusive_event_arbitrage(t.markets, t.market_events, t.orderbook_snapshots)
+
+
+def trading_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What takers paid over the mid price in each market, and who got it."""
+    t = Tables(spark, tables_dir)
+    return qt.trading_costs(t.trades, t.orderbook_snapshots)
+
+
 EVENT_PRICE_COHERENCE_SQL = "WITH " + USABLE_PAIRS_CTE + """,
 sizes AS (
   SELECT event_ticker, count(*) AS size FROM markets
@@ -273,3 +286,46 @@ SELECT interval, ticker, ts AS snapshot_ts, yes_bid, yes_ask, yes_ask - yes_bid
        (yes_bid + yes_ask) / 200.0 AS mid, yes_depth, no_depth,
        (yes_depth - no_depth) / (yes_depth + no_depth) AS imbalance, outcome
 FROM latest JOIN books USING (ticker, ts)"""
+
+EXCLUSIVE_EVENT_ARBITRAGE_SQL = """
+WITH bids AS (
+  SELECT market_ticker AS ticker, ts, coalesce(max(price) FILTER (side = 'yes'), 0) AS bid
+  FROM orderbook_snapshots WHERE side IN ('yes', 'no') AND quantity > 0 GROUP BY ALL
+),
+members AS (
+  SELECT ticker, event_ticker, close_time FROM markets WHERE close_time IS NOT NULL
+    AND event_ticker IN (SELECT event_ticker FROM market_events WHERE mutually_exclusive)
+),
+moments AS (
+  SELECT event_ticker, ts FROM bids JOIN members USING (ticker)
+  UNION SELECT event_ticker, close_time FROM members
+),
+asked AS (SELECT event_ticker, ts, ticker, ts < close_time AS is_open FROM moments JOIN members USING (event_ticker)),
+sums AS (
+  SELECT a.event_ticker, a.ts, sum(CASE WHEN a.is_open THEN coalesce(b.bid, 0) ELSE 0 END) AS total
+  FROM asked a ASOF LEFT JOIN bids b ON a.ticker = b.ticker AND a.ts >= b.ts GROUP BY ALL
+),
+marked AS (SELECT *, total > 100 AS above, coalesce(lag(total) OVER (PARTITION BY event_ticker ORDER BY ts) > 100, false) AS was
+           FROM sums),
+numbered AS (
+  SELECT *, count(*) FILTER (above AND NOT was) OVER (PARTITION BY event_ticker ORDER BY ts) AS stretch
+  FROM marked WHERE above OR was
+)
+SELECT event_ticker, min(ts) AS start_ts, min(ts) FILTER (NOT above) AS end_ts, CAST(max(total) AS BIGINT) AS peak_sum
+FROM numbered GROUP BY event_ticker, stretch"""
+
+TRADING_COSTS_SQL = "WITH " + DISTINCT_TRADES_CTE + """,
+mids AS (
+  SELECT market_ticker AS ticker, ts,
+         (max(price) FILTER (side = 'yes') + 100 - max(price) FILTER (side = 'no')) / 2.0 AS mid
+  FROM orderbook_snapshots WHERE quantity > 0 GROUP BY ALL HAVING mid IS NOT NULL
+),
+used AS (SELECT *, CASE taker_side WHEN 'yes' THEN 1 ELSE -1 END AS sign FROM trades1
+         WHERE price IS NOT NULL AND quantity > 0 AND taker_side IN ('yes', 'no'))
+SELECT t.ticker, count(*) AS n_trades, sum(quantity) AS contracts,
+       sum(quantity * sign * (price - b.mid)) / sum(quantity) AS paid,
+       sum(quantity * sign * (a.mid - b.mid)) / sum(quantity) AS impact,
+       sum(quantity * sign * (price - a.mid)) / sum(quantity) AS kept
+FROM used t ASOF JOIN mids b ON t.ticker = b.ticker AND t.ts > b.ts
+            ASOF JOIN mids a ON t.ticker = a.ticker AND t.ts < a.ts
+GROUP BY t.ticker"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,3 +46,9 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/eventcast/{job}/{uuid.uuid4().hex}"
+
+
+def lasting_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """The folder under the shared one in which ``job`` continues its work on ``tables_dir``."""
+    name = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/eventcast/{job}/{name}"

@@ -84,3 +84,14 @@ def newest_version(spark: SparkSession, path: str, version: str, otherwise: Data
     versions = read_if_any(spark, path, f"{version} long")
     last = versions.agg(F.max(version)).first()[0]
     return otherwise if last is None else versions.where(F.col(version) == last).select(*otherwise.columns)
+
+
+def write_batch(df: DataFrame, out_dir: str, table: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
+    """Write what a batch adds to ``table`` to a folder of its own, which repeating the batch replaces."""
+    df.write.mode("overwrite").partitionBy(*by).parquet(f"{out_dir}/{table}/batch={batch_id}")
+
+
+def not_taken(landed: DataFrame, key: str, table: str, before: int) -> DataFrame:
+    """Landed rows whose ``key`` is not in the batches of ``table`` with a number under ``before``."""
+    seen = read_if_any(landed.sparkSession, table, f"{key} long, batch long").where(F.col("batch") < before)
+    return landed.join(seen.select(key), key, "left_anti").select(*landed.columns)

@@ -17,16 +17,12 @@ from eventcast.plans.sync import market_candidates
 from eventcast.schemas import CANDLE_COLUMNS, CANDLE_KEY, MARKET_COLUMNS, SYNC_STATE_KEY
 from eventcast.sources import market_pages as mp
 from eventcast.sources.candle_responses import parsed_responses, response_quarantine
-from eventcast.sources.tables import newest_version, read_if_any
+from eventcast.sources.tables import newest_version, read_if_any, write_batch
 from eventcast.streaming.common import run_available
 
 STAMPS = "ticker string, candles_synced_at timestamp, batch long"
 
 
-def _write(df: DataFrame, out_dir: str, table: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
-    df.write.mode("overwrite").partitionBy(*by).parquet(f"{out_dir}/{table}/batch={batch_id}")
-
-
 # --- markets ---------------------------------------------------------------------------
 
 
@@ -40,20 +36,20 @@ def apply_page_batch(batch: DataFrame, batch_id: int, out_dir: str, base_markets
     """
     spark = batch.sparkSession
     candidates, rejected = market_candidates(batch)
-    _write(mp.page_quarantine(batch), out_dir, "quarantine/pages", batch_id)
-    _write(rejected, out_dir, "quarantine/objects", batch_id)
-    _write(batch.select("page_id", "run_id", "fetched_at"), out_dir, "fetched", batch_id)
-    _write(candidates, out_dir, "candidates", batch_id)
+    write_batch(mp.page_quarantine(batch), out_dir, "quarantine/pages", batch_id)
+    write_batch(rejected, out_dir, "quarantine/objects", batch_id)
+    write_batch(batch.select("page_id", "run_id", "fetched_at"), out_dir, "fetched", batch_id)
+    write_batch(candidates, out_dir, "candidates", batch_id)
     fetched, found = (spark.read.parquet(f"{out_dir}/{t}").where(F.col("batch") <= batch_id).drop("batch")
                       for t in ("fetched", "candidates"))
     accepted = mk.accepted_by_runs(found, mk.sync_runs(fetched, found, base_state).checkpoint())
     last = accepted.groupBy("seq").agg(F.count("*").alias("n"), F.max("now").alias("now")).orderBy(F.desc("seq")).limit(1)
-    _write(mk.newest_of_last_run(accepted), out_dir, "chosen", batch_id)
+    write_batch(mk.newest_of_last_run(accepted), out_dir, "chosen", batch_id)
     chosen = spark.read.schema(base_markets.schema).parquet(f"{out_dir}/chosen/batch={batch_id}").drop(*MARKET_COLUMNS[15:])
-    _write(mk.merge_markets(base_markets, chosen), out_dir, "markets", batch_id)
+    write_batch(mk.merge_markets(base_markets, chosen), out_dir, "markets", batch_id)
     state = last.select(F.lit(SYNC_STATE_KEY).alias("key"), F.col("n").cast("string").alias("value"), F.col("now").alias("updated"))
     kept = base_state.join(state.select("key"), "key", "left_anti")
-    _write(kept.select("key", "value", "updated").unionByName(state), out_dir, "sync_state", batch_id)
+    write_batch(kept.select("key", "value", "updated").unionByName(state), out_dir, "sync_state", batch_id)
 
 
 def sync_markets_stream(pages: DataFrame, out_dir: str, checkpoint_dir: str,
@@ -92,8 +88,8 @@ def apply_response_batch(batch: DataFrame, batch_id: int, out_dir: str, base_can
     of several new bars with the same key.
     """
     spark = batch.sparkSession
-    _write(response_quarantine(batch), out_dir, "quarantine/responses", batch_id)
-    _write(cl.bad_bars(batch, markets, keep=("requested_at",)), out_dir, "quarantine/bars", batch_id)
+    write_batch(response_quarantine(batch), out_dir, "quarantine/responses", batch_id)
+    write_batch(cl.bad_bars(batch, markets, keep=("requested_at",)), out_dir, "quarantine/bars", batch_id)
     bars = cl.valid_bars(batch, markets, keep=("requested_at",))
     waiting = spark.read.parquet(f"{out_dir}/quarantine/bars").where(
         (F.col("batch") < batch_id) & (F.col("reason") == "orphan")).select(*bars.columns)
@@ -101,14 +97,14 @@ def apply_response_batch(batch: DataFrame, batch_id: int, out_dir: str, base_can
     earlier = appended_candles(spark, out_dir, base_candles).where(F.col("batch") < batch_id)
     new = cl.new_bars(cl.new_bars(choose(bars).checkpoint(), base_candles), earlier).select(*CANDLE_COLUMNS)
     # Dealt out by day for the write, in parts of even size.
-    _write(new.withColumn("day", F.to_date("end_period_ts")).hint("rebalance", "day"), out_dir, "candlesticks", batch_id, by=("day",))
+    write_batch(new.withColumn("day", F.to_date("end_period_ts")).hint("rebalance", "day"), out_dir, "candlesticks", batch_id, by=("day",))
     answers = parsed_responses(batch).select("response_id", "market_tickers", "period_interval", "requested_at", "ok")
     known = read_if_any(spark, f"{out_dir}/answers", answers.withColumn("batch", F.lit(0)).schema)
     groups = (known.where(F.col("batch") < batch_id).drop("batch")
               .join(answers.select("market_tickers").distinct(), "market_tickers", "left_semi").unionByName(answers).where("ok"))
     now = groups.agg(F.max("requested_at").alias("v")).select("v").scalar()
-    _write(cl.complete_tickers_of(groups).select("ticker", now.alias("candles_synced_at")), out_dir, "stamps", batch_id)
-    _write(answers, out_dir, "answers", batch_id)
+    write_batch(cl.complete_tickers_of(groups).select("ticker", now.alias("candles_synced_at")), out_dir, "stamps", batch_id)
+    write_batch(answers, out_dir, "answers", batch_id)
 
 
 def sync_candles_stream(responses: DataFrame, out_dir: str, checkpoint_dir: str,

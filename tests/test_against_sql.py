@@ -7,7 +7,7 @@ from functools import partial, wraps
 
 import pytest
 
-from eventcast.plans import market_data, reports, search, streams, sync
+from eventcast.plans import history, market_data, reports, search, streams, sync
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
@@ -33,6 +33,9 @@ PAIRS = [
     (reports.horizon_accuracy_gain, reports.HORIZON_ACCURACY_GAIN_SQL, True),
     (reports.taker_profit_by_price, reports.TAKER_PROFIT_BY_PRICE_SQL, False),
     (reports.orderbook_snapshot_features, reports.ORDERBOOK_SNAPSHOT_FEATURES_SQL, False),
+    (reports.exclusive_event_arbitrage, reports.EXCLUSIVE_EVENT_ARBITRAGE_SQL, False),
+    (reports.trading_costs, reports.TRADING_COSTS_SQL, False),
+    (history.market_history, history.MARKET_HISTORY_SQL, False),
     (market_data.candles_in_range, market_data.CANDLES_IN_RANGE_SQL, False),
     (market_data.candles_in_range_with_prior, market_data.CANDLES_IN_RANGE_WITH_PRIOR_SQL, False),
     (market_data.trade_ohlc_bars, market_data.TRADE_OHLC_BARS_SQL, False),
