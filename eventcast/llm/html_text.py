@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
 from eventcast.llm.arrow_text import chunks
+from eventcast.llm.style_rules import StyleRules
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN = frozenset("head script style template noscript title datalist object iframe desc metadata defs".split())
@@ -33,14 +34,14 @@ CLOSES = {"li": "li|ul ol", "dt": "dt dd|dl", "dd": "dt dd|dl", "td": "td th|tab
 CLOSES = {tag: tuple(frozenset(part.split()) for part in rule.split("|")) for tag, rule in CLOSES.items()}
 ROW_GROUPS = frozenset("thead tbody tfoot".split())
 BOUNDARY = frozenset("table td th caption button object".split())
-INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 BLANKS = re.compile(r"[ \t\n\r\f]+")
 
 
 @dataclass
 class Element:
     tag: str
-    hidden: bool = False
+    hidden: bool = False      # with all that is in it
+    unseen: bool = False      # keeps its place but shows nothing; elements in it may be seen
     start: int = 1
     columns: int = 1
     rows: int = 1
@@ -62,6 +63,7 @@ class TreeBuilder(HTMLParser):
         self.open = [self.root]
         self.tags = Counter()  # of the open elements, so that none is searched for in vain
         self.tables = []
+        self.styles = StyleRules()  # a sheet counts for what follows it
 
     def _close(self, wanted: frozenset[str], within: frozenset[str]) -> None:
         if not any(self.tags[tag] for tag in wanted):
@@ -88,9 +90,10 @@ class TreeBuilder(HTMLParser):
         elif tag in BLOCKS:
             self._close(frozenset({"p"}), BOUNDARY)
         given = dict(attrs)
-        hidden = tag in HIDDEN or "hidden" in given or bool(INVISIBLE.search(given.get("style") or ""))
+        style = self.styles.of(tag, given)
+        hidden = tag in HIDDEN or "hidden" in given or style.get("display", False)
         hidden |= tag == "dialog" and "open" not in given
-        element = Element(tag, hidden, count(given.get("start"), 10 ** 9),
+        element = Element(tag, hidden, style.get("visibility", self.open[-1].unseen), count(given.get("start"), 10 ** 9),
                           max(count(given.get("colspan")), 1), max(count(given.get("rowspan")), 1))
         self.open[-1].children.append(element)
         if tag not in VOID:
@@ -100,6 +103,8 @@ class TreeBuilder(HTMLParser):
             self.tables.append(element)
 
     def handle_endtag(self, tag: str) -> None:
+        if tag == "style" and self.open[-1].tag == tag:
+            self.styles.read("".join(self.open[-1].children))
         self._close(frozenset({tag}), BOUNDARY - {tag} if tag not in ("table", "body", "html") else frozenset())
 
     def updatepos(self, i: int, j: int) -> int:
@@ -109,7 +114,8 @@ class TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if data.strip():
             self._leave_head()
-        self.open[-1].children.append(data)
+        if not self.open[-1].unseen or self.open[-1].tag == "style":
+            self.open[-1].children.append(data)
 
 
 class Page:
@@ -171,7 +177,7 @@ def render(root: Element, tables: dict[int, list[str]]) -> list[str]:
                 number |= {id(c): f"{i}. " if node.tag == "ol" else "- "
                            for i, c in enumerate(items, node.start)}
             if node.tag == "li":
-                page.line = number.get(id(node), "- ")
+                page.line = "" if node.unseen else number.get(id(node), "- ")
             todo += [("open", c) for c in reversed(node.children)]
     page.end_line()
     return page.lines

@@ -216,6 +216,17 @@ def test_html_controls_drawings_and_dialogs():
     assert html_to_text("<svg><title>t</title><text>drawn</text></svg>") == "drawn"
 
 
+def test_html_style_sheets_hide():
+    sheet = ("<style>/* .b{display:none} */ @import 'x'; .a, p#x {display: none} @media print { .b {display:none} .c {display:none} }"
+             " .d{visibility:hidden} .a.on{display:block} .a{color:red} div .e{display:none} i:hover{display:none}</style>")
+    assert html_to_text(sheet + "<p class=a>no<p class='z a on'>yes<p id=x>no<p class=b>b<p class=c>c<p class=e>e<i>i</i>") == (
+        "yes\n\nb\n\nc\n\nei")
+    assert html_to_text(sheet + "<p class=a style='display:block'>own style wins") == "own style wins"
+    assert html_to_text(sheet + "<div class=d>no <b>no</b> <b style='visibility:visible'>seen</b> no</div>after") == "seen\nafter"
+    assert html_to_text("<ul><li style='visibility:hidden'>no<li>two</ul>") == "- two"
+    assert html_to_text("<style>" + "/*{" * 200_000 + "</style>text") == "text"
+
+
 def test_html_keeps_rows(spark):
     pages = spark.createDataFrame([(1, "u", "<p>x"), (1, "u", "<p>x"), (None, None, None)],
                                   "page_id long, url string, html string")
