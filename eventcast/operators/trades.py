@@ -7,7 +7,9 @@ earliest landed, remaining ties broken by the row's values (NULLs first).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventcast.functions.times import bar_end
@@ -34,23 +36,34 @@ def trade_ohlc_bars(trades: DataFrame, periods=PERIODS) -> DataFrame:
 
 
 def bars_of(trades: DataFrame, periods=PERIODS) -> DataFrame:
-    """:func:`trade_ohlc_bars` of trades that are distinct already."""
+    """:func:`trade_ohlc_bars` of trades that are distinct already.
+
+    A bar never crosses the end of a bar of the periods' common multiple, so trades are dealt out by
+    those. Each is then shuffled once, not once per period.
+    """
+    dealt = (trades.select("ticker", "ts", "trade_id", "price", "quantity", F.lit(1).alias("n"),
+                           bar_end(F.col("ts"), math.lcm(*periods)).alias("_span"))
+             .repartition("ticker", "_span"))
+    return bars_within(dealt, "_span", periods).drop("_span")
+
+
+def bars_within(trades: DataFrame, span: str, periods=PERIODS, *more: Column) -> DataFrame:
+    """The bars of trades that are dealt out by ticker and ``span``, a column that no bar crosses.
+
+    Trades with a null ``n`` are not counted. ``more`` are further aggregates of each bar.
+    """
     per = F.array(*[F.lit(p) for p in periods])
     order = F.when(F.col("price").isNotNull(), F.struct("ts", "trade_id"))
     return (trades
-            .select("ticker", "ts", "trade_id", "price", "quantity",
-                    F.explode(per).alias("period_interval"))
+            .withColumn("period_interval", F.explode(per))
             .withColumn("end_period_ts", bar_end(F.col("ts"), F.col("period_interval")))
-            .groupBy("ticker", "period_interval", "end_period_ts")
+            .groupBy("ticker", span, "period_interval", "end_period_ts")
             .agg(F.min_by("price", order).alias("price_open"),
                  F.max("price").alias("price_high"),
                  F.min("price").alias("price_low"),
                  F.max_by("price", order).alias("price_close"),
                  F.sum("quantity").alias("volume"),
-                 F.count(F.lit(1)).alias("n_trades"))
-            .select("ticker", F.col("period_interval").cast("int").alias("period_interval"),
-                    "end_period_ts", "price_open", "price_high", "price_low", "price_close",
-                    "volume", "n_trades"))
+                 F.count("n").alias("n_trades"), *more))
 
 
 def market_volume_vs_trades(markets: DataFrame, trades: DataFrame) -> DataFrame:

@@ -54,10 +54,14 @@ def read_update_log(spark: SparkSession, table_dir: str, key: Sequence[str],
     folded, snapshot = _last_fold(spark, table_dir)
     updates = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
     log = read_if_any(spark, f"{table_dir}/updates", updates).where(F.col("batch") > folded)
+    batches = log.select("batch").distinct().count()
+    if batches + bool(snapshot) == 1:
+        # One snapshot or micro-batch alone has a single row per key already.
+        return (spark.read.schema(schema).parquet(snapshot) if snapshot else log).select(*cols)
     log = log.select(*cols, F.col("batch").cast("long").alias("batch"))
     if snapshot:
         log = log.unionByName(spark.read.schema(schema).parquet(snapshot).select(*cols, F.lit(folded).cast("long").alias("batch")))
-    return (log.groupBy(*key)
+    return (log.repartition(*key).groupBy(*key)
             .agg(F.max_by(F.struct(*[F.col(c) for c in cols if c not in key]), F.col("batch")).alias("_r"))
             .select(*key, "_r.*").select(*cols))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventcast.functions.times import bar_end
-from eventcast.operators.trades import bars_of, distinct_trades
+from eventcast.operators.trades import bars_within, distinct_trades
 from eventcast.schemas import PERIODS, TRADES
 from eventcast.sources.tables import is_missing, read_if_any
 from eventcast.streaming.common import read_update_log, run_available, write_update_batch
@@ -51,17 +51,11 @@ def read_trade_table(spark: SparkSession, table_dir: str) -> DataFrame:
         return spark.createDataFrame([], TRADES)
 
 
-COPY = ["trade_id", "landed_at", "ticker", "ts", "price", "quantity", "taker_side"]
+COPY = ["trade_id", "landed_at", "ticker", "ts", "price", "quantity"]
 LOG = T.StructType([*[TRADES[c] for c in COPY], T.StructField("counts", T.IntegerType()),
                     T.StructField("day", T.DateType()), T.StructField("batch", T.LongType())])
 
 
-def _of_bars(trades: DataFrame) -> DataFrame:
-    """Each trade's bar keys."""
-    return (trades.select("ticker", F.explode(F.array(*[F.lit(p) for p in PERIODS])).alias("period_interval"), "ts")
-            .select("ticker", "period_interval", bar_end(F.col("ts"), F.col("period_interval")).alias("end_period_ts")).distinct())
-
-
 def update_bars(batch: DataFrame, batch_id: int, table_dir: str) -> None:
     """Work out anew every bar that a micro-batch changes, and write it to the update log.
 
@@ -69,13 +63,17 @@ def update_bars(batch: DataFrame, batch_id: int, table_dir: str) -> None:
     log therefore holds what each micro-batch added and, when an earlier copy turns up late, what it
     took back (``counts`` -1). It is stored by day; bars lie within a day, so only the days of
     changed trades are read for them.
+
+    Rows are dealt out by trade or by ticker and day before they are aggregated: few of them
+    combine, so aggregating before the shuffle as well would only sort them twice.
     """
     spark = batch.sparkSession
-    log = read_if_any(spark, f"{table_dir}/trades", LOG).where(F.col("batch") < batch_id)
-    copies = distinct_trades(batch).select(*COPY)
-    known = (log.join(copies.select("trade_id"), "trade_id", "left_semi").groupBy(*COPY).agg(F.sum("counts").alias("n"))
-             .where("n > 0").select("trade_id", F.struct(*COPY[1:]).alias("old")))
-    both = copies.select("trade_id", F.struct(*COPY[1:]).alias("new")).join(known, "trade_id", "left")
+    earlier = read_if_any(spark, f"{table_dir}/trades", LOG).where((F.col("batch") < batch_id) & (F.col("counts") > 0))
+    copy = F.struct(*COPY[1:])
+    copies = distinct_trades(batch.repartition("trade_id")).select("trade_id", copy.alias("new"))
+    # A copy is only ever replaced by an earlier one, so the least of those added is the one that counts.
+    known = earlier.select(*COPY).repartition("trade_id").groupBy("trade_id").agg(F.min(copy).alias("old"))
+    both = copies.join(known, "trade_id", "left")
     changes = both.where(F.col("old").isNull() | (F.col("new") < F.col("old"))).select("trade_id", F.explode(F.array(
         F.struct(F.col("new").alias("t"), F.lit(1).alias("counts")), F.struct(F.col("old").alias("t"), F.lit(-1).alias("counts")))).alias("c"))
     day = F.to_date(F.timestamp_micros(F.unix_micros(bar_end(F.col("ts"), 1440)) - 1))
@@ -85,11 +83,14 @@ def update_bars(batch: DataFrame, batch_id: int, table_dir: str) -> None:
     log = spark.read.schema(LOG).parquet(f"{table_dir}/trades").where(F.col("batch") <= batch_id)
     changed = log.where(F.col("batch") == batch_id)
     days = [r[0] for r in changed.select("day").distinct().collect()]
-    touched = _of_bars(changed)
-    current = (log.where(F.col("day").isin(days)).join(changed.select("ticker", "day").distinct(), ["ticker", "day"], "left_semi")
-               .groupBy(*COPY).agg(F.sum("counts").alias("n")).where("n > 0").select(*COPY))
-    bars = touched.join(bars_of(current), BAR_KEY, "left").withColumn("n_trades", F.coalesce("n_trades", F.lit(0)))
-    write_update_batch(bars, batch_id, table_dir)
+    held = F.col("n") > 0
+    trades = (log.where(F.col("day").isin(days)).join(changed.select("ticker", "day").distinct(), ["ticker", "day"], "left_semi")
+              .select("ticker", "day", "trade_id", "ts", "price", "quantity", "counts", (F.col("batch") == batch_id).alias("changed"))
+              .repartition("ticker", "day").groupBy("ticker", "day", "trade_id", "ts", "price", "quantity")
+              .agg(F.sum("counts").alias("n"), F.max("changed").alias("changed"))
+              .withColumns({c: F.when(held, F.col(c)) for c in ("price", "quantity", "n")}))
+    bars = bars_within(trades, "day", PERIODS, F.max("changed").alias("changed")).where("changed")
+    write_update_batch(bars.select(*BAR_SCHEMA.fieldNames()), batch_id, table_dir)
 
 
 def trade_bars_stream(trades: DataFrame, table_dir: str, checkpoint_dir: str) -> None:

@@ -8,7 +8,9 @@ import os
 
 import pytest
 
+from eventcast.operators.trades import trade_ohlc_bars
 from eventcast.plans import reports, search
+from eventcast.sources.tables import read_table
 from tests.conftest import data_root
 
 
@@ -37,3 +39,8 @@ def test_reports_read_the_candles_once(spark):
     for plan in (reports.brier_by_horizon, reports.brier_by_horizon_usable):
         text = plan_text(plan(spark, os.path.join(data_root(), "sf0.01")))
         assert text.count("candlesticks.parquet") == 1 and "Window" not in text
+
+
+def test_trades_are_shuffled_once_and_not_once_per_period(spark, sf0001):
+    text = plan_text(trade_ohlc_bars(read_table(spark, sf0001, "trades")))
+    assert text.index("Generate") < text.index("Exchange")

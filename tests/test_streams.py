@@ -16,6 +16,7 @@ from eventcast.schemas import TRADES
 from eventcast.streaming.common import fold_updates, landed_stream
 from tests.conftest import data_root
 from tests.helpers import ts
+from tests.test_plans import plan_text
 
 
 def land_in_parts(src_file: str, dest_dir: str, parts: int) -> list[str]:
@@ -88,6 +89,11 @@ def test_bars_follow_an_earlier_copy_that_comes_late(spark, work):
     assert found == {("2024-03-02 00:00:00", 50, 1), ("2024-03-04 00:00:00", 60, 1)}
 
 
+def test_log_of_one_micro_batch_is_read_without_a_shuffle(spark, work, sf0001):
+    trades.update_bars(read_table(spark, sf0001, "trades"), 0, work)
+    assert "Exchange" not in plan_text(trades.read_bars(spark, work))
+
+
 def test_trade_table_stream_keeps_one_row_per_id_across_restarts(spark, work):
     tables, land_rest = staged(spark, work, "trades")
     out, ck = f"{work}/trades", f"{work}/ck"
