@@ -17,7 +17,7 @@ from eventcast.session import new_run_dir
 from eventcast.sources.tables import Tables
 from eventcast.sources.ticker_feed import QUOTE_COLUMNS
 from eventcast.streaming import quotes, sync, trades
-from eventcast.streaming.common import fold_updates, landed_stream
+from eventcast.streaming.common import fold_updates, half_of_landed, landed_stream
 
 
 def ingest_ticker_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -55,11 +55,12 @@ def trade_bars_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
 def compact_update_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Latest quotes and trade bars, each folded into one snapshot with a single row per key.
 
-    Both streams first take in what has landed, part by part where it landed in several files. Run
+    Both streams first take in what has landed, in two parts where it landed in several files. Run
     again with the same ``out_dir``, they go on where they stopped.
     """
     out = out_dir or new_run_dir(spark, "compact_update_log")
-    feed, landed = (landed_stream(spark, tables_dir, name, 1) for name in ("ticker_messages", "trades"))
+    feed, landed = (landed_stream(spark, tables_dir, name, half_of_landed(spark, tables_dir, name))
+                    for name in ("ticker_messages", "trades"))
     quotes.latest_quotes_stream(feed, f"{out}/quotes", f"{out}/_checkpoints/quotes")
     trades.trade_bars_stream(landed, f"{out}/bars", f"{out}/_checkpoints/bars")
     fold_updates(spark, f"{out}/quotes", ["market_ticker"], quotes.LATEST_SCHEMA)

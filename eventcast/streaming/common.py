@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import uuid
 from collections.abc import Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventcast.schemas import TABLES
-from eventcast.sources.tables import read_if_any, table_path
+from eventcast.sources.tables import read_if_any, read_table, table_path
 
 
 def landed_stream(spark: SparkSession, tables_dir: str, name: str,
@@ -30,6 +31,15 @@ def landed_stream(spark: SparkSession, tables_dir: str, name: str,
     return reader.parquet(path)
 
 
+def half_of_landed(spark: SparkSession, tables_dir: str, name: str) -> int:
+    """How many files of table ``name`` make up half of those landed so far, one at least.
+
+    Each micro-batch looks into what earlier ones stored. As many micro-batches as files would make
+    that work grow with the square of what has landed.
+    """
+    return max(1, math.ceil(len(read_table(spark, tables_dir, name).inputFiles()) / 2))
+
+
 def write_update_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
     """Write one micro-batch of changed keyed rows; a replay replaces the same folder."""
     batch.write.mode("overwrite").parquet(f"{table_dir}/updates/batch={batch_id}")

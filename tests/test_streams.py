@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from eventcast.operators.trades import distinct_trades, trade_ohlc_bars
+from eventcast.plans.streams import compact_update_log
 from eventcast.sources.tables import read_table
 from eventcast.sources.ticker_feed import ticker_quotes
 from eventcast.streaming import quotes, trades
@@ -94,6 +95,15 @@ def test_log_of_one_micro_batch_is_read_without_a_shuffle(spark, work, sf0001):
     assert "Exchange" not in plan_text(trades.read_bars(spark, work))
 
 
+def test_many_landed_files_take_two_micro_batches_to_compact(spark, work):
+    for name in ("trades", "ticker_messages"):
+        land_in_parts(os.path.join(data_root(), "sf0.001", f"{name}.parquet"), f"{work}/tables/{name}.parquet", 5)
+    found = compact_update_log(spark, f"{work}/tables", f"{work}/out")
+    assert found.count() == compact_update_log(spark, os.path.join(data_root(), "sf0.001")).count()
+    for table in ("quotes", "bars"):
+        assert spark.read.parquet(f"{work}/out/{table}/updates").select("batch").distinct().count() == 2
+
+
 def test_trade_table_stream_keeps_one_row_per_id_across_restarts(spark, work):
     tables, land_rest = staged(spark, work, "trades")
     out, ck = f"{work}/trades", f"{work}/ck"
