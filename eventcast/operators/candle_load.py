@@ -17,7 +17,7 @@ from eventcast.operators.ranking import global_row_number
 from eventcast.schemas import (BACKFILL_BATCH_SIZE, CANDLE_COLUMNS, CANDLE_KEY,
                                LOOKBACK_SECONDS, MARKET_COLUMNS, PERIODS,
                                REQUIRED_MARKET_COLUMNS)
-from eventcast.sources.candle_responses import flatten_candle_responses, ok_responses, ticker_list
+from eventcast.sources.candle_responses import flatten_candle_responses, ok_responses, ticker_list, with_request_group
 
 # --- pending work and the request plan -------------------------------------------------
 
@@ -140,9 +140,10 @@ _VALUE_ORDER = ["price_close", "price_open", "price_high", "price_low", "volume"
 
 def one_bar_per_key(bars: DataFrame) -> DataFrame:
     """Per key the greatest bar by close, open, high, low, volume, open interest
-    (NULLs lowest); combined map-side."""
+    (NULLs lowest). Bars are dealt out by key first: few keys repeat, so combining bars
+    before the shuffle would hold nearly all of a task's rows in memory."""
     best = F.max(F.struct(*[F.col(c) for c in _VALUE_ORDER]))
-    return bars.groupBy(*CANDLE_KEY).agg(best.alias("_v")).select(
+    return bars.repartition(*CANDLE_KEY).groupBy(*CANDLE_KEY).agg(best.alias("_v")).select(
         *CANDLE_KEY, *[F.col(f"_v.{c}").alias(c) for c in _VALUE_ORDER]).select(*CANDLE_COLUMNS)
 
 
@@ -166,7 +167,13 @@ def new_bars(incoming: DataFrame, stored: DataFrame) -> DataFrame:
 def insert_new_candles(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Incoming bars (one per key) whose key is not stored: exactly the rows to append.
     Stored bars always win, so running again after the append yields nothing."""
-    return one_bar_per_key(incoming).join(stored.select(*CANDLE_KEY), CANDLE_KEY, "left_anti")
+    return one_bar_per_key(incoming).join(_stored_keys(stored), CANDLE_KEY, "left_anti")
+
+
+def _stored_keys(stored: DataFrame) -> DataFrame:
+    """Keys to join with. In memory they take many times the size of their files, by which Spark
+    would choose to broadcast them."""
+    return stored.select(*CANDLE_KEY).hint("merge")
 
 
 def complete_tickers(responses: DataFrame) -> DataFrame:
@@ -199,22 +206,22 @@ def candle_sync_summary(responses: DataFrame, stored: DataFrame, markets: DataFr
     """Per ``market_tickers`` group of successful responses and in total: markets
     listed, valid bars received, new keys inserted; the total row also counts the
     finalized markets still pending after the load."""
-    bars = valid_bars(responses, markets, keep=("market_tickers",))
+    bars = valid_bars(with_request_group(responses), markets, keep=("request_group",))
     return load_summary(bars, ok_responses(responses).select("market_tickers", "period_interval"),
                         stored, markets)
 
 
 def load_summary(bars: DataFrame, ok: DataFrame, stored: DataFrame, markets: DataFrame) -> DataFrame:
-    """:func:`candle_sync_summary` from valid bars carrying ``market_tickers`` and the
+    """:func:`candle_sync_summary` from valid bars carrying ``request_group`` and the
     successful responses' ``(market_tickers, period_interval)``."""
-    new_keys = (bars.select("market_tickers", *CANDLE_KEY).distinct()
-                .join(stored.select(*CANDLE_KEY), CANDLE_KEY, "left_anti"))
-    groups = ok.select("market_tickers").distinct().select(
-        "market_tickers",
+    new_keys = (bars.select("request_group", *CANDLE_KEY).repartition(*CANDLE_KEY).distinct()
+                .join(_stored_keys(stored), CANDLE_KEY, "left_anti"))
+    groups = with_request_group(ok.select("market_tickers").distinct()).select(
+        "market_tickers", "request_group",
         F.size(F.array_distinct(ticker_list(F.col("market_tickers")))).cast("long").alias("n_markets"))
-    n_input = bars.groupBy("market_tickers").agg(F.count(F.lit(1)).alias("n_input"))
-    n_new = new_keys.groupBy("market_tickers").agg(F.count(F.lit(1)).alias("n_inserted"))
-    per_group = (groups.join(n_input, "market_tickers", "left").join(n_new, "market_tickers", "left")
+    n_input = bars.groupBy("request_group").agg(F.count(F.lit(1)).alias("n_input"))
+    n_new = new_keys.groupBy("request_group").agg(F.count(F.lit(1)).alias("n_inserted"))
+    per_group = (groups.join(n_input, "request_group", "left").join(n_new, "request_group", "left")
                  .select("market_tickers", "n_markets",
                          F.coalesce("n_input", F.lit(0)).alias("n_input"),
                          F.coalesce("n_inserted", F.lit(0)).alias("n_inserted"),

@@ -61,6 +61,15 @@ def flatten_candle_responses(responses: DataFrame, keep: tuple[str, ...] = ()) -
                     *[whole(bar, f"$.{n}", "long").alias(n) for n in ("volume", "open_interest")], *keep))
 
 
+def with_request_group(responses: DataFrame) -> DataFrame:
+    """Responses with ``request_group``, a digest that stands for ``market_tickers``.
+
+    The list names up to a hundred markets. Bars that carry the digest instead take little memory
+    when they are grouped by request.
+    """
+    return responses.withColumn("request_group", F.unhex(F.sha2("market_tickers", 256)))
+
+
 def ticker_list(col: Column) -> Column:
     """Comma-separated tickers as an array; empty text is an empty list."""
     return F.when(col == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(col, ",", -1))

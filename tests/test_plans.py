@@ -8,6 +8,7 @@ import os
 
 import pytest
 
+from eventcast.operators.candle_load import one_bar_per_key
 from eventcast.operators.trades import trade_ohlc_bars
 from eventcast.plans import reports, search
 from eventcast.sources.tables import read_table
@@ -44,3 +45,8 @@ def test_reports_read_the_candles_once(spark):
 def test_trades_are_shuffled_once_and_not_once_per_period(spark, sf0001):
     text = plan_text(trade_ohlc_bars(read_table(spark, sf0001, "trades")))
     assert text.index("Generate") < text.index("Exchange")
+
+
+def test_bars_are_shuffled_before_repeated_keys_are_combined(spark, sf0001):
+    tree = plan_text(one_bar_per_key(read_table(spark, sf0001, "candlesticks"))).split("\n\n")[0]
+    assert "Aggregate" not in tree[tree.index("Exchange"):]

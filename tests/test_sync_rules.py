@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from eventcast.operators import candle_load as cl
 from eventcast.operators import markets as mk
 from eventcast.operators.ranking import global_row_number
+from eventcast.plans.sync import run_candle_load
 from eventcast.schemas import LANDED_MARKET_COLUMNS, SYNC_STATE
+from eventcast.sources.tables import Tables
 from tests.helpers import candles_df, markets_df, market_row, ts
 
 
@@ -127,3 +129,11 @@ def test_global_row_number_matches_a_single_window(spark):
     got = global_row_number(df, [F.col("v"), F.col("t")], "r", partitions=5).collect()
     want = sorted(df.collect(), key=lambda r: (r.v, r.t))
     assert sorted((r.r, r.v, r.t) for r in got) == [(i + 1, r.v, r.t) for i, r in enumerate(want)]
+
+
+def test_set_aside_bars_name_their_request_and_others_only_its_digest(spark, tmp_path, sf0001):
+    t = Tables(spark, sf0001)
+    run_candle_load(spark, t.candlesticks, t.markets.limit(0), t.candle_responses, F.lit("2024-07-01").cast("timestamp"), str(tmp_path))
+    bad = spark.read.parquet(f"{tmp_path}/quarantine/bars.parquet")
+    assert bad.join(t.candle_responses, ["response_id", "market_tickers"]).count() == bad.count() > 0
+    assert "market_tickers" not in spark.read.parquet(f"{tmp_path}/bars.parquet").columns
