@@ -16,7 +16,7 @@ from eventcast.operators.candles import candle_coverage
 from eventcast.operators.ranking import global_row_number
 from eventcast.operators.trades import trade_forecast_pairs
 from eventcast.plans import search, sync
-from eventcast.schemas import SYNC_STATE, TABLES
+from eventcast.schemas import TABLES
 from eventcast.sources.candle_responses import flatten_candle_responses, response_quarantine
 from eventcast.sources.tables import read_table
 from eventcast.sources.ticker_feed import message_quarantine, ticker_quotes
@@ -79,10 +79,8 @@ def test_pages_landing_one_by_one_give_the_result_of_one_pass(spark, sf0001):
         out = tempfile.mkdtemp(prefix="eventcast-pages-")
         for n, step in enumerate(steps):
             streaming.apply_page_batch(pages.where(F.col("page_id").isin(step)), n, out, markets, state)
-        log = streaming.read_log(spark, out)
-        last = streaming._latest(log, "sync_state")
-        results.append((sorted(map(str, streaming.current_markets(spark, out, markets).collect())),
-                        spark.read.schema(SYNC_STATE).parquet(last).collect() if last else []))
+        results.append((sorted(map(str, streaming.read_markets(spark, out, markets).collect())),
+                        sorted(map(str, streaming.read_sync_state(spark, out, state).collect()))))
     assert results[0] == results[1] == results[2]
 
 
