@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from eventcast.llm.decontamination import common_in_order, find_leaks
+import numpy as np
+
+from eventcast.llm.decontamination import SharedWords, common_in_order, find_leaks
 from eventcast.llm.html_text import extract_text, html_to_text
 from eventcast.llm.language_id import detect_languages, learn_filters
 from eventcast.llm.quality import learn_quality, score_quality
@@ -128,6 +130,21 @@ def test_common_subsequence_matches_the_table():
         assert common_in_order(np.array(a, "u8"), np.array(b, "u8")) == table[-1][-1]
 
 
+def test_places_with_too_few_words_of_a_passage_are_ruled_out_and_no_others():
+    rng = np.random.default_rng(5)
+    passages = [rng.integers(0, 40, n) for n in (3, 20, 64)]
+    needed = [2, 10, 32]
+    text = np.concatenate([rng.integers(-1, 40, 400), passages[1], np.repeat(passages[2][:4], 20), passages[2]])
+    start, passage = (v.ravel() for v in np.meshgrid(np.arange(len(text)), np.arange(3)))
+    stop = np.minimum(start + rng.integers(0, 96, len(start)), len(text))
+    found = SharedWords.of(passages, needed, 40).enough(text, start, stop, passage)
+    in_order = np.array([common_in_order(passages[p], text[i:j]) for i, j, p in zip(start, stop, passage)])
+    assert found[in_order >= np.array(needed)[passage]].all()
+    # One word over and over is no passage, however often it stands there.
+    again = np.full(90, passages[2][0])
+    assert not SharedWords.of(passages, needed, 40).enough(again, np.array([0]), np.array([90]), np.array([2])).any()
+
+
 def test_leaks_are_found_whole_and_reworded(spark):
     rng = random.Random(5)
     items = [" ".join(words(rng, "aa", n)) + ". " + " ".join(words(rng, "aa", 3)) for n in (12, 25, 40, 90)]
