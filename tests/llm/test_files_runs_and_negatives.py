@@ -60,6 +60,24 @@ def test_word_by_word_encoding_equals_that_of_whole_texts(texts):
     assert [p.tolist() for p in np.split(ids, ends[:-1])][:len(texts)] == want
 
 
+def test_marks_and_capitals_do_not_change_the_encoding(tokenizer_file):
+    rng = np.random.default_rng(0)
+    texts = ["".join(rng.choice([*"aJKé'ÀŽİ=<-$_(.!,7 \u030c\u0338\u00a0"], n)) for n in rng.integers(0, 40, 3000)]
+    with open(tokenizer_file, encoding="utf-8") as file:
+        words, kind = _encoder(file.read())
+    ids, ends = encode_words(pa.array(texts), words, kind, 1)
+    want = Tokenizer.from_file(tokenizer_file).encode_batch(texts, add_special_tokens=False)
+    assert [p.tolist() for p in np.split(ids, ends[:-1])] == [e.ids + [1] for e in want]
+
+
+def test_forms_of_a_word_are_encoded_once(tokenizer_file):
+    with open(tokenizer_file, encoding="utf-8") as file:
+        _encoder.cache_clear()
+        words, kind = _encoder(file.read())
+    encode_words(pa.array(["Word word. WORD, word!! Été", None, "ÉTÉ; word$$$ été"]), words, kind, 1)
+    assert {w for w in words.known if w[0].isalpha()} == {"word", "été"}
+
+
 def test_token_files_hold_all_rows_in_order(spark, tmp_path, tokenizer_file):
     texts = ["one two", None, "", "x" * 5000, "same", "same", "Ünïcode \x00 text", "last " * 600_000]
     rows = [(i, t, 1, "x") for i, t in zip([5, None, -3, 7, 5, 5, 1 << 40, 8], texts)]
